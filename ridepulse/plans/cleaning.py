@@ -57,6 +57,13 @@ FEEDBACK_COLUMNS = (
 
 REGISTERED_STATES = (1, 2, 11)
 
+# Rows of one rider at the same time with the same order id are versions of one trip;
+# these columns order them so that the result does not depend on file order.
+TRIP_TIE_BREAK = (
+    "payment_method", "balance", "credit_balance", "receipts", "price", "coupon_name", "coupon_amount",
+    "start_city", "startlat", "startlng", "coupon_id", "coupon_type",
+)
+
 
 def load_market_map(sheet: DataFrame) -> DataFrame:
     """Usable lookup lines: complete lines of the city-to-market sheet, each once.
@@ -158,9 +165,8 @@ def days_since_previous_trip(trips: DataFrame, out: str = "time_since_last_trip"
     one row per hour of the calendar). A null user id is one rider.
     """
     chunk = ["user_id", "trip_date", "start_hour"]
-    first_in_chunk = F.row_number().over(
-        Window.partitionBy(*chunk).orderBy(F.col("trip_time"), F.col("order_id"))
-    ) == 1
+    order = [F.asc_nulls_first(c) for c in ("trip_time", "order_id") + TRIP_TIE_BREAK]
+    first_in_chunk = F.row_number().over(Window.partitionBy(*chunk).orderBy(*order)) == 1
     ranked = trips.withColumn("_first_in_chunk", first_in_chunk)
     chunks = (
         trips.select(*chunk)
@@ -248,3 +254,123 @@ def clean_feedback(raw_feedback: DataFrame, users_base: DataFrame, market_map: D
     )
     f = f.join(users_base.select("user_id", "user_city"), "user_id", "left")
     return attach_market(f, market_map, "user_city").select(*FEEDBACK_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the cleaned tables, over the raw exports registered as views
+# named after them. Report SQL elsewhere starts with ``WITH`` + this text.
+CLEAN_TABLES_SQL = r"""
+market_map AS (
+  SELECT DISTINCT City, Market, Ops_Region, Launched FROM market_mappings
+  WHERE City IS NOT NULL AND Market IS NOT NULL AND Ops_Region IS NOT NULL AND Launched IS NOT NULL
+),
+newest_users AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY userid ORDER BY createtime DESC NULLS LAST,
+      state, is_bind_card, user_city, pushtoken, bindtime, lasttime, last_usedtime, total_trips,
+      first_trip, last_trip) AS rn
+    FROM rider_export WHERE userid IS NOT NULL)
+  WHERE rn = 1
+),
+users_base AS (
+  SELECT userid AS user_id, user_city,
+    createtime - INTERVAL 12 HOUR AS download_date,
+    CAST(createtime - INTERVAL 12 HOUR AS DATE) AS join_date,
+    CAST(date_trunc('week', createtime - INTERVAL 12 HOUR) AS DATE) AS start_week,
+    CAST(date_trunc('month', createtime - INTERVAL 12 HOUR) AS DATE) AS start_month,
+    CAST(date_trunc('year', createtime - INTERVAL 12 HOUR) AS DATE) AS start_year,
+    CAST(first_trip AS DATE) AS first_trip, CAST(last_trip AS DATE) AS last_trip,
+    CAST(coalesce(total_trips, 0) AS INTEGER) AS total_trips,
+    CASE WHEN coalesce(total_trips, 0) > 1 THEN 1 ELSE 0 END AS has_multiple_trips,
+    CASE WHEN coalesce(total_trips, 0) > 0 THEN 1 ELSE 0 END AS has_trip,
+    is_bind_card AS has_cc,
+    CASE WHEN state IN (1, 2, 11) THEN 1 ELSE 0 END AS has_registered,
+    1 AS has_downloaded
+  FROM newest_users
+),
+users AS (
+  SELECT u.user_id, u.user_city, m.Market AS market, u.download_date, u.join_date, u.start_week,
+    u.start_month, u.start_year, u.first_trip, u.last_trip, u.total_trips, u.has_multiple_trips,
+    u.has_trip, u.has_cc, u.has_registered, u.has_downloaded
+  FROM users_base u LEFT JOIN market_map m ON u.user_city = m.City
+),
+raw_trips AS (
+  SELECT * FROM ride_archive_q1 UNION ALL BY NAME SELECT * FROM ride_archive_q2
+  UNION ALL BY NAME SELECT * FROM ride_recent
+),
+merged_trips AS (
+  SELECT DISTINCT order_id, user_id,
+    CASE WHEN regexp_full_match(local_time, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}')
+      THEN try_strptime(replace(local_time, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS trip_time,
+    start_city, startlat, startlng, price, payment_method, balance, credit_balance, receipts,
+    coupon_name, coupon_amount, coupon_id, coupon_type
+  FROM raw_trips
+),
+trips_2018 AS (
+  SELECT t.*, hour(trip_time) AS start_hour, isodow(trip_time) AS start_day,
+    weekofyear(trip_time) AS trip_iso_week, CAST(trip_time AS DATE) AS trip_date,
+    CAST(date_trunc('week', trip_time) AS DATE) AS trip_week,
+    CAST(date_trunc('month', trip_time) AS DATE) AS trip_month,
+    CAST(date_trunc('year', trip_time) AS DATE) AS trip_year,
+    CASE WHEN payment_method IS NULL THEN 'not captured' WHEN payment_method = 0 THEN 'Free'
+      WHEN payment_method = 4 THEN 'Pass' ELSE 'Pay' END AS trip_payment_type,
+    u.join_date, coalesce(u.user_city, CASE WHEN u.user_id IS NOT NULL THEN 'None' END) AS user_city
+  FROM merged_trips t LEFT JOIN users_base u ON t.user_id = u.user_id
+  WHERE trip_time >= TIMESTAMP '2018-01-01 00:00:00' AND trip_time < TIMESTAMP '2019-01-01 00:00:00'
+),
+trips_hist AS (
+  SELECT *, CAST(trip_date - join_date AS INTEGER) AS time_since_join,
+    CAST(trip_date - lag(trip_date) OVER (PARTITION BY user_id ORDER BY trip_time NULLS FIRST,
+      order_id NULLS FIRST, payment_method NULLS FIRST, balance NULLS FIRST, credit_balance NULLS FIRST,
+      receipts NULLS FIRST, price NULLS FIRST, coupon_name NULLS FIRST, coupon_amount NULLS FIRST,
+      start_city NULLS FIRST, startlat NULLS FIRST, startlng NULLS FIRST, coupon_id NULLS FIRST,
+      coupon_type NULLS FIRST) AS INTEGER)
+      AS time_since_last_trip
+  FROM trips_2018
+),
+trips AS (
+  SELECT t.*, m.Market AS market FROM trips_hist t LEFT JOIN market_map m ON t.start_city = m.City
+),
+passes_typed AS (
+  SELECT abs(user_id) AS user_id, CAST(start_time AS DATE) AS start_date, CAST(end_time AS DATE) AS end_date,
+    create_time, CAST(payment_time AS DATE) AS pay_date,
+    CAST(date_trunc('week', payment_time) AS DATE) AS pay_week,
+    CAST(date_trunc('month', payment_time) AS DATE) AS pay_month,
+    freeweek, status,
+    CASE WHEN content = 'Campus Pass' THEN trim(title, E' \t\r\n') || ':Campus Pass'
+      WHEN content IS NOT NULL THEN trim(title, E' \t\r\n') END AS pass_type,
+    CASE WHEN auto_type = 1 THEN 'Yes' WHEN auto_type IS NOT NULL THEN 'No' END AS auto_renew,
+    title, content, coalesce(price, 0) AS price, coalesce(discount_price, 0) AS discount_price,
+    coalesce(money, 0) AS money, coalesce(renewal_status, 0) AS autorenew_status,
+    renewal_policy_id AS autorenew_policy,
+    CAST(date_trunc('week', start_time) AS DATE) AS start_week,
+    CAST(date_trunc('month', start_time) AS DATE) AS start_month,
+    CAST(date_trunc('year', start_time) AS DATE) AS start_year
+  FROM pass_purchases
+),
+passes AS (
+  SELECT p.user_id, u.user_city, p.start_date, p.end_date, p.create_time, p.pay_date, p.pay_week,
+    p.pay_month, p.freeweek, p.status, p.pass_type, p.auto_renew, p.title, p.content, p.price,
+    p.discount_price, p.money, p.autorenew_status, p.autorenew_policy, p.start_week, p.start_month,
+    p.start_year, m.Market AS market
+  FROM passes_typed p LEFT JOIN users_base u ON p.user_id = u.user_id
+  LEFT JOIN market_map m ON u.user_city = m.City
+  WHERE p.pass_type IN ('Monthly Pass', 'Monthly Pass:Campus Pass', '2-day Pass', 'Quarterly Pass',
+    'Semester Pass', 'Yearly Pass', 'Group Pass')
+),
+feedback AS (
+  SELECT f.id, f.userid AS user_id, f.orderno, f.grade, f.options, f.comment,
+    CAST(f.feedback_time AS DATE) AS feedback_date, f.feedback_time, u.user_city, m.Market AS market
+  FROM ride_feedback f LEFT JOIN users_base u ON f.userid = u.user_id
+  LEFT JOIN market_map m ON u.user_city = m.City
+)
+"""
+
+LOAD_MARKET_MAP_SQL = "WITH " + CLEAN_TABLES_SQL + "SELECT * FROM market_map"
+CLEAN_USERS_SQL = "WITH " + CLEAN_TABLES_SQL + "SELECT * FROM users"
+MERGE_TRIP_EXTRACTS_SQL = "WITH " + CLEAN_TABLES_SQL + "SELECT * FROM merged_trips"
+CLEAN_TRIPS_SQL = "WITH " + CLEAN_TABLES_SQL + """SELECT order_id, user_id, trip_time, start_city, startlat,
+  startlng, price, payment_method, balance, credit_balance, receipts, coupon_name, coupon_amount, coupon_id,
+  coupon_type, start_hour, start_day, trip_iso_week, trip_date, trip_week, trip_month, trip_year,
+  trip_payment_type, join_date, user_city, time_since_join, time_since_last_trip, market FROM trips"""
+CLEAN_PASSES_SQL = "WITH " + CLEAN_TABLES_SQL + "SELECT * FROM passes"
+CLEAN_FEEDBACK_SQL = "WITH " + CLEAN_TABLES_SQL + "SELECT * FROM feedback"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.aggregates import count_where, ratio
 from ridepulse.functions.predicates import ANY, matches
 from ridepulse.functions.time import in_year
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 from ridepulse.plans.tables import USER_PERIOD, period
 
 
@@ -53,3 +54,23 @@ def conversion_funnel(
         ratio("_same_day", "registrations").alias("same_day_conversion"),
         ratio("_three_day", "registrations").alias("three_day_conversion"),
     )
+
+
+def _funnel_sql(by_market: bool) -> str:
+    m = "market, " if by_market else ""
+    where = "" if by_market else "AND market IS NOT NULL"
+    return "WITH " + CLEAN_TABLES_SQL + f"""
+SELECT {m}start_week AS time_dimension, count(*) AS downloads,
+  CAST(sum(has_registered) AS BIGINT) AS registrations, CAST(sum(has_trip) AS BIGINT) AS first_trip,
+  CAST(sum(has_multiple_trips) AS BIGINT) AS multiple_trips,
+  sum(has_registered) / nullif(count(*), 0) AS overall_conversion,
+  sum(has_trip) / nullif(sum(has_registered), 0) AS ride_conversion,
+  count(*) FILTER (WHERE first_trip = join_date) / nullif(sum(has_registered), 0) AS same_day_conversion,
+  count(*) FILTER (WHERE first_trip - join_date <= 3) / nullif(sum(has_registered), 0) AS three_day_conversion
+FROM users
+WHERE download_date >= TIMESTAMP '2018-01-01' AND download_date < TIMESTAMP '2019-01-01' {where}
+GROUP BY ALL"""
+
+
+CONVERSION_FUNNEL_SQL = _funnel_sql(False)
+CONVERSION_FUNNEL_BY_MARKET_SQL = _funnel_sql(True)

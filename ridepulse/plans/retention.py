@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.aggregates import count_distinct_with_null, ratio
 from ridepulse.functions.predicates import ANY, matches
 from ridepulse.operators.relational import null_safe_join, running_total, with_group_total
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 from ridepulse.plans.tables import TRIP_PERIOD, USER_PERIOD, period
 
 COHORT_START = "2018-01-01 00:00:00"
@@ -154,3 +155,107 @@ def days_to_first_trip(users: DataFrame, trips: DataFrame) -> DataFrame:
     hist = rows.groupBy("market", "days").agg(F.count(F.lit(1)).alias("users"))
     hist = with_group_total(hist, ["market"], "users", "_all")
     return hist.select("market", "days", "users", ratio("users", "_all").alias("share"))
+
+
+def _cohort_sql(by_market: bool, monthly: bool = False, max_offset: int | None = None) -> str:
+    m = "market, " if by_market else ""
+    cohort_col = "start_month" if monthly else "start_week"
+    market_filter = "" if by_market else "AND market IS NOT NULL"
+    offset = (
+        "CAST(datediff('month', c.start_month, a.trip_month) AS INTEGER)"
+        if monthly
+        else "CAST((a.trip_week - c.start_week) / 7 AS INTEGER)"
+    )
+    period_col = "trip_month" if monthly else "trip_week"
+    cut = f"WHERE period_offset <= {max_offset}" if max_offset is not None else ""
+    join_keys = " AND ".join(["r.time_dimension = s.time_dimension"] + (["r.market IS NOT DISTINCT FROM s.market"] if by_market else []))
+    return "WITH " + CLEAN_TABLES_SQL + f""",
+cohort AS (
+  SELECT DISTINCT {m}{cohort_col} AS time_dimension, user_id, start_week, start_month FROM users
+  WHERE has_registered = 1 AND download_date >= TIMESTAMP '2018-01-01 00:00:00' {market_filter}
+),
+activity AS (SELECT DISTINCT user_id, {period_col} FROM trips WHERE user_id IS NOT NULL),
+cells AS (
+  SELECT {m.replace('market', 'c.market')}c.time_dimension, {offset} AS period_offset, count(DISTINCT c.user_id) AS riders
+  FROM cohort c JOIN activity a ON c.user_id = a.user_id
+  WHERE {offset} >= 0
+  GROUP BY ALL
+),
+sizes AS (SELECT {m}time_dimension, count(DISTINCT user_id) AS users FROM cohort GROUP BY ALL)
+SELECT {m.replace('market', 'r.market')}r.time_dimension, r.period_offset, r.riders, s.users, r.riders / s.users AS cohort_conversion
+FROM cells r JOIN sizes s ON {join_keys}
+{cut}"""
+
+
+COHORT_RETENTION_SQL = _cohort_sql(False)
+COHORT_RETENTION_BY_MARKET_SQL = _cohort_sql(True)
+COHORT_RETENTION_MONTHLY_SQL = _cohort_sql(False, monthly=True)
+COHORT_RETENTION_CHART_SQL = _cohort_sql(False, max_offset=13)
+
+
+def _distribution_sql(by_market: bool) -> str:
+    m = "market, " if by_market else ""
+    market_filter = "" if by_market else "AND market IS NOT NULL"
+    return "WITH " + CLEAN_TABLES_SQL + f""",
+cohort AS (
+  SELECT DISTINCT {m}start_week AS time_dimension, user_id FROM users
+  WHERE has_registered = 1 AND download_date >= TIMESTAMP '2018-01-01 00:00:00' {market_filter}
+),
+per_user AS (
+  SELECT user_id, count(DISTINCT order_id) AS n FROM trips
+  WHERE user_id IS NOT NULL AND order_id IS NOT NULL GROUP BY user_id
+),
+hist AS (
+  SELECT {m.replace('market', 'c.market')}c.time_dimension, CAST(coalesce(p.n, 0) AS BIGINT) AS total_trips,
+    count(DISTINCT c.user_id) AS riders
+  FROM cohort c LEFT JOIN per_user p ON c.user_id = p.user_id GROUP BY ALL
+)
+SELECT {m}time_dimension, total_trips, riders,
+  CAST(sum(riders) OVER (PARTITION BY {m}time_dimension) AS BIGINT) AS total_riders,
+  riders / sum(riders) OVER (PARTITION BY {m}time_dimension) AS percent_riders
+FROM hist"""
+
+
+TRIP_DISTRIBUTION_SQL = _distribution_sql(False)
+TRIP_DISTRIBUTION_BY_MARKET_SQL = _distribution_sql(True)
+
+
+def _active_sql(by_market: bool) -> str:
+    m = "market, " if by_market else ""
+    market_filter = "" if by_market else "AND market IS NOT NULL"
+    trip_filter = "" if by_market else "WHERE market IS NOT NULL"
+    join_keys = " AND ".join(["a.time_dimension = r.time_dimension"] + (["a.market IS NOT DISTINCT FROM r.market"] if by_market else []))
+    return "WITH " + CLEAN_TABLES_SQL + f""",
+active AS (
+  SELECT {m}trip_week AS time_dimension,
+    count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS active
+  FROM trips {trip_filter} GROUP BY ALL
+),
+reg AS (
+  SELECT {m}start_week AS time_dimension, count(*) AS n FROM users
+  WHERE has_registered = 1 {market_filter} GROUP BY ALL
+),
+running AS (
+  SELECT {m}time_dimension,
+    sum(n) OVER ({'PARTITION BY market ' if by_market else ''}ORDER BY time_dimension NULLS LAST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+  FROM reg
+)
+SELECT {m.replace('market', 'a.market')}a.time_dimension, 'active_users' AS segment, CAST(a.active AS BIGINT) AS users
+FROM active a JOIN running r ON {join_keys}
+UNION ALL
+SELECT {m.replace('market', 'a.market')}a.time_dimension, 'inactive_users' AS segment, CAST(r.total - a.active AS BIGINT) AS users
+FROM active a JOIN running r ON {join_keys}"""
+
+
+ACTIVE_USERS_SQL = _active_sql(False)
+ACTIVE_USERS_BY_MARKET_SQL = _active_sql(True)
+
+DAYS_TO_FIRST_TRIP_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+reg AS (SELECT DISTINCT market, user_id, join_date FROM users WHERE has_registered = 1),
+firsts AS (SELECT user_id, min(trip_date) AS first_day FROM trips WHERE user_id IS NOT NULL GROUP BY user_id),
+hist AS (
+  SELECT r.market, CAST(f.first_day - r.join_date AS INTEGER) AS days, count(*) AS users
+  FROM reg r LEFT JOIN firsts f ON r.user_id = f.user_id GROUP BY ALL
+)
+SELECT market, days, users, users / sum(users) OVER (PARTITION BY market) AS share FROM hist"""

@@ -9,6 +9,7 @@ from ridepulse.functions import labels
 from ridepulse.functions.aggregates import count_distinct_with_null, ratio
 from ridepulse.functions.predicates import ANY, matches
 from ridepulse.operators.relational import null_safe_join, with_group_total
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL, TRIP_TIE_BREAK
 from ridepulse.plans.tables import TRIP_PERIOD, period
 
 
@@ -62,7 +63,7 @@ def recency_trips(
     rows, mkeys = _scoped(trips, market, by_market)
     label = labels.recency_segment("time_since_join", "time_since_last_trip", new_days, lapse_days)
     per_rider = rows.groupBy(*mkeys, "user_id", F.col(period(TRIP_PERIOD, grain)).alias("time_dimension")).agg(
-        F.min_by(label, F.struct("trip_time", "order_id")).alias("trip_type"),
+        F.min_by(label, F.struct("trip_time", "order_id", *TRIP_TIE_BREAK)).alias("trip_type"),
         F.count(F.lit(1)).alias("_n"),
     )
     return per_rider.groupBy(*mkeys, "time_dimension", "trip_type").agg(F.sum("_n").cast("bigint").alias("trips"))
