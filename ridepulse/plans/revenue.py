@@ -9,6 +9,7 @@ from ridepulse.functions import labels
 from ridepulse.functions.aggregates import count_where, money_collected, ratio, sum0
 from ridepulse.functions.predicates import ANY, matches
 from ridepulse.operators.relational import null_safe_join
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 from ridepulse.plans.tables import TRIP_PERIOD, period
 
 REVENUE_PARTS = ("coupons", "pass_value", "free", "collected")
@@ -84,3 +85,59 @@ def market_scorecard(users: DataFrame, trips: DataFrame, passes: DataFrame) -> D
         _or_zero("collected", 0.0).alias("collected"),
         _or_zero("pass_money", 0.0).alias("pass_money"),
     )
+
+
+REVENUE_BREAKDOWN_BY_MARKET_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT market, trip_week AS time_dimension,
+  coalesce(sum(coupon_amount), 0) AS coupons,
+  coalesce(sum(price) FILTER (WHERE trip_payment_type = 'Pass'), 0) AS pass_value,
+  coalesce(sum(price) FILTER (WHERE trip_payment_type = 'Free'), 0) AS free,
+  coalesce(sum(balance), 0) + coalesce(sum(credit_balance), 0) + coalesce(sum(receipts), 0) AS collected
+FROM trips GROUP BY ALL"""
+
+REVENUE_BREAKDOWN_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+wide AS (
+  SELECT trip_week AS time_dimension,
+    coalesce(sum(coupon_amount), 0) AS coupons,
+    coalesce(sum(price) FILTER (WHERE trip_payment_type = 'Pass'), 0) AS pass_value,
+    coalesce(sum(price) FILTER (WHERE trip_payment_type = 'Free'), 0) AS free,
+    coalesce(sum(balance), 0) + coalesce(sum(credit_balance), 0) + coalesce(sum(receipts), 0) AS collected
+  FROM trips WHERE market IS NOT NULL GROUP BY ALL
+)
+SELECT time_dimension, 'coupons' AS payment_type, coupons AS revenue FROM wide
+UNION ALL SELECT time_dimension, 'pass_value', pass_value FROM wide
+UNION ALL SELECT time_dimension, 'free', free FROM wide
+UNION ALL SELECT time_dimension, 'collected', collected FROM wide"""
+
+REVENUE_PER_RIDER_MONTHLY_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+t AS (
+  SELECT market, trip_month AS time_dimension, count(DISTINCT user_id) AS riders,
+    coalesce(sum(balance), 0) + coalesce(sum(credit_balance), 0) + coalesce(sum(receipts), 0) AS trip_money
+  FROM trips GROUP BY ALL
+),
+p AS (SELECT market, pay_month AS time_dimension, coalesce(sum(money), 0) AS pass_money FROM passes GROUP BY ALL),
+keys AS (SELECT market, time_dimension FROM t UNION SELECT market, time_dimension FROM p)
+SELECT k.market, k.time_dimension, coalesce(t.riders, 0) AS riders, coalesce(t.trip_money, 0) AS trip_money,
+  coalesce(p.pass_money, 0) AS pass_money,
+  (coalesce(t.trip_money, 0) + coalesce(p.pass_money, 0)) / nullif(coalesce(t.riders, 0), 0) AS per_rider
+FROM keys k
+LEFT JOIN t ON k.market IS NOT DISTINCT FROM t.market AND k.time_dimension IS NOT DISTINCT FROM t.time_dimension
+LEFT JOIN p ON k.market IS NOT DISTINCT FROM p.market AND k.time_dimension IS NOT DISTINCT FROM p.time_dimension"""
+
+MARKET_SCORECARD_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+u AS (SELECT market, start_week AS time_dimension, count(*) AS downloads, sum(has_registered) AS registrations
+      FROM users GROUP BY ALL),
+t AS (SELECT market, trip_week AS time_dimension, count(*) AS trips, count(DISTINCT user_id) AS riders,
+        coalesce(sum(balance), 0) + coalesce(sum(credit_balance), 0) + coalesce(sum(receipts), 0) AS collected
+      FROM trips GROUP BY ALL),
+p AS (SELECT market, pay_week AS time_dimension, coalesce(sum(money), 0) AS pass_money FROM passes GROUP BY ALL),
+keys AS (SELECT market, time_dimension FROM u UNION SELECT market, time_dimension FROM t
+         UNION SELECT market, time_dimension FROM p)
+SELECT k.market, k.time_dimension, CAST(coalesce(u.downloads, 0) AS BIGINT) AS downloads,
+  CAST(coalesce(u.registrations, 0) AS BIGINT) AS registrations, CAST(coalesce(t.trips, 0) AS BIGINT) AS trips,
+  CAST(coalesce(t.riders, 0) AS BIGINT) AS riders, coalesce(t.collected, 0) AS collected,
+  coalesce(p.pass_money, 0) AS pass_money
+FROM keys k
+LEFT JOIN u ON k.market IS NOT DISTINCT FROM u.market AND k.time_dimension IS NOT DISTINCT FROM u.time_dimension
+LEFT JOIN t ON k.market IS NOT DISTINCT FROM t.market AND k.time_dimension IS NOT DISTINCT FROM t.time_dimension
+LEFT JOIN p ON k.market IS NOT DISTINCT FROM p.market AND k.time_dimension IS NOT DISTINCT FROM p.time_dimension"""

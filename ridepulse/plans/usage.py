@@ -136,3 +136,82 @@ def riding_streaks(trips: DataFrame) -> DataFrame:
         F.max_by("_len", "_end").alias("last_streak"),
         F.max("_end").alias("last_week"),
     )
+
+
+def _mix_sql(by_market: bool) -> str:
+    m = "market, " if by_market else ""
+    where = "" if by_market else "WHERE market IS NOT NULL"
+    return "WITH " + CLEAN_TABLES_SQL + f""",
+agg AS (
+  SELECT {m}trip_week AS time_dimension, trip_payment_type, count(*) AS trips,
+    count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS users
+  FROM trips {where} GROUP BY ALL
+)
+SELECT {m}time_dimension, trip_payment_type, trips, CAST(users AS BIGINT) AS users,
+  CAST(sum(trips) OVER (PARTITION BY {m}time_dimension) AS BIGINT) AS total_trips,
+  trips / sum(trips) OVER (PARTITION BY {m}time_dimension) AS trip_share
+FROM agg"""
+
+
+TRIP_MIX_SQL = _mix_sql(False)
+TRIP_MIX_BY_MARKET_SQL = _mix_sql(True)
+
+RECENCY_LABEL_SQL = """CASE WHEN time_since_join <= 7 THEN 'New User'
+  WHEN time_since_last_trip <= 28 THEN 'Returning User'
+  WHEN time_since_last_trip > 28 THEN 'Lapsed User'
+  WHEN time_since_join > 7 THEN 'First Time User' ELSE 'Other' END"""
+
+RECENCY_SEGMENT_SQL = "WITH " + CLEAN_TABLES_SQL + f"""
+SELECT order_id, user_id, trip_time, market, {RECENCY_LABEL_SQL} AS trip_type FROM trips"""
+
+
+def _recency_sql(by_market: bool) -> str:
+    m = "market, " if by_market else ""
+    where = "" if by_market else "WHERE market IS NOT NULL"
+    return "WITH " + CLEAN_TABLES_SQL + f""",
+labelled AS (
+  SELECT *, {RECENCY_LABEL_SQL} AS label,
+    row_number() OVER (PARTITION BY {m}user_id, trip_week ORDER BY trip_time NULLS FIRST, order_id NULLS FIRST,
+      payment_method NULLS FIRST, balance NULLS FIRST, credit_balance NULLS FIRST, receipts NULLS FIRST,
+      price NULLS FIRST, coupon_name NULLS FIRST, coupon_amount NULLS FIRST, start_city NULLS FIRST,
+      startlat NULLS FIRST, startlng NULLS FIRST, coupon_id NULLS FIRST, coupon_type NULLS FIRST) AS rn
+  FROM trips {where}
+),
+firsts AS (SELECT {m}user_id, trip_week, label FROM labelled WHERE rn = 1)
+SELECT {m.replace('market', 'l.market')}l.trip_week AS time_dimension, f.label AS trip_type, count(*) AS trips
+FROM labelled l JOIN firsts f ON l.user_id IS NOT DISTINCT FROM f.user_id AND l.trip_week = f.trip_week
+  {'AND l.market IS NOT DISTINCT FROM f.market' if by_market else ''}
+GROUP BY ALL"""
+
+
+RECENCY_TRIPS_SQL = _recency_sql(False)
+RECENCY_TRIPS_BY_MARKET_SQL = _recency_sql(True)
+
+HOURLY_WEEKDAY_PROFILE_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+agg AS (SELECT market, start_day, start_hour, count(*) AS trips, count(DISTINCT user_id) AS riders
+        FROM trips GROUP BY ALL)
+SELECT market, start_day, start_hour, trips, riders, trips / sum(trips) OVER (PARTITION BY market) AS share FROM agg"""
+
+WEEK_OVER_WEEK_TRIPS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+weekly AS (SELECT market, trip_week AS time_dimension, count(*) AS trips FROM trips GROUP BY ALL)
+SELECT w.market, w.time_dimension, w.trips, coalesce(p.trips, 0) AS previous_trips,
+  w.trips / nullif(coalesce(p.trips, 0), 0) - 1 AS change
+FROM weekly w LEFT JOIN weekly p
+  ON w.market IS NOT DISTINCT FROM p.market AND p.time_dimension = w.time_dimension - INTERVAL 7 DAY"""
+
+CROSS_MARKET_TRIPS_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT u.market AS home_market, t.market AS trip_market, count(*) AS trips, count(DISTINCT t.user_id) AS riders
+FROM trips t JOIN users u ON t.user_id = u.user_id
+GROUP BY ALL"""
+
+RIDING_STREAKS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+weeks AS (SELECT DISTINCT user_id, trip_week FROM trips WHERE user_id IS NOT NULL),
+runs AS (
+  SELECT user_id, trip_week,
+    (trip_week - DATE '2000-01-03') // 7 - row_number() OVER (PARTITION BY user_id ORDER BY trip_week) AS grp
+  FROM weeks
+),
+per_run AS (SELECT user_id, grp, CAST(count(*) AS INTEGER) AS len, max(trip_week) AS run_end FROM runs GROUP BY ALL)
+SELECT user_id, CAST(sum(len) AS BIGINT) AS active_weeks, max(len) AS longest_streak,
+  arg_max(len, run_end) AS last_streak, max(run_end) AS last_week
+FROM per_run GROUP BY user_id"""
