@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions import labels
 from ridepulse.functions.aggregates import count_where, ratio, sum0
 from ridepulse.functions.predicates import ANY, matches
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 from ridepulse.plans.tables import PAY_PERIOD, SUBSCRIPTION_PERIOD, period
 
 SUBSCRIPTION_KEYS = ("user_id", "user_city", "pass_type", "auto_renew")
@@ -161,3 +162,77 @@ def pass_holder_trips(trips: DataFrame, passes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         count_where(F.col("trip_payment_type") == labels.PAYMENT_PASS).alias("pass_paid"),
     )
+
+
+def _subscriptions_cte(by_market: bool) -> str:
+    m = "market, " if by_market else ""
+    where = "" if by_market else "WHERE market IS NOT NULL"
+    return f""",
+subs AS (
+  SELECT {m}user_id, user_city, pass_type, auto_renew,
+    count(DISTINCT create_time) AS passes, count(DISTINCT create_time) AS pay_periods,
+    CASE max(autorenew_status) WHEN 0 THEN 'Undefined' WHEN 1 THEN 'Current' WHEN 3 THEN 'Payment Failed'
+      WHEN 4 THEN 'Cancelled' END AS current_status,
+    min(start_date) AS day_start, min(start_week) AS week_start, min(start_month) AS month_start,
+    min(start_year) AS year_start, coalesce(sum(money), 0) AS revenue, max(price) AS price,
+    max(discount_price) AS discount_price,
+    CASE WHEN min(freeweek) = 1 THEN 'Yes' WHEN min(freeweek) IS NOT NULL THEN 'No' END AS free_week,
+    count(*) FILTER (WHERE freeweek = 2) AS paid_passes
+  FROM passes {where} GROUP BY ALL
+)"""
+
+
+PASS_SUBSCRIPTIONS_SQL = "WITH " + CLEAN_TABLES_SQL + _subscriptions_cte(False) + " SELECT * FROM subs"
+
+
+def _sales_sql(by_market: bool) -> str:
+    m = "market, " if by_market else ""
+    return "WITH " + CLEAN_TABLES_SQL + _subscriptions_cte(by_market) + f"""
+SELECT {m}week_start AS time_dimension, pass_type, count(*) AS passes,
+  count(*) FILTER (WHERE paid_passes > 0) AS converted, count(DISTINCT user_id) AS users,
+  coalesce(sum(revenue), 0) AS revenue, coalesce(sum(price), 0) AS full_price,
+  coalesce(sum(discount_price), 0) AS discounted_price
+FROM subs GROUP BY ALL"""
+
+
+PASS_SALES_SQL = _sales_sql(False)
+PASS_SALES_BY_MARKET_SQL = _sales_sql(True)
+
+PASS_CONVERSION_SQL = "WITH " + CLEAN_TABLES_SQL + _subscriptions_cte(False) + """
+SELECT week_start AS time_dimension, count(*) AS passes, count(*) FILTER (WHERE paid_passes > 0) AS converted,
+  count(*) - count(*) FILTER (WHERE paid_passes > 0) AS non_converts,
+  count(*) FILTER (WHERE paid_passes > 0) / count(*) AS conversion_rate
+FROM subs WHERE auto_renew = 'Yes' AND free_week = 'Yes' GROUP BY ALL"""
+
+PASS_REVENUE_BY_PAY_PERIOD_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT market, pay_week AS time_dimension, pass_type, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
+  coalesce(sum(money), 0) AS money, count(*) FILTER (WHERE freeweek = 1) AS free_weeks
+FROM passes GROUP BY ALL"""
+
+PASS_RENEWAL_SPELLS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+rows_ AS (
+  SELECT DISTINCT user_id, pass_type, start_date, end_date FROM passes
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+),
+flagged AS (
+  SELECT *, CASE WHEN max(end_date) OVER w IS NULL OR start_date - max(end_date) OVER w > 1 THEN 1 ELSE 0 END AS new_spell
+  FROM rows_
+  WINDOW w AS (PARTITION BY user_id, pass_type ORDER BY start_date, end_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+numbered AS (
+  SELECT *, sum(new_spell) OVER (PARTITION BY user_id, pass_type ORDER BY start_date, end_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+  FROM flagged
+)
+SELECT user_id, pass_type, min(start_date) AS spell_start, max(end_date) AS spell_end, count(*) AS passes
+FROM numbered GROUP BY user_id, pass_type, spell"""
+
+PASS_HOLDER_TRIPS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+flags AS (
+  SELECT t.*, EXISTS (SELECT 1 FROM passes p WHERE p.user_id = t.user_id
+    AND p.start_date <= t.trip_date AND t.trip_date <= p.end_date) AS covered
+  FROM trips t
+)
+SELECT market, trip_week AS time_dimension, covered, count(*) AS trips,
+  count(*) FILTER (WHERE trip_payment_type = 'Pass') AS pass_paid
+FROM flags GROUP BY ALL"""
