@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions.aggregates import sum0
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 
 
 def filter_options(users: DataFrame, trips: DataFrame) -> DataFrame:
@@ -71,3 +72,33 @@ def user_lifetime_summary(users: DataFrame, trips: DataFrame, passes: DataFrame,
         F.coalesce(F.col("ratings"), F.lit(0)).cast("bigint").alias("ratings"),
         "avg_grade",
     )
+
+
+FILTER_OPTIONS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+vals AS (
+  SELECT DISTINCT 'user_market' AS kind, market AS value FROM users WHERE market IS NOT NULL
+  UNION SELECT DISTINCT 'trip_market', market FROM trips WHERE market IS NOT NULL
+  UNION SELECT DISTINCT 'payment_type', trip_payment_type FROM trips WHERE trip_payment_type IS NOT NULL
+  UNION SELECT DISTINCT 'coupon', coupon_name FROM trips WHERE coupon_name IS NOT NULL
+)
+SELECT kind, value, CAST(dense_rank() OVER (PARTITION BY kind ORDER BY value) AS INTEGER) AS position FROM vals"""
+
+USER_LIFETIME_SUMMARY_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+t AS (
+  SELECT user_id, count(*) AS trips, min(trip_time) AS first_trip_time, max(trip_time) AS last_trip_time,
+    sum(coalesce(balance, 0) + coalesce(credit_balance, 0) + coalesce(receipts, 0)) AS spent
+  FROM (SELECT DISTINCT * EXCLUDE (market) FROM trips) WHERE user_id IS NOT NULL GROUP BY user_id
+),
+p AS (
+  SELECT user_id, count(DISTINCT create_time) AS pass_purchases, coalesce(sum(money), 0) AS pass_money
+  FROM (SELECT DISTINCT * EXCLUDE (market) FROM passes) GROUP BY user_id
+),
+f AS (
+  SELECT user_id, count(DISTINCT id) AS ratings, avg(grade) AS avg_grade
+  FROM (SELECT DISTINCT user_id, id, grade FROM feedback WHERE user_id IS NOT NULL) GROUP BY user_id
+)
+SELECT u.user_id, coalesce(t.trips, 0) AS trips, t.first_trip_time, t.last_trip_time, coalesce(t.spent, 0) AS spent,
+  coalesce(p.pass_purchases, 0) AS pass_purchases, coalesce(p.pass_money, 0) AS pass_money,
+  coalesce(f.ratings, 0) AS ratings, f.avg_grade
+FROM (SELECT DISTINCT user_id FROM users) u LEFT JOIN t USING (user_id) LEFT JOIN p USING (user_id)
+LEFT JOIN f USING (user_id)"""

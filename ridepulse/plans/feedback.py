@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions import labels
 from ridepulse.functions.aggregates import count_where, ratio
 from ridepulse.functions.time import month_start, week_start
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 
 WHITESPACE = " \t\r\n"
 
@@ -56,3 +57,30 @@ def feedback_tag_counts(feedback: DataFrame) -> DataFrame:
         .groupBy("market", "time_dimension", "tag")
         .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("user_id").alias("raters"))
     )
+
+
+FEEDBACK_SUMMARY_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT market, CAST(date_trunc('week', feedback_date) AS DATE) AS time_dimension, count(*) AS ratings,
+  count(grade) AS graded, avg(grade) AS avg_grade,
+  count(*) FILTER (WHERE grade <= 2) / nullif(count(grade), 0) AS low_share,
+  count(*) FILTER (WHERE trim(comment, E' \\t\\r\\n') <> '') AS commented
+FROM feedback GROUP BY ALL"""
+
+FEEDBACK_BY_TRIP_SEGMENT_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT t.market, CASE WHEN t.time_since_join <= 7 THEN 'New User'
+    WHEN t.time_since_last_trip <= 28 THEN 'Returning User'
+    WHEN t.time_since_last_trip > 28 THEN 'Lapsed User'
+    WHEN t.time_since_join > 7 THEN 'First Time User' ELSE 'Other' END AS trip_type,
+  t.trip_payment_type, count(*) AS ratings, avg(f.grade) AS avg_grade
+FROM feedback f JOIN trips t ON f.orderno = t.order_id
+WHERE f.orderno IS NOT NULL AND f.grade IS NOT NULL
+GROUP BY ALL"""
+
+FEEDBACK_TAG_COUNTS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+pieces AS (
+  SELECT market, CAST(date_trunc('month', feedback_date) AS DATE) AS time_dimension, user_id,
+    trim(unnest(string_split(options, ',')), E' \\t\\r\\n') AS tag
+  FROM feedback
+)
+SELECT market, time_dimension, tag, count(*) AS mentions, count(DISTINCT user_id) AS raters
+FROM pieces WHERE tag <> '' GROUP BY ALL"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.predicates import ANY, matches
 from ridepulse.operators.relational import top_n_with_ties
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 
 METRES_PER_DEGREE = 111320.0
 
@@ -133,3 +134,34 @@ def start_point_clusters(trips: DataFrame, k: int = 8, size: float = 100.0) -> D
         return pd.DataFrame(out, columns=["market", "cluster_id", "center_lat", "center_lng", "trips", "cells", "radius_m"])
 
     return cells.groupBy("market").applyInPandas(cluster, CLUSTER_SCHEMA)
+
+
+TRIP_DENSITY_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+cells AS (
+  SELECT CAST(floor(startlat * 111320.0 / 25.0) AS BIGINT) AS cell_row, startlng FROM trips
+  WHERE startlat IS NOT NULL AND startlng IS NOT NULL
+)
+SELECT cell_row,
+  CAST(floor(startlng * 111320.0 * cos(radians((cell_row + 0.5) * 25.0 / 111320.0)) / 25.0) AS BIGINT) AS cell_col,
+  count(*) AS trips
+FROM cells GROUP BY ALL"""
+
+TOP_START_CELLS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+pts AS (
+  SELECT market, CAST(floor(startlat * 111320.0 / 25.0) AS BIGINT) AS cell_row, startlng FROM trips
+  WHERE startlat IS NOT NULL AND startlng IS NOT NULL
+),
+cells AS (
+  SELECT market, cell_row,
+    CAST(floor(startlng * 111320.0 * cos(radians((cell_row + 0.5) * 25.0 / 111320.0)) / 25.0) AS BIGINT) AS cell_col,
+    count(*) AS trips
+  FROM pts GROUP BY ALL
+),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY market ORDER BY trips DESC) AS INTEGER) AS rank FROM cells)
+SELECT market, cell_row, cell_col, trips, rank FROM ranked WHERE rank <= 10"""
+
+RECENT_TRIPS_MAP_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+scoped AS (SELECT * FROM trips WHERE market IS NOT NULL AND trip_time IS NOT NULL),
+cutoff AS (SELECT min(trip_time) AS c FROM (SELECT trip_time FROM scoped ORDER BY trip_time DESC LIMIT 10000))
+SELECT order_id, trip_time, startlat, startlng, trip_payment_type, coupon_name
+FROM scoped WHERE trip_time >= (SELECT c FROM cutoff) AND coupon_name IS NOT NULL"""

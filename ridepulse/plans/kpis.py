@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.aggregates import count_where, money_collected, sum0
 from ridepulse.functions.text import dollars, thousands
 from ridepulse.operators.relational import null_safe_join
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 
 TIME_FRAMES = ("WTD", "PWTD", "PW")
 MEASURES = ("Downloads", "Trips", "Revenue")
@@ -149,3 +150,74 @@ def daily_kpi_series(users: DataFrame, trips: DataFrame, passes: DataFrame) -> D
         F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
         (F.coalesce(F.col("_trip_money"), F.lit(0.0)) + F.coalesce(F.col("_pass_money"), F.lit(0.0))).alias("revenue"),
     )
+
+
+TOPLINE_KPIS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+ua AS (SELECT max(download_date) AS a FROM users),
+ta AS (SELECT max(trip_time) AS a FROM trips),
+pa AS (SELECT max(pay_date) AS a FROM passes),
+frames AS (SELECT * FROM (VALUES ('WTD', 0, false), ('PWTD', 1, false), ('PW', 1, true)) f(time_frame, back, full_week)),
+ub AS (SELECT f.*, date_trunc('week', a - to_days(7 * back)) AS lo, a - to_days(7 * back) AS hi FROM frames f, ua),
+tb AS (SELECT f.*, date_trunc('week', a - to_days(7 * back)) AS lo, a - to_days(7 * back) AS hi FROM frames f, ta),
+pb AS (SELECT f.*, CAST(date_trunc('week', a - to_days(7 * back)) AS DATE) AS lo, CAST(a - to_days(7 * back) AS DATE) AS hi
+       FROM frames f, pa),
+downloads AS (
+  SELECT b.time_frame, CAST(count(u.user_id) AS DOUBLE) AS v FROM ub b LEFT JOIN users u
+    ON u.download_date >= b.lo AND (CASE WHEN b.full_week THEN u.download_date < b.lo + INTERVAL 7 DAY
+      ELSE u.download_date <= b.hi END)
+  GROUP BY b.time_frame
+),
+trip_vals AS (
+  SELECT b.time_frame, CAST(count(t.trip_time) AS DOUBLE) AS trips,
+    coalesce(sum(t.balance), 0) + coalesce(sum(t.credit_balance), 0) + coalesce(sum(t.receipts), 0) AS money
+  FROM tb b LEFT JOIN trips t
+    ON t.trip_time >= b.lo AND (CASE WHEN b.full_week THEN t.trip_time < b.lo + INTERVAL 7 DAY ELSE t.trip_time <= b.hi END)
+  GROUP BY b.time_frame
+),
+pass_vals AS (
+  SELECT b.time_frame, coalesce(sum(p.money), 0) AS money FROM pb b LEFT JOIN passes p
+    ON p.pay_date >= b.lo AND (CASE WHEN b.full_week THEN p.pay_date < b.lo + 7 ELSE p.pay_date <= b.hi END)
+  GROUP BY b.time_frame
+)
+SELECT time_frame, 'Downloads' AS measure, v AS value FROM downloads
+UNION ALL SELECT time_frame, 'Trips', trips FROM trip_vals
+UNION ALL SELECT t.time_frame, 'Revenue', t.money + p.money FROM trip_vals t JOIN pass_vals p USING (time_frame)"""
+
+LAST_UPDATED_SQL = "WITH " + CLEAN_TABLES_SQL + "SELECT max(trip_time) AS last_trip_time FROM trips"
+
+TOPLINE_LOOKUP_SQL = (
+    "WITH topline AS (" + TOPLINE_KPIS_SQL + ") "
+    "SELECT coalesce(sum(value), 0) AS value FROM topline WHERE measure = 'Trips' AND time_frame = 'WTD'"
+)
+
+DAILY_KPI_SERIES_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+d AS (SELECT join_date AS day, count(*) AS downloads FROM users GROUP BY 1),
+t AS (SELECT trip_date AS day, count(*) AS trips,
+        coalesce(sum(balance), 0) + coalesce(sum(credit_balance), 0) + coalesce(sum(receipts), 0) AS money
+      FROM trips GROUP BY 1),
+p AS (SELECT pay_date AS day, coalesce(sum(money), 0) AS money FROM passes GROUP BY 1),
+days AS (SELECT day FROM d UNION SELECT day FROM t UNION SELECT day FROM p)
+SELECT k.day, coalesce(d.downloads, 0) AS downloads, coalesce(t.trips, 0) AS trips,
+  coalesce(t.money, 0) + coalesce(p.money, 0) AS revenue
+FROM days k LEFT JOIN d USING (day) LEFT JOIN t USING (day) LEFT JOIN p USING (day)
+WHERE k.day IS NOT NULL"""
+
+TOPLINE_FORMATTED_SQL = (
+    "WITH topline AS (" + TOPLINE_KPIS_SQL + ") "
+    "SELECT time_frame, measure, value, CASE WHEN measure = 'Revenue' THEN '$' || format('{:,.2f}', value) "
+    "ELSE format('{:,.0f}', value) END AS label FROM topline"
+)
+
+KPI_WEEK_WINDOWS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+anchors AS (
+  SELECT 'users' AS source, max(download_date) AS a FROM users
+  UNION ALL SELECT 'trips', max(trip_time) FROM trips
+  UNION ALL SELECT 'passes', CAST(max(pay_date) AS TIMESTAMP) FROM passes
+),
+frames AS (SELECT * FROM (VALUES ('WTD', 0, false), ('PWTD', 1, false), ('PW', 1, true)) f(time_frame, back, full_week))
+SELECT source, time_frame, date_trunc('week', a - to_days(7 * back)) AS window_start,
+  CASE WHEN full_week THEN date_trunc('week', a - to_days(7 * back)) + INTERVAL 7 DAY
+    WHEN source = 'passes' THEN CAST(CAST(a - to_days(7 * back) AS DATE) AS TIMESTAMP)
+    ELSE a - to_days(7 * back) END AS window_end,
+  NOT full_week AS end_included
+FROM anchors, frames"""

@@ -12,7 +12,7 @@ from ridepulse.functions import labels
 from ridepulse.functions.aggregates import count_where
 from ridepulse.functions.predicates import in_list
 from ridepulse.functions.time import in_year, parse_local_time
-from ridepulse.plans.cleaning import MARKET_MAP_COLUMNS, MERGED_TRIP_COLUMNS
+from ridepulse.plans.cleaning import CLEAN_TABLES_SQL, MARKET_MAP_COLUMNS, MERGED_TRIP_COLUMNS
 from ridepulse.sources.raw import RawExports
 
 
@@ -143,3 +143,89 @@ def market_map_audit(sheet: DataFrame) -> DataFrame:
         )
     )
     return flagged.select("City", "Market", F.explode(issues).alias("issue"))
+
+
+VALIDATE_RAW_EXPORTS_SQL = r"""
+SELECT 'rider_export' AS table_name, 'null_createtime' AS check_name, count(*) FILTER (WHERE createtime IS NULL) AS failing_rows, count(*) AS total_rows FROM rider_export
+UNION ALL SELECT 'rider_export', 'null_state', count(*) FILTER (WHERE state IS NULL), count(*) FROM rider_export
+""" + "".join(
+    f"""UNION ALL SELECT '{t}', 'bad_time', count(*) FILTER (WHERE local_time IS NULL OR NOT regexp_full_match(local_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}') OR try_strptime(replace(local_time, 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NULL), count(*) FROM {t}
+UNION ALL SELECT '{t}', 'null_user', count(*) FILTER (WHERE user_id IS NULL), count(*) FROM {t}
+UNION ALL SELECT '{t}', 'bad_coordinates', count(*) FILTER (WHERE startlat IS NULL OR startlng IS NULL OR (startlat = 0 AND startlng = 0)), count(*) FROM {t}
+UNION ALL SELECT '{t}', 'nonpositive_price', count(*) FILTER (WHERE price IS NULL OR price <= 0), count(*) FROM {t}
+"""
+    for t in ("ride_archive_q1", "ride_archive_q2", "ride_recent")
+) + r"""UNION ALL SELECT 'pass_purchases', 'negative_user', count(*) FILTER (WHERE user_id < 0), count(*) FROM pass_purchases
+UNION ALL SELECT 'pass_purchases', 'unsellable_title', count(*) FILTER (WHERE coalesce((CASE WHEN content = 'Campus Pass'
+    THEN trim(title, E' \t\r\n') || ':Campus Pass' WHEN content IS NOT NULL THEN trim(title, E' \t\r\n') END)
+    IN ('Monthly Pass', 'Monthly Pass:Campus Pass', '2-day Pass', 'Quarterly Pass', 'Semester Pass', 'Yearly Pass',
+        'Group Pass'), false) = false), count(*) FROM pass_purchases
+UNION ALL SELECT 'pass_purchases', 'null_freeweek', count(*) FILTER (WHERE freeweek IS NULL), count(*) FROM pass_purchases
+UNION ALL SELECT 'ride_feedback', 'bad_grade', count(*) FILTER (WHERE grade IS NULL OR grade < 1 OR grade > 5), count(*) FROM ride_feedback
+UNION ALL SELECT 'market_mappings', 'incomplete_line', count(*) FILTER (WHERE City IS NULL OR Market IS NULL
+    OR Ops_Region IS NULL OR Launched IS NULL), count(*) FROM market_mappings
+"""
+
+QUARANTINE_TRIP_ROWS_SQL = r"""
+WITH tagged AS (
+  SELECT source, local_time AS local_time_text, order_id, user_id,
+    CASE WHEN regexp_full_match(local_time, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}')
+      THEN try_strptime(replace(local_time, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS trip_time,
+    start_city, startlat, startlng, price, payment_method, balance, credit_balance, receipts, coupon_name,
+    coupon_amount, coupon_id, coupon_type
+  FROM (SELECT 'ride_archive_q1' AS source, * FROM ride_archive_q1
+        UNION ALL SELECT 'ride_archive_q2', * FROM ride_archive_q2
+        UNION ALL SELECT 'ride_recent', * FROM ride_recent)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, user_id, trip_time, start_city, startlat, startlng, price,
+    payment_method, balance, credit_balance, receipts, coupon_name, coupon_amount, coupon_id, coupon_type
+    ORDER BY source, local_time_text) AS rn
+  FROM tagged
+)
+SELECT source, order_id, user_id, local_time_text,
+  CASE WHEN trip_time IS NULL THEN 'bad_time'
+    WHEN NOT (trip_time >= TIMESTAMP '2018-01-01' AND trip_time < TIMESTAMP '2019-01-01') THEN 'outside_year'
+    WHEN rn > 1 THEN 'repeat' END AS reason
+FROM ranked
+WHERE trip_time IS NULL OR NOT (trip_time >= TIMESTAMP '2018-01-01' AND trip_time < TIMESTAMP '2019-01-01') OR rn > 1
+"""
+
+QUARANTINE_INVALID_PASSES_SQL = r"""
+WITH typed AS (
+  SELECT user_id, title, content, create_time,
+    CASE WHEN content = 'Campus Pass' THEN trim(title, E' \t\r\n') || ':Campus Pass'
+      WHEN content IS NOT NULL THEN trim(title, E' \t\r\n') END AS pass_type
+  FROM pass_purchases
+)
+SELECT *, CASE WHEN pass_type IS NULL THEN 'null_pass_type' ELSE 'unsellable_pass_type' END AS reason
+FROM typed
+WHERE pass_type IS NULL OR pass_type NOT IN ('Monthly Pass', 'Monthly Pass:Campus Pass', '2-day Pass',
+  'Quarterly Pass', 'Semester Pass', 'Yearly Pass', 'Group Pass')
+"""
+
+CONFLICTING_TRIP_ORDERS_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT order_id, count(*) AS versions, min(trip_time) AS first_time, max(trip_time) AS last_time
+FROM merged_trips WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+UNMAPPED_CITIES_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT 'users' AS source, user_city AS city, count(*) AS affected_rows FROM users WHERE market IS NULL GROUP BY ALL
+UNION ALL
+SELECT 'trips', start_city, count(*) FROM trips WHERE market IS NULL GROUP BY ALL"""
+
+MARKET_MAP_AUDIT_SQL = """
+WITH lines AS (
+  SELECT City, Market, Ops_Region, Launched,
+    count(*) OVER (PARTITION BY City, Market, Ops_Region, Launched) AS copies
+  FROM market_mappings
+),
+multi AS (
+  SELECT City FROM market_mappings
+  WHERE City IS NOT NULL AND Market IS NOT NULL AND Ops_Region IS NOT NULL AND Launched IS NOT NULL
+  GROUP BY City HAVING count(DISTINCT Market) > 1
+)
+SELECT City, Market, 'incomplete' AS issue FROM lines
+WHERE City IS NULL OR Market IS NULL OR Ops_Region IS NULL OR Launched IS NULL
+UNION ALL SELECT City, Market, 'repeated' FROM lines WHERE copies > 1
+UNION ALL SELECT City, Market, 'multi_market' FROM lines WHERE City IN (SELECT City FROM multi)
+"""

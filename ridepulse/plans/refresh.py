@@ -103,3 +103,12 @@ def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = storage.latest_version(spark, root, name)
     return spark.read.option("header", True).option("nullValue", "NA").option("multiLine", True).csv(path)
 
+
+
+# Reference SQL (DuckDB) of the rows each run publishes.
+REFRESH_DASHBOARD_SNAPSHOT_SQL = "WITH " + cleaning.CLEAN_TABLES_SQL + """
+SELECT 'users' AS table_name, count(*) AS row_count FROM users
+UNION ALL SELECT 'trips', count(*) FROM trips
+UNION ALL SELECT 'passes', count(*) FROM passes
+UNION ALL SELECT 'feedback', count(*) FROM feedback
+UNION ALL SELECT 'topline', 9"""

@@ -85,3 +85,11 @@ def merge_new_extract(
     enriched = enriched.withColumn("time_since_join", F.datediff("trip_date", "join_date"))
     refreshed = attach_market(cleaning.days_since_previous_trip(enriched), market_map, "start_city")
     return untouched.select(*cleaning.TRIP_COLUMNS).unionByName(refreshed.select(*cleaning.TRIP_COLUMNS))
+
+
+# Reference SQL (DuckDB): after every merge, the tables equal a full rebuild.
+UPSERT_USERS_SQL = "WITH " + cleaning.CLEAN_TABLES_SQL + """
+SELECT user_id, market, download_date, has_registered, total_trips FROM users"""
+
+INCREMENTAL_TRIP_MERGE_SQL = "WITH " + cleaning.CLEAN_TABLES_SQL + """
+SELECT order_id, user_id, trip_time, trip_date, market, time_since_join, time_since_last_trip FROM trips"""
