@@ -75,9 +75,15 @@ def publish_csv(df: DataFrame, root: str, name: str, run_id: str) -> int:
     """Writes ``df`` as a new CSV version (header row, ``NA`` for null) and marks it published."""
     spark = df.sparkSession
     path = version_path(root, name, run_id)
-    df.write.mode("errorifexists").option("header", True).option("nullValue", "NA").option(
-        "emptyValue", '""'
-    ).csv(path)
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("nullValue", "NA")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     count = spark.read.option("header", True).option("multiLine", True).csv(path).count()
     _mark(spark, root, name, run_id, "csv", count)
     return count
