@@ -22,7 +22,7 @@ from ridepulse.functions.time import (
     year_start,
     in_year,
 )
-from ridepulse.operators.relational import attach_market, newest_per_key
+from ridepulse.operators.relational import attach_market, left_lookup, newest_per_key
 
 MARKET_MAP_COLUMNS = ("City", "Market", "Ops_Region", "Launched")
 
@@ -196,7 +196,7 @@ def clean_trips(merged: DataFrame, users_base: DataFrame, market_map: DataFrame,
     payment type, the rider's join date and city, rider history and start market."""
     t = merged.where(in_year("trip_time", year)) if year is not None else merged.where(F.col("trip_time").isNotNull())
     t = add_trip_calendar(t)
-    t = t.join(user_lookup(users_base), "user_id", "left")
+    t = left_lookup(t, user_lookup(users_base), "user_id")
     t = t.withColumn("time_since_join", F.datediff("trip_date", "join_date"))
     t = days_since_previous_trip(t)
     return attach_market(t, market_map, "start_city").select(*TRIP_COLUMNS)
@@ -252,7 +252,7 @@ def clean_feedback(raw_feedback: DataFrame, users_base: DataFrame, market_map: D
     f = raw_feedback.withColumnRenamed("userid", "user_id").withColumn(
         "feedback_date", F.col("feedback_time").cast("date")
     )
-    f = f.join(users_base.select("user_id", "user_city"), "user_id", "left")
+    f = left_lookup(f, users_base.select("user_id", "user_city"), "user_id")
     return attach_market(f, market_map, "user_city").select(*FEEDBACK_COLUMNS)
 
 

@@ -60,28 +60,39 @@ def validate_raw_exports(raw: RawExports, extract_names=("ride_archive_q1", "rid
 
 def quarantine_trip_rows(extracts: Mapping[str, DataFrame], year: int = 2018) -> DataFrame:
     """Every raw trip row the trips table leaves out, with the reason: an unparsable
-    time, a time outside ``year``, or a repeat of a row kept from another copy (one
-    copy of each group of equal rows is kept). Equal-row groups are copies of one
-    trip, so the window over them stays small."""
+    time, a time outside ``year``, or a repeat of a row kept from another copy.
+
+    One copy of each group of equal rows is kept: the least (source, raw time text,
+    file, row position). Copies are never gathered into one task, since one row may be
+    repeated a great many times: the kept copy of each group comes from an aggregate
+    (combined map-side), and the repeats are every other row, found with an anti-join
+    on the row's file position, a key that is unique per row. The extracts must be
+    file-backed DataFrames, whose ``_metadata`` gives that position.
+    """
     tagged = None
     for name, df in extracts.items():
         part = df.select(
             F.lit(name).alias("source"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
             F.col("local_time").alias("local_time_text"),
             *[parse_local_time("local_time").alias(c) if c == "trip_time" else F.col(c) for c in MERGED_TRIP_COLUMNS],
         )
         tagged = part if tagged is None else tagged.unionByName(part)
-    copies = Window.partitionBy(*MERGED_TRIP_COLUMNS).orderBy("source", "local_time_text")
-    reason = (
-        F.when(F.col("trip_time").isNull(), F.lit("bad_time"))
-        .when(~in_year("trip_time", year), F.lit("outside_year"))
-        .when(F.row_number().over(copies) > 1, F.lit("repeat"))
+    position = ["source", "_file", "_row"]
+    unparsable = tagged.where(F.col("trip_time").isNull()).withColumn("reason", F.lit("bad_time"))
+    outside = tagged.where(F.col("trip_time").isNotNull() & ~in_year("trip_time", year)).withColumn(
+        "reason", F.lit("outside_year")
     )
-    return (
-        tagged.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("source", "order_id", "user_id", "local_time_text", "reason")
+    valid = tagged.where(in_year("trip_time", year))
+    kept = (
+        valid.groupBy(*MERGED_TRIP_COLUMNS)
+        .agg(F.min(F.struct("source", "local_time_text", "_file", "_row")).alias("_kept"))
+        .select(*[F.col(f"_kept.{c}").alias(c) for c in position])
     )
+    repeats = valid.join(kept, position, "left_anti").withColumn("reason", F.lit("repeat"))
+    cols = ["source", "order_id", "user_id", "local_time_text", "reason"]
+    return unparsable.select(*cols).unionByName(outside.select(*cols)).unionByName(repeats.select(*cols))
 
 
 def quarantine_invalid_passes(raw_passes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,14 +36,19 @@ def refresh_dashboard_snapshot(
     users = spark.read.parquet(storage.version_path(root, "users", run_id))
     users_base = users.select("user_id", "user_city", "join_date").distinct()
     market_map = tables.market_map
-    trips = cleaning.clean_trips(tables.merged_trips, users_base, market_map)
-    counts["trips"] = storage.publish_parquet(trips, root, "trips", run_id, partition_by=["trip_month"])
-    counts["passes"] = storage.publish_parquet(
-        cleaning.clean_passes(raw.passes, users_base, market_map), root, "passes", run_id
-    )
-    counts["feedback"] = storage.publish_parquet(
-        cleaning.clean_feedback(raw.feedback, users_base, market_map), root, "feedback", run_id
-    )
+    # Trips, passes and feedback only share the finished users table, so their writes
+    # run as concurrent Spark jobs.
+    dependents = {
+        "trips": (cleaning.clean_trips(tables.merged_trips, users_base, market_map), ["trip_month"]),
+        "passes": (cleaning.clean_passes(raw.passes, users_base, market_map), None),
+        "feedback": (cleaning.clean_feedback(raw.feedback, users_base, market_map), None),
+    }
+    with ThreadPoolExecutor(max_workers=len(dependents)) as pool:
+        futures = {
+            name: pool.submit(storage.publish_parquet, df, root, name, run_id, parts)
+            for name, (df, parts) in dependents.items()
+        }
+        counts.update({name: f.result() for name, f in futures.items()})
     top = kpis.topline(
         users,
         spark.read.parquet(storage.version_path(root, "trips", run_id)),

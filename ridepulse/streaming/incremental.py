@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.functions.time import in_year
-from ridepulse.operators.relational import attach_market
+from ridepulse.operators.relational import attach_market, left_lookup
 from ridepulse.plans import cleaning
 from ridepulse.sources import storage
 
@@ -81,7 +81,7 @@ def merge_new_extract(
     hit = trips["user_id"].eqNullSafe(touched["_touched"])
     untouched = trips.join(touched, hit, "left_anti")
     history = trips.join(touched, hit, "left_semi").select(*cleaning.MERGED_TRIP_COLUMNS).unionByName(new).distinct()
-    enriched = cleaning.add_trip_calendar(history).join(cleaning.user_lookup(users_base), "user_id", "left")
+    enriched = left_lookup(cleaning.add_trip_calendar(history), cleaning.user_lookup(users_base), "user_id")
     enriched = enriched.withColumn("time_since_join", F.datediff("trip_date", "join_date"))
     refreshed = attach_market(cleaning.days_since_previous_trip(enriched), market_map, "start_city")
     return untouched.select(*cleaning.TRIP_COLUMNS).unionByName(refreshed.select(*cleaning.TRIP_COLUMNS))

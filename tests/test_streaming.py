@@ -39,7 +39,7 @@ def test_trip_stream_staged_arrival_restart_and_replay(spark, sf0001):
     for name in ("ride_archive_q2.parquet", "ride_archive_q1.parquet"):
         shutil.copy(os.path.join(sf0001, name), landing)
     restarted = ingest.TripIngest(root, tables.market_map)
-    restarted.run(ingest.trip_stream(spark, landing))
+    restarted.run(ingest.trip_stream(spark, landing, files_per_trigger=1))
 
     expected = _trips_2018(tables)
     assert 0 < partial < expected.count()
