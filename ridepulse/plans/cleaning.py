@@ -79,7 +79,12 @@ def newest_user_records(raw_users: DataFrame, shift: int = 12, registered_states
     ``download_date`` is the sign-up timestamp moved back ``shift`` hours; the join date
     and the week, month and year starts come from it. Funnel flags are 0/1 integers.
     """
-    newest = newest_per_key(raw_users, "userid", "createtime")
+    used = raw_users.select(
+        "userid", "createtime", "state", "is_bind_card", "user_city", "total_trips", "first_trip", "last_trip"
+    )
+    # Only the columns the table keeps take part, so the scan reads nothing else; two
+    # records that tie on the sign-up time and differ only elsewhere give equal rows.
+    newest = newest_per_key(used, "userid", "createtime")
     total = F.coalesce(F.col("total_trips"), F.lit(0))
     out = newest.select(
         F.col("userid").alias("user_id"),
@@ -266,8 +271,8 @@ market_map AS (
 newest_users AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY userid ORDER BY createtime DESC NULLS LAST,
-      state, is_bind_card, user_city, pushtoken, bindtime, lasttime, last_usedtime, total_trips,
-      first_trip, last_trip) AS rn
+      state DESC NULLS LAST, is_bind_card DESC NULLS LAST, user_city DESC NULLS LAST,
+      total_trips DESC NULLS LAST, first_trip DESC NULLS LAST, last_trip DESC NULLS LAST) AS rn
     FROM rider_export WHERE userid IS NOT NULL)
   WHERE rn = 1
 ),
