@@ -23,6 +23,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("ridepulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "12g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
