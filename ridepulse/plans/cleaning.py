@@ -261,7 +261,7 @@ def clean_feedback(raw_feedback: DataFrame, users_base: DataFrame, market_map: D
     return attach_market(f, market_map, "user_city").select(*FEEDBACK_COLUMNS)
 
 
-# Reference SQL (DuckDB) of the cleaned tables, over the raw exports registered as views
+# Independent SQL (DuckDB) of the cleaned tables, over the raw exports registered as views
 # named after them. Report SQL elsewhere starts with ``WITH`` + this text.
 CLEAN_TABLES_SQL = r"""
 market_map AS (

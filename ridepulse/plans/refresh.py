@@ -111,7 +111,7 @@ def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) of the rows each run publishes.
+# Independent SQL (DuckDB) of the rows each run publishes.
 REFRESH_DASHBOARD_SNAPSHOT_SQL = "WITH " + cleaning.CLEAN_TABLES_SQL + """
 SELECT 'users' AS table_name, count(*) AS row_count FROM users
 UNION ALL SELECT 'trips', count(*) FROM trips

@@ -87,7 +87,7 @@ def merge_new_extract(
     return untouched.select(*cleaning.TRIP_COLUMNS).unionByName(refreshed.select(*cleaning.TRIP_COLUMNS))
 
 
-# Reference SQL (DuckDB): after every merge, the tables equal a full rebuild.
+# Independent SQL (DuckDB): after every merge, the tables equal a full rebuild.
 UPSERT_USERS_SQL = "WITH " + cleaning.CLEAN_TABLES_SQL + """
 SELECT user_id, market, download_date, has_registered, total_trips FROM users"""
 
