@@ -88,16 +88,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         out = out.withColumns({k: F.coalesce(left[k], r[f"_r_{k}"]) for k in keys})
     return out.drop(*[f"_r_{k}" for k in keys])
 
-
-def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left join to a lookup with one row per non-null ``key``.
-
-    Rows with a null key can never match, so they skip the join and get nulls; this
-    keeps a large group of null keys from landing in one join partition.
-    """
-    extra = [c for c in lookup.columns if c != key]
-    matched = df.where(F.col(key).isNotNull()).join(lookup.where(F.col(key).isNotNull()), key, "left")
-    unmatched = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra]
-    )
-    return matched.unionByName(unmatched)

@@ -22,7 +22,7 @@ from ridepulse.functions.time import (
     year_start,
     in_year,
 )
-from ridepulse.operators.relational import attach_market, left_lookup, newest_per_key
+from ridepulse.operators.relational import attach_market, newest_per_key
 
 MARKET_MAP_COLUMNS = ("City", "Market", "Ops_Region", "Launched")
 
@@ -166,34 +166,33 @@ def days_since_previous_trip(trips: DataFrame, out: str = "time_since_last_trip"
     account can hold a large share of all trips. Rows are split into (rider, date, hour)
     chunks instead: inside a chunk every row but the first is 0 days after its
     predecessor, and the first row's predecessor is the last row of the rider's previous
-    chunk, whose date a small window over the rider's distinct chunks provides (at most
-    one row per hour of the calendar). A null user id is one rider.
+    chunk, whose date a small window over the rider's chunks provides (at most one row
+    per hour of the calendar). A null user id is one rider.
+
+    The chunk key is spelled the same way (null flag, id or 0, date, hour) in the window
+    and in the join back, so the join reuses the window's partitioning and only the
+    small chunk table moves.
     """
-    chunk = ["user_id", "trip_date", "start_hour"]
+    chunk = ["_rider_null", "_rider", "trip_date", "start_hour"]
+    keyed = trips.withColumns(
+        {"_rider_null": F.col("user_id").isNull(), "_rider": F.coalesce(F.col("user_id"), F.lit(0).cast("long"))}
+    )
     order = [F.asc_nulls_first(c) for c in ("trip_time", "order_id") + TRIP_TIE_BREAK]
-    first_in_chunk = F.row_number().over(Window.partitionBy(*chunk).orderBy(*order)) == 1
-    ranked = trips.withColumn("_first_in_chunk", first_in_chunk)
+    ranked = keyed.withColumn(
+        "_first_in_chunk", F.row_number().over(Window.partitionBy(*chunk).orderBy(*order)) == 1
+    )
+    by_rider = Window.partitionBy("_rider_null", "_rider").orderBy("trip_date", "start_hour")
+    # Distinct chunks come from a projection of the input, which Spark reads with just
+    # the rider and time columns and reduces map-side.
     chunks = (
-        trips.select(*chunk)
+        keyed.select(*chunk)
         .distinct()
-        .withColumn(
-            "_gap",
-            F.datediff(
-                F.col("trip_date"),
-                F.lag("trip_date").over(Window.partitionBy("user_id").orderBy("trip_date", "start_hour")),
-            ),
-        )
-        .select(*[F.col(c).alias(f"_c_{c}") for c in chunk], "_gap")
-    )
-    cond = (
-        ranked["user_id"].eqNullSafe(chunks["_c_user_id"])
-        & (ranked["trip_date"] == chunks["_c_trip_date"])
-        & (ranked["start_hour"] == chunks["_c_start_hour"])
+        .withColumn("_gap", F.datediff(F.col("trip_date"), F.lag("trip_date").over(by_rider)))
     )
-    joined = ranked.join(chunks, cond, "left")
+    joined = ranked.join(chunks, chunk, "left")
     return joined.withColumn(
         out, F.when(F.col("_first_in_chunk"), F.col("_gap")).otherwise(F.lit(0)).cast("int")
-    ).drop("_first_in_chunk", "_gap", *[f"_c_{c}" for c in chunk])
+    ).drop("_first_in_chunk", "_gap", "_rider_null", "_rider")
 
 
 def clean_trips(merged: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int | None = 2018) -> DataFrame:
@@ -201,7 +200,7 @@ def clean_trips(merged: DataFrame, users_base: DataFrame, market_map: DataFrame,
     payment type, the rider's join date and city, rider history and start market."""
     t = merged.where(in_year("trip_time", year)) if year is not None else merged.where(F.col("trip_time").isNotNull())
     t = add_trip_calendar(t)
-    t = left_lookup(t, user_lookup(users_base), "user_id")
+    t = t.join(user_lookup(users_base), "user_id", "left")
     t = t.withColumn("time_since_join", F.datediff("trip_date", "join_date"))
     t = days_since_previous_trip(t)
     return attach_market(t, market_map, "start_city").select(*TRIP_COLUMNS)
@@ -257,7 +256,7 @@ def clean_feedback(raw_feedback: DataFrame, users_base: DataFrame, market_map: D
     f = raw_feedback.withColumnRenamed("userid", "user_id").withColumn(
         "feedback_date", F.col("feedback_time").cast("date")
     )
-    f = left_lookup(f, users_base.select("user_id", "user_city"), "user_id")
+    f = f.join(users_base.select("user_id", "user_city"), "user_id", "left")
     return attach_market(f, market_map, "user_city").select(*FEEDBACK_COLUMNS)
 
 
