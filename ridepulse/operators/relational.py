@@ -36,17 +36,33 @@ def newest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return picked.select(key, *[F.col("_newest")[c].alias(c) for c in others])
 
 
-def top_n_with_ties(df: DataFrame, n: int | None, order_col: str) -> DataFrame:
+def top_n_with_ties(df: DataFrame, n: int | None, order_col: str, bucket: Column | None = None) -> DataFrame:
     """Rows whose ``order_col`` is at least the n-th greatest value (ties kept, nulls dropped).
 
     The cutoff comes from ``orderBy(desc).limit(n)`` (a bounded top-n, not a global
     sort), reduced to one row and broadcast; fewer than n rows keeps every non-null row.
+    With ``bucket`` (a coarse, order-preserving key such as the hour), counts per bucket
+    first locate the bucket holding the n-th value, so the top-n only sees rows from
+    there up instead of every partition's n best rows meeting in one task. The window
+    over bucket counts is as long as the calendar, not the data.
     """
     present = df.where(F.col(order_col).isNotNull())
     if n is None:
         return present
+    candidates = present
+    if bucket is not None:
+        counts = present.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+        from_top = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        floor = (
+            counts.withColumn("_above", F.sum("_n").over(from_top))
+            .where(F.col("_above") >= n)
+            .agg(F.max("_bucket").alias("_floor"))
+        )
+        candidates = present.join(
+            F.broadcast(floor), F.col("_floor").isNull() | (bucket >= F.col("_floor"))
+        ).drop("_floor")
     cutoff = (
-        present.select(order_col)
+        candidates.select(order_col)
         .orderBy(F.col(order_col).desc())
         .limit(n)
         .agg(F.min(order_col).alias("_cutoff"))

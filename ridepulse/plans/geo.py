@@ -27,7 +27,8 @@ def recent_trips_map(
     rows = trips.where(matches("market", market)).select(
         "order_id", "trip_time", "startlat", "startlng", "trip_payment_type", "coupon_name"
     )
-    newest = top_n_with_ties(rows, n, "trip_time")
+    hour = F.col("trip_time").cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("trip_time"))
+    newest = top_n_with_ties(rows, n, "trip_time", bucket=hour)
     return newest.where(matches("coupon_name", coupon) & matches("trip_payment_type", trip_type))
 
 

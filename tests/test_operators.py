@@ -68,6 +68,10 @@ def test_top_n_keeps_ties_and_drops_nulls(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([5, 4, 4, 4, 3, None, 1])], "id int, v int")
     assert sorted(r.id for r in top_n_with_ties(df, 2, "v").collect()) == [0, 1, 2, 3]
     assert sorted(r.id for r in top_n_with_ties(df, 100, "v").collect()) == [0, 1, 2, 3, 4, 6]
+    coarse = F.floor(F.col("v") / 2)
+    for n in (1, 2, 4, 5, 6, 100):
+        plain = sorted(r.id for r in top_n_with_ties(df, n, "v").collect())
+        assert sorted(r.id for r in top_n_with_ties(df, n, "v", bucket=coarse).collect()) == plain
 
 
 def test_market_patterns(spark):
