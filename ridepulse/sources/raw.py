@@ -106,3 +106,54 @@ def read_csv_export(
             value = F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
+
+
+# Source-system header conventions of the CSV exports: table prefixes stripped from
+# column names, and raw names renamed (before stripping) where they would clash or
+# read poorly.
+CSV_LAYOUTS = {
+    "rider_export": dict(prefixes=("gu", "tr"), renames={}),
+    "ride_archive_q1": dict(prefixes=("ord", "ord_pay", "coup", "coup_act"), renames={}),
+    "ride_archive_q2": dict(prefixes=("ord", "ord_pay", "coup", "coup_act"), renames={}),
+    "ride_recent": dict(prefixes=("ord", "ord_pay", "coup", "coup_act"), renames={}),
+    "pass_purchases": dict(
+        prefixes=("pr", "pp", "dp"),
+        renames={
+            "arw.status": "renewal_status",
+            "arw.pass_id": "renewal_pass_id",
+            "arw.policy_id": "renewal_policy_id",
+            "arw.run_count": "renewal_run_count",
+        },
+    ),
+    "ride_feedback": dict(prefixes=("stg_global_t_feedback",), renames={"stg_global_t_feedback.time": "feedback_time"}),
+    "market_mappings": dict(prefixes=(), renames={}),
+}
+
+
+# Exports whose text fields can hold line breaks (pass titles, rating comments). Only
+# these are parsed as multi-line CSV, which reads each file in one task.
+MULTI_LINE_EXPORTS = ("pass_purchases", "ride_feedback")
+
+
+def read_csv_exports(spark: SparkSession, directory: str, extracts: Iterable[str] = TRIP_EXTRACTS) -> RawExports:
+    """The seven inputs of one refresh as headed CSV exports named ``<table>.csv`` under
+    ``directory``, typed by column name with the declared schemas."""
+
+    def one(name: str) -> DataFrame:
+        layout = CSV_LAYOUTS[name]
+        return read_csv_export(
+            spark,
+            f"{directory.rstrip('/')}/{name}.csv",
+            RAW_SCHEMAS[name],
+            prefixes=layout["prefixes"],
+            renames=layout["renames"],
+            multi_line=name in MULTI_LINE_EXPORTS,
+        )
+
+    return RawExports(
+        users=one("rider_export"),
+        trip_extracts=tuple(one(n) for n in extracts),
+        passes=one("pass_purchases"),
+        feedback=one("ride_feedback"),
+        market_sheet=one("market_mappings"),
+    )

@@ -87,3 +87,34 @@ def test_report_exports(spark, sf0001, grain):
     tables = RideTables.from_directory(spark, sf0001)
     expected = {name: build().count() for name, build in refresh.by_market_reports(tables, grain).items()}
     assert counts == expected
+
+
+def _source_headers(name: str, df):
+    """Renames columns to source-system headers (prefixed), as exported by the operator."""
+    heads = {
+        "rider_export": {"bindtime": "gu.bindtime", "lasttime": "gu.lasttime", "total_trips": "tr.total_trips"},
+        "ride_archive_q1": {"local_time": "ord.local_time", "balance": "ord_pay.balance", "coupon_type": "coup_act.coupon_type"},
+        "ride_archive_q2": {"local_time": "ord.local_time", "payment_method": "ord_pay.payment_method"},
+        "ride_recent": {"local_time": "ord.local_time", "coupon_amount": "ord_pay.coupon_amount"},
+        "pass_purchases": {"renewal_status": "arw.status", "renewal_policy_id": "arw.policy_id", "create_time": "pr.create_time", "money": "dp.money"},
+        "ride_feedback": {"feedback_time": "stg_global_t_feedback.time", "comment": "stg_global_t_feedback.comment"},
+    }.get(name, {})
+    return df.toDF(*[heads.get(c, c) for c in df.columns])
+
+
+def test_csv_exports_clean_like_parquet(spark, sf0001):
+    from ridepulse.sources.raw import read_csv_exports
+    from ridepulse.sources.schemas import RAW_SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="csv-exports-")
+    for name in RAW_SCHEMAS:
+        df = _source_headers(name, spark.read.parquet(f"{sf0001}/{name}.parquet"))
+        (df.write.option("header", True).option("nullValue", "NA").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(folder, f"{name}.csv")))
+    from_csv = RideTables(read_csv_exports(spark, folder))
+    from_parquet = RideTables(read_raw_exports(spark, sf0001))
+    assert _bag(from_csv.users) == _bag(from_parquet.users)
+    assert _bag(from_csv.trips) == _bag(from_parquet.trips)
+    assert _bag(from_csv.passes) == _bag(from_parquet.passes)
+    assert from_csv.feedback.count() == from_parquet.feedback.count()
