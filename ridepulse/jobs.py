@@ -142,6 +142,10 @@ def recency_trips_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.recency_trips(_tables(spark, data_dir).trips, by_market=True)
 
 
+def rider_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.rider_reactivation(_tables(spark, data_dir).trips)
+
+
 def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.hourly_weekday_profile(_tables(spark, data_dir).trips)
 

@@ -215,3 +215,22 @@ per_run AS (SELECT user_id, grp, CAST(count(*) AS INTEGER) AS len, max(trip_week
 SELECT user_id, CAST(sum(len) AS BIGINT) AS active_weeks, max(len) AS longest_streak,
   arg_max(len, run_end) AS last_streak, max(run_end) AS last_week
 FROM per_run GROUP BY user_id"""
+
+
+def rider_reactivation(trips: DataFrame, grain: str = "week", lapse_days: int = 28) -> DataFrame:
+    """Riders coming back after a break longer than ``lapse_days``, per trip market and
+    period of the return: how many riders returned, with how many returning trips, and
+    the mean length of the break. One grouped pass over trips; the break is the trip's
+    own day gap, so no per-rider window is needed here."""
+    back = trips.where(F.col("user_id").isNotNull() & (F.col("time_since_last_trip") > lapse_days))
+    return back.groupBy("market", F.col(period(TRIP_PERIOD, grain)).alias("time_dimension")).agg(
+        F.count_distinct("user_id").alias("returning_riders"),
+        F.count(F.lit(1)).alias("returning_trips"),
+        F.avg("time_since_last_trip").alias("mean_gap_days"),
+    )
+
+
+RIDER_REACTIVATION_SQL = "WITH " + CLEAN_TABLES_SQL + """
+SELECT market, trip_week AS time_dimension, count(DISTINCT user_id) AS returning_riders,
+  count(*) AS returning_trips, avg(time_since_last_trip) AS mean_gap_days
+FROM trips WHERE user_id IS NOT NULL AND time_since_last_trip > 28 GROUP BY ALL"""
