@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trip extracts write local wall-clock times either ISO style ('2018-04-03T10:00:00')
-# or with a space ('2018-04-03 10:00:00'). Anything else is unparsable.
+# Trip extracts write local wall-clock times either ISO style ('2018-04-03T10:00:00',
+# the quarterly archives) or with a space ('2018-04-03 10:00:00', the recent extract).
+# Anything else is unparsable.
+TRIP_TIME_LAYOUTS = {
+    "iso": r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$",
+    "space": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+}
 TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
 
 GRAINS = ("day", "week", "month", "year")
@@ -16,10 +21,22 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_local_time(text: Column | str) -> Column:
-    """Strictly parse either trip-time layout to TIMESTAMP_NTZ; anything else is null."""
+def parse_local_time(text: Column | str, layout: str | None = None) -> Column:
+    """Strictly parse a trip time to TIMESTAMP_NTZ; anything else is null.
+
+    ``layout`` names the extract's own layout, tried first; the other layout is still
+    accepted, so a row written the other way is not lost. Both read as the same
+    wall-clock time.
+    """
     t = col(text)
-    return F.when(t.rlike(TRIP_TIME_PATTERN), t.try_cast("timestamp_ntz"))
+    if layout is None:
+        return F.when(t.rlike(TRIP_TIME_PATTERN), t.try_cast("timestamp_ntz"))
+    first = TRIP_TIME_LAYOUTS[layout]
+    others = [p for name, p in TRIP_TIME_LAYOUTS.items() if name != layout]
+    parsed = F.when(t.rlike(first), t.try_cast("timestamp_ntz"))
+    for p in others:
+        parsed = parsed.when(t.rlike(p), t.try_cast("timestamp_ntz"))
+    return parsed
 
 
 def week_start(d: Column | str) -> Column:

@@ -436,9 +436,9 @@ def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds trips from the archives, then merges the recent extract into them."""
     raw = read_raw_exports(spark, data_dir)
     archives = RideTables(
-        RawExports(raw.users, raw.trip_extracts[:2], raw.passes, raw.feedback, raw.market_sheet)
+        RawExports(raw.users, raw.trip_extracts[:2], raw.passes, raw.feedback, raw.market_sheet, raw.trip_layouts[:2])
     )
     merged = incremental.merge_new_extract(
-        archives.trips, raw.trip_extracts[2], archives.users_base, archives.market_map
+        archives.trips, raw.trip_extracts[2], archives.users_base, archives.market_map, layout=raw.trip_layouts[2]
     )
     return merged.select(*incremental.INCREMENTAL_TRIP_COLUMNS)

@@ -121,21 +121,24 @@ def user_lookup(users_base: DataFrame) -> DataFrame:
     )
 
 
-def parse_trip_extract(extract: DataFrame) -> DataFrame:
-    """One extract in the merged layout, with its text start time parsed to ``trip_time``."""
+def parse_trip_extract(extract: DataFrame, layout: str | None = None) -> DataFrame:
+    """One extract in the merged layout, with its text start time parsed to ``trip_time``
+    (the extract's own ``layout`` first)."""
     cols = [
-        parse_local_time("local_time").alias("trip_time") if c == "trip_time" else F.col(c)
+        parse_local_time("local_time", layout).alias("trip_time") if c == "trip_time" else F.col(c)
         for c in MERGED_TRIP_COLUMNS
     ]
     return extract.select(*cols)
 
 
-def merge_trip_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
-    """Stacks the extracts by column name and keeps one copy of fully equal rows.
+def merge_trip_extracts(extracts: Sequence[DataFrame], layouts: Sequence[str | None] | None = None) -> DataFrame:
+    """Reads each extract with its own time layout, stacks them by column name and
+    keeps one copy of fully equal rows.
 
     Two rows sharing an order id but differing elsewhere both stay.
     """
-    parsed = [parse_trip_extract(e) for e in extracts]
+    layouts = list(layouts) if layouts is not None else [None] * len(extracts)
+    parsed = [parse_trip_extract(e, layout) for e, layout in zip(extracts, layouts)]
     merged = parsed[0]
     for p in parsed[1:]:
         merged = merged.unionByName(p, allowMissingColumns=True)

@@ -14,6 +14,7 @@ from ridepulse.functions.predicates import in_list
 from ridepulse.functions.time import in_year, parse_local_time
 from ridepulse.plans.cleaning import CLEAN_TABLES_SQL, MARKET_MAP_COLUMNS, MERGED_TRIP_COLUMNS
 from ridepulse.sources.raw import RawExports
+from ridepulse.sources.schemas import TRIP_EXTRACT_LAYOUTS
 
 
 def _checks(df: DataFrame, table: str, checks: Mapping[str, Column]) -> DataFrame:
@@ -76,7 +77,10 @@ def quarantine_trip_rows(extracts: Mapping[str, DataFrame], year: int = 2018) ->
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.row_index").alias("_row"),
             F.col("local_time").alias("local_time_text"),
-            *[parse_local_time("local_time").alias(c) if c == "trip_time" else F.col(c) for c in MERGED_TRIP_COLUMNS],
+            *[
+                parse_local_time("local_time", TRIP_EXTRACT_LAYOUTS.get(name)).alias(c) if c == "trip_time" else F.col(c)
+                for c in MERGED_TRIP_COLUMNS
+            ],
         )
         tagged = part if tagged is None else tagged.unionByName(part)
     position = ["source", "_file", "_row"]

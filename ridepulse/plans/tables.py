@@ -59,7 +59,7 @@ class RideTables:
 
     @cached_property
     def merged_trips(self) -> DataFrame:
-        return cleaning.merge_trip_extracts(self.raw.trip_extracts)
+        return cleaning.merge_trip_extracts(self.raw.trip_extracts, self.raw.trip_layouts)
 
     @cached_property
     def trips(self) -> DataFrame:

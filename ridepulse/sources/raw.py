@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridepulse.sources.schemas import RAW_SCHEMAS, TRIP_EXTRACTS
+from ridepulse.sources.schemas import RAW_SCHEMAS, TRIP_EXTRACT_LAYOUTS, TRIP_EXTRACTS
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,8 @@ class RawExports:
     passes: DataFrame
     feedback: DataFrame
     market_sheet: DataFrame
+    # Time layout of each trip extract, in order (see functions.time.TRIP_TIME_LAYOUTS).
+    trip_layouts: tuple[str | None, ...] | None = None
 
 
 def table_path(directory: str, name: str) -> str:
@@ -40,12 +42,14 @@ def read_raw_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
 
 
 def read_raw_exports(spark: SparkSession, directory: str, extracts: Iterable[str] = TRIP_EXTRACTS) -> RawExports:
+    extracts = tuple(extracts)
     return RawExports(
         users=read_raw_table(spark, directory, "rider_export"),
         trip_extracts=tuple(read_raw_table(spark, directory, n) for n in extracts),
         passes=read_raw_table(spark, directory, "pass_purchases"),
         feedback=read_raw_table(spark, directory, "ride_feedback"),
         market_sheet=read_raw_table(spark, directory, "market_mappings"),
+        trip_layouts=tuple(TRIP_EXTRACT_LAYOUTS.get(n) for n in extracts),
     )
 
 
@@ -150,10 +154,12 @@ def read_csv_exports(spark: SparkSession, directory: str, extracts: Iterable[str
             multi_line=name in MULTI_LINE_EXPORTS,
         )
 
+    extracts = tuple(extracts)
     return RawExports(
         users=one("rider_export"),
         trip_extracts=tuple(one(n) for n in extracts),
         passes=one("pass_purchases"),
         feedback=one("ride_feedback"),
         market_sheet=one("market_mappings"),
+        trip_layouts=tuple(TRIP_EXTRACT_LAYOUTS.get(n) for n in extracts),
     )

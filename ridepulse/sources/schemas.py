@@ -103,3 +103,6 @@ RAW_SCHEMAS = {
 }
 
 TRIP_EXTRACTS = ("ride_archive_q1", "ride_archive_q2", "ride_recent")
+
+# Time layout each trip extract writes (archives ISO with 'T', the recent extract a space).
+TRIP_EXTRACT_LAYOUTS = {"ride_archive_q1": "iso", "ride_archive_q2": "iso", "ride_recent": "space"}

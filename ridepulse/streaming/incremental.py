@@ -61,7 +61,12 @@ def export_batches(raw_users: DataFrame) -> list[tuple[str, DataFrame]]:
 
 
 def merge_new_extract(
-    trips: DataFrame, extract: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int = 2018
+    trips: DataFrame,
+    extract: DataFrame,
+    users_base: DataFrame,
+    market_map: DataFrame,
+    year: int = 2018,
+    layout: str | None = None,
 ) -> DataFrame:
     """Adds the rows of a new trip extract to an existing trips table.
 
@@ -69,7 +74,7 @@ def merge_new_extract(
     get fresh day gaps); every other row passes through unchanged. Rows already in the
     table add nothing, so merging the same extract twice changes nothing.
     """
-    parsed = cleaning.parse_trip_extract(extract)
+    parsed = cleaning.parse_trip_extract(extract, layout)
     parsed = (parsed.where(in_year("trip_time", year)) if year is not None else parsed).distinct()
     stored = trips.select(*cleaning.MERGED_TRIP_COLUMNS).distinct()
     cond = None

@@ -27,6 +27,9 @@ def test_trip_time_layouts(spark):
     got = [r.t for r in df.collect()]
     assert got[:2] == [dt.datetime(2018, 4, 3, 10)] * 2
     assert got[2:] == [None] * 6
+    for layout in ("iso", "space"):
+        own = spark.createDataFrame([(t,) for t in texts], "s string").select(parse_local_time("s", layout).alias("t"))
+        assert [r.t for r in own.collect()] == got
 
 
 def test_day_gaps_match_a_plain_lag(spark):

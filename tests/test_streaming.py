@@ -88,7 +88,9 @@ def test_user_upserts_are_idempotent(spark, sf0001):
 
 def test_merging_the_recent_extract(spark, sf0001):
     raw = read_raw_exports(spark, sf0001)
-    archives = RideTables(RawExports(raw.users, raw.trip_extracts[:2], raw.passes, raw.feedback, raw.market_sheet))
+    archives = RideTables(
+        RawExports(raw.users, raw.trip_extracts[:2], raw.passes, raw.feedback, raw.market_sheet, raw.trip_layouts[:2])
+    )
     merged = incremental.merge_new_extract(archives.trips, raw.trip_extracts[2], archives.users_base, archives.market_map)
     full = RideTables(raw).trips
     assert _bag(merged.select(*cleaning.TRIP_COLUMNS)) == _bag(full)
