@@ -71,9 +71,13 @@ def top_n_with_ties(df: DataFrame, n: int | None, order_col: str, bucket: Column
 
 
 def keep_latest_period(df: DataFrame, period_col: str) -> DataFrame:
-    """Rows whose period equals the table-wide greatest period (one-row broadcast join)."""
-    latest = df.agg(F.max(period_col).alias("_latest"))
-    return df.join(F.broadcast(latest), F.col(period_col) == F.col("_latest")).drop("_latest")
+    """Rows whose period equals the table-wide greatest period.
+
+    Meant for aggregated rows (periods times a fixed catalogue): one window over them
+    finds the maximum, so the input that produced them is not read a second time.
+    """
+    latest = F.max(period_col).over(Window.partitionBy())
+    return df.withColumn("_latest", latest).where(F.col(period_col) == F.col("_latest")).drop("_latest")
 
 
 def with_group_total(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
