@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions import labels
-from ridepulse.functions.aggregates import count_where, money_collected, ratio, sum0
+from ridepulse.functions.aggregates import money_collected, ratio, sum0
 from ridepulse.functions.predicates import ANY, matches
 from ridepulse.operators.relational import null_safe_join
 from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
