@@ -100,7 +100,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, size: int = SEQUENCE_TOK
             ["doc_id", "piece", "start", "length", "ids_crc32", "chunk", "place"],
         )
 
-    return map_texts(docs, cut, PIECE_SCHEMA, STEP_BYTES * 4)
+    return map_texts(docs, cut, PIECE_SCHEMA, STEP_BYTES * 2)
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:

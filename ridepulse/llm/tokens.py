@@ -19,7 +19,7 @@ from ridepulse.llm.words import LOWER
 _PLAIN = re.compile(r"[\x21-\x7e¡-įı-˿]*")
 #: The vocabulary's own rule for splitting lower-case words further.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-¾]|(?:[^\w\s]|_)+")
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 150_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
