@@ -212,8 +212,8 @@ def train_languages(docs: DataFrame, vocabulary_file: str) -> LanguageModel:
     return fit_languages(zip(rows["lang"].to_pylist(), rows["text"].to_pylist()), vocabulary_pieces(vocabulary_file))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and its probability ``score`` for every row of ``docs``.
+def predict_languages(docs: DataFrame, model: LanguageModel, whole_rows: bool = False) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and its probability ``score`` for every row of ``docs``, and on request the ``row``.
 
     A text that is null or has no letter gets ``und`` and score 0, as does every text if the model
     has no language. Equal probabilities go to the alphabetically first language.
@@ -231,7 +231,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, readable)]
         return pa.record_batch({"doc_id": rows.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": score})
 
-    return map_texts(docs, predict, "doc_id long, lang_pred string, score double", STEP_BYTES * 8)
+    return map_texts(docs, predict, "doc_id long, lang_pred string, score double", STEP_BYTES * 8, whole_rows)
 
 
 def vocabulary_path(folder: str | None = None) -> str:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _UPPER = bytes(range(65, 91))
 PLAIN: bytes | None = None
@@ -39,16 +40,24 @@ def text_slices(batches: Iterable[pa.RecordBatch], step: int = STEP_BYTES) -> It
             yield batch.slice(start), texts[start:]
 
 
-def map_texts(docs: DataFrame, per_slice: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch | None], schema: str, step: int = STEP_BYTES) -> DataFrame:
-    """Applies ``per_slice`` to slices of (``doc_id``, ``text`` as UTF-8 bytes); other columns are not read."""
+def map_texts(docs: DataFrame, per_slice: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch | None], schema: str, step: int = STEP_BYTES, whole_rows: bool = False) -> DataFrame:
+    """Applies ``per_slice`` to slices of (``doc_id``, ``text`` as UTF-8 bytes); other columns are not read.
+
+    With ``whole_rows``, ``per_slice`` must return a row for each it gets; a column ``row`` then holds
+    that row of ``docs`` with all its columns.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, step):
             out = per_slice(rows, texts)
             if out is not None and out.num_rows:
-                yield out
+                yield out.append_column("row", rows.column("row")) if whole_rows else out
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+    columns = ["doc_id", F.col("text").cast("binary").alias("text")]
+    if not whole_rows:
+        return docs.select(*columns).mapInArrow(run, schema)
+    docs = docs.select(*columns, F.struct(*docs.columns).alias("row"))
+    return docs.mapInArrow(run, T.StructType([*T.StructType.fromDDL(schema), docs.schema["row"]]))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
