@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import connected_components
+from ridepulse.llm.id_filter import may_be_among
 from ridepulse.llm.stored import stored
 from ridepulse.llm.words import LOWER, WordRuns, map_texts, text_slices
 
@@ -226,10 +227,19 @@ def exact_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     placed = placed.select(
         F.col("id").alias("doc_id"), "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(placed, "doc_id")
+    members = docs.where(may_be_among(clusters.select("id"))(F.col("doc_id")))
+    texts = members.select("doc_id", F.col("text").cast("binary").alias("text")).join(placed, "doc_id")
     return texts.groupBy("component", "i", "j").applyInArrow(_links_in_block, "a long, b long")
 
 
+def _without_copies(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``sets`` but those whose class has a smaller id. Only rows that may be copies are shuffled."""
+    key = ["key1", "key2", "n"]
+    copies = stored(sets.select("doc_id", *key).join(classes.where("rows > 1"), key).where("doc_id > first").select("doc_id", *key), "ngram-copies")
+    copied = may_be_among(copies.select("doc_id"))(F.col("doc_id"))
+    return sets.where(~copied).union(sets.where(copied).join(copies, ["doc_id", *key], "left_anti").select(sets.columns))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -238,9 +248,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     have no words link with nothing. Rows that share an id count as linked.
     """
     sets = stored(set_prefixes(docs, common_ngrams(docs)), "ngram-sets")
-    classes = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("first")), "ngram-classes")
-    chosen = sets.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-    clusters = connected_components(candidate_links(chosen))
+    classes = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "ngram-classes")
+    clusters = connected_components(candidate_links(_without_copies(sets, classes)))
     found = connected_components(exact_links(docs, clusters))
     of_class = classes.join(found, classes["first"] == found["id"], "left").select(
         "key1", "key2", "n", F.coalesce("component", "first").alias("component")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.llm.id_filter import may_be_among
 from ridepulse.llm.stored import stored
 from ridepulse.llm.words import PLAIN, WordRuns, map_texts, text_slices
 
@@ -116,7 +117,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "anchor", "segment", F.col("first").alias("doc_id")
     )
     places = found.join(unsettled, ["anchor", "segment", "doc_id"]).withColumnRenamed("windows", "words")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(_spans_by_document(places), "doc_id")
+    places = stored(_spans_by_document(places), "unsettled-segments")
+    texts = docs.where(may_be_among(places.select("doc_id"))(F.col("doc_id")))
+    texts = texts.select("doc_id", F.col("text").cast("binary").alias("text")).join(places, "doc_id")
     nodes = stored(texts.mapInArrow(_window_nodes, "anchor long, node long, doc_id long, version long, start long"), "window-nodes")
     first = nodes.groupBy("anchor", "node").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     inside = nodes.join(first, ["anchor", "node"]).where("doc_id > first").select(
@@ -153,7 +156,11 @@ def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     schema = T.StructType([docs.schema[c] for c in ("doc_id", *carried)])
     schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
     texts = docs.select("doc_id", *carried, F.col("text").cast("binary").alias("text"))
-    return texts.join(repeated_spans(docs), "doc_id", "left").mapInArrow(keep, schema)
+    spans = stored(repeated_spans(docs), "repeated-spans")
+    changed = F.coalesce(may_be_among(spans.select("doc_id"))(F.col("doc_id")), F.lit(False))
+    others = texts.where(~changed).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = texts.where(changed).join(spans, "doc_id", "left").select(others.columns)
+    return joined.union(others).mapInArrow(keep, schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
