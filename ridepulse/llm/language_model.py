@@ -80,7 +80,7 @@ class WordModel(NamedTuple):
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """``n`` of every word (``pair`` false) and every pair of neighbours by ``key``."""
+    """Counts ``n`` of words (``pair`` false) and of pairs of neighbours by ``key``, summed over a few MB of text each."""
 
     def count(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
         keys, _, before = tokens(texts)
@@ -92,8 +92,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             "n": np.concatenate([n, m]),
         })
 
-    counted = map_texts(docs, count, "pair boolean, key long, n long", STEP_BYTES * 8)
-    return counted.groupBy("pair", "key").agg(F.sum("n").alias("n"))
+    return map_texts(docs, count, "pair boolean, key long, n long", STEP_BYTES * 8)
 
 
 _NUMBERS = ("n", "kinds", "n1", "n2", "n3", "n4")
@@ -105,10 +104,17 @@ def _numbers(role: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     return pa.table({"role": pa.repeat(role, len(keys)), "key": keys.astype(np.uint64).view(np.int64)} | {c: columns.get(c, zeros) for c in _NUMBERS})
 
 
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and their total counts."""
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[begin], np.add.reduceat(rows["n"].to_numpy()[order], begin)
+
+
 def _keep_pairs(folder: str, shard: int, keys: np.ndarray, n: np.ndarray) -> pa.Table:
     """Writes one shard of pairs; returns totals by first word, and in how many pairs each word is second."""
-    order = np.argsort(keys)
-    keys, n = keys[order], n[order]
     write_shard(folder, shard, {"key": keys, "count": n.astype(np.uint32)})
     first, begin = np.unique(keys >> np.uint64(32), return_index=True)
     second, kinds = np.unique(keys & _LOW, return_counts=True)
@@ -125,7 +131,7 @@ def train(docs: DataFrame) -> WordModel:
     pairs_folder, words_folder = new_folder(spark, "word-pairs"), new_folder(spark, "words")
 
     def count_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        keys, n = _summed(rows)
         return _keep_pairs(pairs_folder, key[0].as_py(), keys, n) if key[1].as_py() else _numbers("word", keys, n=n)
 
     counted = count_tokens(docs).withColumn("shard", shard_of(F.col("key"), shards))

@@ -245,11 +245,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Two documents link when their sets' intersection is at least 75 hundredths of their union.
     ``component_id`` is the smallest id that links reach, the row's own included. Texts that are null or
-    have no words link with nothing. Rows that share an id count as linked.
+    have no words link with nothing. Rows that share an id count as linked. A row
+    without an id belongs to the group of a text with equal n-grams, or to none (null).
     """
     sets = stored(set_prefixes(docs, common_ngrams(docs)), "ngram-sets")
-    classes = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "ngram-classes")
-    clusters = connected_components(candidate_links(_without_copies(sets, classes)))
+    classes = stored(sets.where("n > 0 and doc_id is not null").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "ngram-classes")
+    clusters = connected_components(candidate_links(_without_copies(sets.where("doc_id is not null"), classes)))
     found = connected_components(exact_links(docs, clusters))
     of_class = classes.join(found, classes["first"] == found["id"], "left").select(
         "key1", "key2", "n", F.coalesce("component", "first").alias("component")
