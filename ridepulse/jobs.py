@@ -8,6 +8,8 @@ folder (see ``ridepulse.sources.storage``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.plans import (
@@ -393,10 +395,14 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming and incremental merges --------------------------------------------------------
 
+def _stream_root(spark: SparkSession, data_dir: str) -> str:
+    """One folder for each input folder, so that a job run again resumes from its checkpoint."""
+    return f"{storage.shared_root(spark)}/streams/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _ingested(spark: SparkSession, data_dir: str) -> ingest.TripIngest:
-    root = storage.shared_root(spark)
     t = _tables(spark, data_dir)
-    job = ingest.TripIngest(f"{root}/streams/{storage.new_run_id()}", t.market_map)
+    job = ingest.TripIngest(_stream_root(spark, data_dir), t.market_map)
     job.run(ingest.trip_stream(spark, data_dir))
     return job
 
@@ -414,9 +420,8 @@ def stream_daily_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_low_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = storage.shared_root(spark)
     t = _tables(spark, data_dir)
-    job = ingest.RatingAlerts(f"{root}/streams/{storage.new_run_id()}", t.users_base, t.market_map)
+    job = ingest.RatingAlerts(_stream_root(spark, data_dir), t.users_base, t.market_map)
     job.run(ingest.feedback_stream(spark, data_dir))
     return job.alerts(spark)
 

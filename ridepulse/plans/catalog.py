@@ -48,8 +48,7 @@ def user_lifetime_summary(users: DataFrame, trips: DataFrame, passes: DataFrame,
         )
     )
     p = (
-        passes.drop("market")
-        .distinct()
+        passes.distinct()
         .groupBy("user_id")
         .agg(F.count_distinct("create_time").alias("pass_purchases"), sum0("money").alias("pass_money"))
     )
@@ -91,7 +90,7 @@ t AS (
 ),
 p AS (
   SELECT user_id, count(DISTINCT create_time) AS pass_purchases, coalesce(sum(money), 0) AS pass_money
-  FROM (SELECT DISTINCT * EXCLUDE (market) FROM passes) GROUP BY user_id
+  FROM (SELECT DISTINCT * FROM passes) GROUP BY user_id
 ),
 f AS (
   SELECT user_id, count(DISTINCT id) AS ratings, avg(grade) AS avg_grade

@@ -52,7 +52,7 @@ def revenue_per_rider_monthly(trips: DataFrame, passes: DataFrame) -> DataFrame:
     riders = F.coalesce(F.col("riders"), F.lit(0)).cast("bigint")
     trip_money = F.coalesce(F.col("trip_money"), F.lit(0.0))
     pass_money = F.coalesce(F.col("pass_money"), F.lit(0.0))
-    return both.select(
+    return both.where(F.col("time_dimension").isNotNull()).select(
         "market",
         "time_dimension",
         riders.alias("riders"),
@@ -76,7 +76,7 @@ def market_scorecard(users: DataFrame, trips: DataFrame, passes: DataFrame) -> D
     p = passes.groupBy("market", F.col("pay_week").alias("time_dimension")).agg(sum0("money").alias("pass_money"))
     keys = ["market", "time_dimension"]
     both = null_safe_join(null_safe_join(u, t, keys, "full"), p, keys, "full")
-    return both.select(
+    return both.where(F.col("time_dimension").isNotNull()).select(
         *keys,
         _or_zero("downloads", 0).cast("bigint").alias("downloads"),
         _or_zero("registrations", 0).cast("bigint").alias("registrations"),
@@ -120,7 +120,7 @@ keys AS (SELECT market, time_dimension FROM t UNION SELECT market, time_dimensio
 SELECT k.market, k.time_dimension, coalesce(t.riders, 0) AS riders, coalesce(t.trip_money, 0) AS trip_money,
   coalesce(p.pass_money, 0) AS pass_money,
   (coalesce(t.trip_money, 0) + coalesce(p.pass_money, 0)) / nullif(coalesce(t.riders, 0), 0) AS per_rider
-FROM keys k
+FROM (SELECT * FROM keys WHERE time_dimension IS NOT NULL) k
 LEFT JOIN t ON k.market IS NOT DISTINCT FROM t.market AND k.time_dimension IS NOT DISTINCT FROM t.time_dimension
 LEFT JOIN p ON k.market IS NOT DISTINCT FROM p.market AND k.time_dimension IS NOT DISTINCT FROM p.time_dimension"""
 
@@ -137,7 +137,7 @@ SELECT k.market, k.time_dimension, CAST(coalesce(u.downloads, 0) AS BIGINT) AS d
   CAST(coalesce(u.registrations, 0) AS BIGINT) AS registrations, CAST(coalesce(t.trips, 0) AS BIGINT) AS trips,
   CAST(coalesce(t.riders, 0) AS BIGINT) AS riders, coalesce(t.collected, 0) AS collected,
   coalesce(p.pass_money, 0) AS pass_money
-FROM keys k
+FROM (SELECT * FROM keys WHERE time_dimension IS NOT NULL) k
 LEFT JOIN u ON k.market IS NOT DISTINCT FROM u.market AND k.time_dimension IS NOT DISTINCT FROM u.time_dimension
 LEFT JOIN t ON k.market IS NOT DISTINCT FROM t.market AND k.time_dimension IS NOT DISTINCT FROM t.time_dimension
 LEFT JOIN p ON k.market IS NOT DISTINCT FROM p.market AND k.time_dimension IS NOT DISTINCT FROM p.time_dimension"""

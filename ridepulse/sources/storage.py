@@ -38,8 +38,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    """Sortable, unique id of one publishing run."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """Unique id of one publishing run; ids sort by the nanosecond they were made at."""
+    seconds, fraction = divmod(time.time_ns(), 10**9)
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{fraction:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def version_path(root: str, name: str, run_id: str) -> str:
