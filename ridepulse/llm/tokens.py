@@ -19,7 +19,8 @@ from ridepulse.llm.words import LOWER
 _PLAIN = re.compile(r"[\x21-\x7e¡-įı-˿]*")
 #: The vocabulary's own rule for splitting lower-case words further.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-¾]|(?:[^\w\s]|_)+")
-_KNOWN_WORDS = 150_000
+#: Words kept; beyond, only those of the texts at hand stay, which the frequent ones are among.
+_KNOWN_WORDS = 250_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -54,8 +55,7 @@ class WordEncoder:
         used = set().union(*split)
         new = used.difference(self.known)
         if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known = {}
-            new = used
+            self.known = {w: self.known[w] for w in used.difference(new)}
         self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
