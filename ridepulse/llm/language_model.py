@@ -23,7 +23,7 @@ from ridepulse.llm.words import LOWER, STEP_BYTES, WordRuns, map_texts
 #: Keys of what stands before a text's first word and after its last.
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Training tokens for each shard of the arrays.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 _LOW = np.uint64((1 << 32) - 1)
 
 
@@ -92,7 +92,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             "n": np.concatenate([n, m]),
         })
 
-    return map_texts(docs, count, "pair boolean, key long, n long", STEP_BYTES * 8)
+    return map_texts(docs, count, "pair boolean, key long, n long", STEP_BYTES * 4)
 
 
 _NUMBERS = ("n", "kinds", "n1", "n2", "n3", "n4")
@@ -203,7 +203,7 @@ def score(docs: DataFrame, model: WordModel) -> DataFrame:
             "score": by_text(np.log10(p)),
         })
 
-    return map_texts(docs, rate, "doc_id long, n_tokens long, n_known long, base_score double, score double", STEP_BYTES * 4)
+    return map_texts(docs, rate, "doc_id long, n_tokens long, n_known long, base_score double, score double", STEP_BYTES * 2)
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
