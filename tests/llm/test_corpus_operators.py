@@ -206,6 +206,29 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert ids == sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:20]
 
 
+def test_nearest_vectors_found_across_shards_among_copies(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3_000, 24)).astype(np.float32)
+    x[::3] = x[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(1, x[1].tolist())], "vec_id long, embedding array<float>")
+    found = nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"), shard_rows=400).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 150
+    hits = 0
+    for q, rows in found.groupby("query_id"):
+        scores = (x.astype(float) * x[q].astype(float)).sum(1)
+        assert np.allclose(rows["score"], scores[rows["vec_id"]], rtol=0, atol=1e-12)
+        best = sorted((i for i in range(3_000) if i != q), key=lambda i: (-scores[i], i))[:20]
+        hits += len(set(best) & set(rows["vec_id"]))
+        if q % 3 == 0:
+            assert rows.sort_values("rank")["vec_id"].tolist() == best
+    assert hits / len(found) > 0.95
+
+
+def test_single_vector_has_no_neighbours(spark):
+    vectors = spark.createDataFrame([(20, [1.0, 2.0]), (20, [1.0, 2.0])], "vec_id long, embedding array<float>")
+    assert nearest_vectors.nearest(vectors, vectors).count() == 0
+
+
 def _auc(scores, labels):
     ranks = np.argsort(np.argsort(scores))
     good = labels == 1
