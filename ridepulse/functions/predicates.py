@@ -27,6 +27,11 @@ def matches(c: Column | str, pattern: str | None = ANY, exact: bool = False) ->
     return c.rlike(pattern)
 
 
+def exactly(value: str) -> str:
+    """The pattern of one value and no other, for reports that take a market, coupon or type pattern."""
+    return r"\A\Q" + value.replace(r"\E", r"\E\\E\Q") + r"\E\z"
+
+
 def in_list(c: Column | str, values) -> Column:
     """Set membership that is false, not null, for a null input."""
     return F.coalesce(col(c).isin(list(values)), F.lit(False))

@@ -438,12 +438,12 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds trips from the archives, then merges the recent extract into them."""
+    """Publishes the archives' trips, then merges the recent extract into the published table."""
     raw = read_raw_exports(spark, data_dir)
     archives = RideTables(
         RawExports(raw.users, raw.trip_extracts[:2], raw.passes, raw.feedback, raw.market_sheet, raw.trip_layouts[:2])
     )
-    merged = incremental.merge_new_extract(
-        archives.trips, raw.trip_extracts[2], archives.users_base, archives.market_map, layout=raw.trip_layouts[2]
-    )
-    return merged.select(*incremental.INCREMENTAL_TRIP_COLUMNS)
+    store = incremental.TripStore(f"{storage.shared_root(spark)}/merges/{storage.new_run_id()}")
+    store.publish(archives.trips)
+    store.merge(raw.trip_extracts[2], archives.users_base, archives.market_map, layout=raw.trip_layouts[2])
+    return store.trips(spark).select(*incremental.INCREMENTAL_TRIP_COLUMNS)

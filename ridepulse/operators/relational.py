@@ -42,14 +42,14 @@ def top_n_with_ties(df: DataFrame, n: int | None, order_col: str, bucket: Column
     The cutoff comes from ``orderBy(desc).limit(n)`` (a bounded top-n, not a global
     sort), reduced to one row and broadcast; fewer than n rows keeps every non-null row.
     With ``bucket`` (a coarse, order-preserving key such as the hour), counts per bucket
-    first locate the bucket holding the n-th value, so the top-n only sees rows from
-    there up instead of every partition's n best rows meeting in one task. The window
-    over bucket counts is as long as the calendar, not the data.
+    first locate the bucket holding the n-th value. This one value is fetched when the
+    function is called, so that it filters the rows as a literal: the filter reaches below
+    joins and de-duplication, and only rows from that bucket up take part in the rest. The
+    window over bucket counts is as long as the calendar, not the data.
     """
     present = df.where(F.col(order_col).isNotNull())
     if n is None:
         return present
-    candidates = present
     if bucket is not None:
         counts = present.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
         from_top = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -58,11 +58,11 @@ def top_n_with_ties(df: DataFrame, n: int | None, order_col: str, bucket: Column
             .where(F.col("_above") >= n)
             .agg(F.max("_bucket").alias("_floor"))
         )
-        candidates = present.join(
-            F.broadcast(floor), F.col("_floor").isNull() | (bucket >= F.col("_floor"))
-        ).drop("_floor")
+        lowest = floor.select(F.col("_floor").cast("string")).first()[0]
+        if lowest is not None:
+            present = present.where(bucket >= F.lit(lowest).cast(floor.schema["_floor"].dataType))
     cutoff = (
-        candidates.select(order_col)
+        present.select(order_col)
         .orderBy(F.col(order_col).desc())
         .limit(n)
         .agg(F.min(order_col).alias("_cutoff"))

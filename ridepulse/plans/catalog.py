@@ -12,16 +12,14 @@ from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 def filter_options(users: DataFrame, trips: DataFrame) -> DataFrame:
     """Distinct non-null values offered in the market, payment-type and coupon pickers,
     with their ascending position per kind (the text NULL is a coupon value)."""
-    kinds = [
-        ("user_market", users, "market"),
-        ("trip_market", trips, "market"),
-        ("payment_type", trips, "trip_payment_type"),
-        ("coupon", trips, "coupon_name"),
-    ]
-    values = None
-    for kind, df, col in kinds:
-        part = df.where(F.col(col).isNotNull()).select(F.lit(kind).alias("kind"), F.col(col).alias("value")).distinct()
-        values = part if values is None else values.unionByName(part)
+
+    def offered(df: DataFrame, **kinds: str) -> DataFrame:
+        pairs = [F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value")) for kind, c in kinds.items()]
+        # Distinct combinations first: few are left to spread out into one row per kind.
+        return df.select(*kinds.values()).distinct().select(F.inline(F.array(*pairs))).where("value is not null")
+
+    of_trips = offered(trips, trip_market="market", payment_type="trip_payment_type", coupon="coupon_name")
+    values = offered(users, user_market="market").unionByName(of_trips).distinct()
     # Each kind holds a fixed, small catalogue (markets, payment types, coupons).
     position = F.dense_rank().over(Window.partitionBy("kind").orderBy("value"))
     return values.select("kind", "value", position.cast("int").alias("position"))

@@ -162,7 +162,9 @@ def add_trip_calendar(trips: DataFrame) -> DataFrame:
     )
 
 
-def days_since_previous_trip(trips: DataFrame, out: str = "time_since_last_trip") -> DataFrame:
+def days_since_previous_trip(
+    trips: DataFrame, out: str = "time_since_last_trip", riders: DataFrame | None = None
+) -> DataFrame:
     """Calendar days since the same rider's previous trip (by time, then order id).
 
     A rider's trips are never gathered into one window partition, because one shared
@@ -175,6 +177,9 @@ def days_since_previous_trip(trips: DataFrame, out: str = "time_since_last_trip"
     The chunk key is spelled the same way (null flag, id or 0, date, hour) in the window
     and in the join back, so the join reuses the window's partitioning and only the
     small chunk table moves.
+
+    ``riders`` (one row per ``user_id``) adds its columns to the trips. It is joined to the
+    chunks, so trips never meet it on the user id alone; riders it lacks get nulls.
     """
     chunk = ["_rider_null", "_rider", "trip_date", "start_hour"]
     keyed = trips.withColumns(
@@ -192,6 +197,10 @@ def days_since_previous_trip(trips: DataFrame, out: str = "time_since_last_trip"
         .distinct()
         .withColumn("_gap", F.datediff(F.col("trip_date"), F.lag("trip_date").over(by_rider)))
     )
+    if riders is not None:
+        known = riders.withColumnRenamed("user_id", "_known")
+        rider = F.when(~F.col("_rider_null"), F.col("_rider"))
+        chunks = chunks.join(known, rider == F.col("_known"), "left").drop("_known")
     joined = ranked.join(chunks, chunk, "left")
     return joined.withColumn(
         out, F.when(F.col("_first_in_chunk"), F.col("_gap")).otherwise(F.lit(0)).cast("int")
@@ -202,10 +211,13 @@ def clean_trips(merged: DataFrame, users_base: DataFrame, market_map: DataFrame,
     """The trips table: merged trips of one calendar year with calendar buckets,
     payment type, the rider's join date and city, rider history and start market."""
     t = merged.where(in_year("trip_time", year)) if year is not None else merged.where(F.col("trip_time").isNotNull())
-    t = add_trip_calendar(t)
-    t = t.join(user_lookup(users_base), "user_id", "left")
+    return add_rider_history(t, users_base, market_map)
+
+
+def add_rider_history(merged: DataFrame, users_base: DataFrame, market_map: DataFrame) -> DataFrame:
+    """Merged trips with a time, in the layout of the trips table."""
+    t = days_since_previous_trip(add_trip_calendar(merged), riders=user_lookup(users_base))
     t = t.withColumn("time_since_join", F.datediff("trip_date", "join_date"))
-    t = days_since_previous_trip(t)
     return attach_market(t, market_map, "start_city").select(*TRIP_COLUMNS)
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions.predicates import ANY, matches
-from ridepulse.operators.relational import top_n_with_ties
+from ridepulse.operators.relational import null_safe_join, top_n_with_ties
 from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 
 METRES_PER_DEGREE = 111320.0
@@ -59,82 +57,77 @@ def top_start_cells(trips: DataFrame, n: int = 10, size: float = 25.0) -> DataFr
     return ranked.where(F.col("rank") <= n).select("market", "cell_row", "cell_col", "trips", F.col("rank").cast("int"))
 
 
-CLUSTER_SCHEMA = (
-    "market string, cluster_id int, center_lat double, center_lng double, trips bigint, cells bigint, radius_m double"
-)
+def _nearby(cells: DataFrame, reach: int) -> DataFrame:
+    """Each cell once for every cell of the square ``reach`` cells around it, whose place is ``at_row``, ``at_col``."""
+    steps = F.sequence(F.lit(-reach), F.lit(reach))
+    spread = cells.withColumn("_down", F.explode(steps)).withColumn("_right", F.explode(steps))
+    return spread.select(
+        "market", "band", (F.col("row") + F.col("_down")).alias("at_row"), (F.col("col") + F.col("_right")).alias("at_col"),
+        (F.col("_down") ** 2 + F.col("_right") ** 2).alias("apart"), F.struct("trips", "row", "col").alias("cell"),
+    )
 
 
-def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, iterations: int = 50) -> np.ndarray:
-    """Lloyd's algorithm on weighted points, seeded with the heaviest well-separated points."""
-    order = np.argsort(-weights, kind="stable")
-    centres = [points[order[0]]]
-    for i in order[1:]:
-        if len(centres) == k:
-            break
-        if min(np.linalg.norm(points[i] - c) for c in centres) > 0:
-            centres.append(points[i])
-    centres = np.array(centres)
-    for _ in range(iterations):
-        d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        assign = d.argmin(axis=1)
-        new = np.array(
-            [
-                np.average(points[assign == j], axis=0, weights=weights[assign == j]) if (assign == j).any() else centres[j]
-                for j in range(len(centres))
-            ]
-        )
-        if np.allclose(new, centres):
-            break
-        centres = new
-    return centres
+def start_point_clusters(trips: DataFrame, size: float = 100.0, spacing: int = 3, reach: int = 4) -> DataFrame:
+    """Hot spots of trip starts per market, to place bikes and parking.
 
+    Trips are counted per ``size``-metre cell. A cell busier than all others up to ``spacing``
+    cells away is the heart of a hot spot, and cells up to ``reach`` cells away belong to the
+    nearest one. Cells far from every heart form areas of ``reach`` by ``reach`` cells. So a
+    hot spot never outgrows a walk to a bike, their number follows the area that is ridden in,
+    and every trip with a place counts once, in a market or outside all.
 
-def start_point_clusters(trips: DataFrame, k: int = 8, size: float = 100.0) -> DataFrame:
-    """Hot-spot clusters of trip starts per market, to place bikes and parking.
-
-    Trips are first counted per ``size``-metre cell with a grouped aggregate (this is
-    where the data volume goes); each market's cells, bounded by its area rather than
-    by the number of trips, are then clustered with weighted k-means inside one
-    ``applyInPandas`` task per market. Output: one row per cluster with its weighted
-    centre, trips, cells and trip-weighted mean distance to the centre in metres.
+    One row per hot spot: its number in the market (1 is the busiest), centre, trips, cells, and the
+    root mean square distance of its cells' trips from the centre in metres. The steps after the
+    first count run over cells, which geography bounds.
     """
-    rows = trips.where(
-        F.col("startlat").isNotNull() & F.col("startlng").isNotNull()
-        & ~((F.col("startlat") == 0) & (F.col("startlng") == 0))
+    lat, lng = F.col("startlat"), F.col("startlng")
+    # Cells of one degree of latitude share a width in degrees, so that their columns line up.
+    band = F.floor(lat)
+    east = lng * METRES_PER_DEGREE * F.cos(F.radians(band + F.lit(0.5)))
+    cells = (
+        trips.where(lat.isNotNull() & lng.isNotNull() & ~((lat == 0) & (lng == 0)))
+        .groupBy(
+            "market", band.alias("band"), F.floor(lat * METRES_PER_DEGREE / size).alias("row"), F.floor(east / size).alias("col")
+        )
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("startlat").alias("lat"), F.avg("startlng").alias("lng"))
     )
-    r, c = grid_cells(F.col("startlat"), F.col("startlng"), size)
-    cells = rows.groupBy("market", r.alias("cell_row"), c.alias("cell_col")).agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("startlat").alias("lat"), F.avg("startlng").alias("lng")
+    place = ["market", "band", "at_row", "at_col"]
+    busiest = _nearby(cells, spacing).groupBy(*place).agg(F.max("cell").alias("top"))
+    hearts = busiest.where((F.col("top.row") == F.col("at_row")) & (F.col("top.col") == F.col("at_col")))
+    nearest = (
+        _nearby(hearts.select("market", "band", "top.*"), reach)
+        .groupBy(*place)
+        .agg(F.max_by("cell", F.struct(-F.col("apart"), "cell")).alias("heart"))
+        .withColumnsRenamed({"at_row": "row", "at_col": "col"})
+    )
+    placed = null_safe_join(cells, nearest, ["market", "band", "row", "col"], "left")
+    far = F.col("heart").isNull()
+    spot = ["market", "band", "far", "spot_row", "spot_col"]
+    placed = placed.withColumns(
+        {
+            "far": far,
+            "spot_row": F.when(far, F.floor(F.col("row") / reach)).otherwise(F.col("heart.row")),
+            "spot_col": F.when(far, F.floor(F.col("col") / reach)).otherwise(F.col("heart.col")),
+        }
+    )
+    # Offsets from a corner of the hot spot stay small, so that their squares keep their digits.
+    scale = F.when(F.col("far"), F.lit(size * reach)).otherwise(F.lit(size))
+    north = F.col("lat") * METRES_PER_DEGREE - F.col("spot_row") * scale
+    east = F.col("lng") * METRES_PER_DEGREE * F.cos(F.radians(F.col("band") + F.lit(0.5))) - F.col("spot_col") * scale
+    n = F.sum("trips")
+
+    def mean(c: Column) -> Column:
+        return F.sum(c * F.col("trips")) / n
+
+    spread = mean(north * north + east * east) - mean(north) ** 2 - mean(east) ** 2
+    spots = placed.groupBy(*spot).agg(
+        mean(F.col("lat")).alias("center_lat"), mean(F.col("lng")).alias("center_lng"), n.alias("trips"),
+        F.count(F.lit(1)).alias("cells"), F.sqrt(F.greatest(spread, F.lit(0.0))).alias("radius_m"),
+    )
+    busiest_first = Window.partitionBy("market").orderBy(F.desc("trips"), *spot[1:])
+    return spots.select(
+        "market", F.row_number().over(busiest_first).alias("cluster_id"), "center_lat", "center_lng", "trips", "cells", "radius_m"
     )
-
-    def cluster(pdf: pd.DataFrame) -> pd.DataFrame:
-        market = pdf["market"].iloc[0]
-        lat0 = float(np.average(pdf["lat"], weights=pdf["trips"]))
-        scale = np.array([METRES_PER_DEGREE, METRES_PER_DEGREE * np.cos(np.radians(lat0))])
-        pts = pdf[["lat", "lng"]].to_numpy(dtype=float) * scale
-        w = pdf["trips"].to_numpy(dtype=float)
-        centres = _weighted_kmeans(pts, w, min(k, len(pdf)))
-        assign = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        out = []
-        for j, centre in enumerate(centres):
-            m = assign == j
-            if not m.any():
-                continue
-            dist = np.sqrt(((pts[m] - centre) ** 2).sum(axis=1))
-            out.append(
-                {
-                    "market": market,
-                    "cluster_id": j,
-                    "center_lat": centre[0] / scale[0],
-                    "center_lng": centre[1] / scale[1],
-                    "trips": int(w[m].sum()),
-                    "cells": int(m.sum()),
-                    "radius_m": float(np.average(dist, weights=w[m])),
-                }
-            )
-        return pd.DataFrame(out, columns=["market", "cluster_id", "center_lat", "center_lng", "trips", "cells", "radius_m"])
-
-    return cells.groupBy("market").applyInPandas(cluster, CLUSTER_SCHEMA)
 
 
 TRIP_DENSITY_SQL = "WITH " + CLEAN_TABLES_SQL + """,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.time import iso_weekday
+from ridepulse.operators.relational import null_safe_join
 
 
 def _logistic_scores(df: DataFrame, numeric: list[str], categorical: list[str], label: str, out: str) -> DataFrame:
@@ -123,34 +124,38 @@ def pass_conversion_model(subscriptions: DataFrame, users: DataFrame) -> DataFra
 def trip_demand_forecast(trips: DataFrame, horizon_days: int = 7, history_weeks: int = 4) -> DataFrame:
     """Daily trips per market for the ``horizon_days`` after the data ends.
 
-    Seasonal-naive with level: each future day gets the mean trips of the same weekday
-    over the last ``history_weeks`` weeks (days without trips count as 0), also
-    reported as the last week's value. Markets and days come from the data; the work
-    is one grouped count of trips per market and day.
+    A market's trips of the last seven full days are its level. They are dealt out by the share
+    each weekday had over the last ``history_weeks`` weeks, then raised or lowered by the weekly
+    growth of all markets in that time. A last day whose data ends before its last hour is left
+    out. ``same_weekday_last_week`` is the count of the latest full day of the same weekday.
     """
-    daily = trips.groupBy("market", "trip_date").agg(F.count(F.lit(1)).alias("trips"))
-    last = daily.agg(F.max("trip_date").alias("_last"))
-    horizon = last.select(
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("forecast_date"), "_last"
+    daily = trips.where(F.col("trip_time").isNotNull()).groupBy("market", "trip_date").agg(
+        F.count(F.lit(1)).alias("trips"), F.max("trip_time").alias("_time")
     )
-    markets = daily.select("market").distinct()
-    grid = markets.crossJoin(F.broadcast(horizon))
-    recent = daily.crossJoin(F.broadcast(last)).where(
-        F.col("trip_date") > F.date_sub("_last", 7 * history_weeks)
-    ).select("market", iso_weekday("trip_date").alias("weekday"), "trip_date", "trips")
-    by_weekday = recent.groupBy("market", "weekday").agg(
-        (F.sum("trips") / F.lit(float(history_weeks))).alias("forecast_trips"),
-        F.max_by("trips", "trip_date").alias("_latest"),
-        F.max("trip_date").alias("_latest_date"),
+    last = daily.agg(F.max("_time").alias("_time")).select(
+        F.col("_time").cast("date").alias("_last"),
+        F.date_sub(F.col("_time").cast("date"), F.when(F.hour("_time") < 23, 1).otherwise(0)).alias("_full"),
     )
-    g = grid.withColumn("weekday", iso_weekday("forecast_date"))
-    cond = g["market"].eqNullSafe(by_weekday["market"]) & (g["weekday"] == by_weekday["weekday"])
-    out = g.join(by_weekday, cond, "left")
-    last_week = F.when(F.datediff("_last", "_latest_date") < 7, F.col("_latest")).otherwise(F.lit(0))
-    return out.select(
-        g["market"],
+    age = F.floor(F.datediff("_full", "trip_date") / 7)
+    recent = (
+        daily.join(F.broadcast(last))
+        .select("market", "trips", iso_weekday("trip_date").alias("weekday"), age.alias("age"))
+        .where((F.col("age") >= 0) & (F.col("age") < history_weeks))
+    )
+    newest = F.when(F.col("age") == 0, F.col("trips")).otherwise(0)
+    by_weekday = recent.groupBy("market", "weekday").agg(F.sum("trips").alias("trips"), F.sum(newest).alias("newest"))
+    level = by_weekday.groupBy("market").agg((F.sum("newest") / F.sum("trips")).alias("_level"))
+    half = history_weeks // 2
+    later, earlier = (F.sum(F.when(c, F.col("trips"))) for c in (F.col("age") < half, F.col("age").between(half, 2 * half - 1)))
+    growth = recent.agg(F.coalesce(F.pow(later / earlier, F.lit(1 / max(half, 1))), F.lit(1.0)).alias("_growth"))
+    days = last.select(F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("forecast_date"))
+    days = days.withColumn("weekday", iso_weekday("forecast_date"))
+    grid = daily.select("market").distinct().join(F.broadcast(days))
+    out = null_safe_join(null_safe_join(grid, by_weekday, ["market", "weekday"], "left"), level, ["market"], "left")
+    return out.join(F.broadcast(growth)).select(
+        "market",
         "forecast_date",
-        g["weekday"].alias("weekday"),
-        F.coalesce(F.col("forecast_trips"), F.lit(0.0)).alias("forecast_trips"),
-        F.coalesce(last_week, F.lit(0)).cast("bigint").alias("same_weekday_last_week"),
+        "weekday",
+        F.coalesce(F.col("trips") * F.col("_level") * F.col("_growth"), F.lit(0.0)).alias("forecast_trips"),
+        F.coalesce(F.col("newest"), F.lit(0)).cast("bigint").alias("same_weekday_last_week"),
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.functions.time import in_year
-from ridepulse.operators.relational import attach_market
 from ridepulse.plans import cleaning
 from ridepulse.sources import storage
 
@@ -86,10 +85,28 @@ def merge_new_extract(
     hit = trips["user_id"].eqNullSafe(touched["_touched"])
     untouched = trips.join(touched, hit, "left_anti")
     history = trips.join(touched, hit, "left_semi").select(*cleaning.MERGED_TRIP_COLUMNS).unionByName(new).distinct()
-    enriched = cleaning.add_trip_calendar(history).join(cleaning.user_lookup(users_base), "user_id", "left")
-    enriched = enriched.withColumn("time_since_join", F.datediff("trip_date", "join_date"))
-    refreshed = attach_market(cleaning.days_since_previous_trip(enriched), market_map, "start_city")
-    return untouched.select(*cleaning.TRIP_COLUMNS).unionByName(refreshed.select(*cleaning.TRIP_COLUMNS))
+    refreshed = cleaning.add_rider_history(history, users_base, market_map)
+    return untouched.select(*cleaning.TRIP_COLUMNS).unionByName(refreshed)
+
+
+class TripStore:
+    """The published trips table, to which new extracts are merged one by one."""
+
+    def __init__(self, root: str, name: str = "trips"):
+        self.root, self.name = root, name
+
+    def publish(self, trips: DataFrame) -> int:
+        return storage.publish_parquet(trips, self.root, self.name, storage.new_run_id())
+
+    def trips(self, spark: SparkSession) -> DataFrame:
+        return storage.read_published(spark, self.root, self.name)
+
+    def merge(
+        self, extract: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int = 2018, layout: str | None = None
+    ) -> int:
+        """Merges an extract into the newest version and publishes the result as the next one."""
+        stored = self.trips(extract.sparkSession)
+        return self.publish(merge_new_extract(stored, extract, users_base, market_map, year, layout))
 
 
 # Independent SQL (DuckDB): after every merge, the tables equal a full rebuild.

@@ -91,10 +91,25 @@ def test_clusters_cover_every_located_trip(tables):
         & ~((F.col("startlat") == 0) & (F.col("startlng") == 0))
     )
     assert sum(c.trips for c in clusters) == located.count()
-    per_market = {}
-    for c in clusters:
-        per_market[c.market] = per_market.get(c.market, 0) + 1
-    assert max(per_market.values()) <= 8
+    assert max(c.radius_m for c in clusters) < 500
+    numbers = {}
+    for c in sorted(clusters, key=lambda c: c.cluster_id):
+        numbers.setdefault(c.market, []).append((c.cluster_id, c.trips))
+    for spots in numbers.values():
+        assert [i for i, _ in spots] == list(range(1, len(spots) + 1))
+        assert [n for _, n in spots] == sorted((n for _, n in spots), reverse=True)
+
+
+def test_cells_join_the_nearest_busier_place(spark):
+    def at(metres_north, n):
+        return [("A", (metres_north + 50) / geo.METRES_PER_DEGREE + 10, 20.0)] * n
+
+    # Two busy places 1 km apart, a quiet cell 200 m from the first one, and a trip far from both.
+    start = 300.0
+    rows = at(start, 5) + at(start + 1000, 4) + at(start + 200, 1) + at(start + 5000, 1)
+    spots = geo.start_point_clusters(spark.createDataFrame(rows, "market string, startlat double, startlng double")).collect()
+    assert [(s.cluster_id, s.trips, s.cells) for s in spots] == [(1, 6, 2), (2, 4, 1), (3, 1, 1)]
+    assert spots[0].radius_m == pytest.approx((200**2 * 5 / 36) ** 0.5, abs=0.1)
 
 
 def test_forecast_covers_the_next_week(tables):
@@ -104,3 +119,16 @@ def test_forecast_covers_the_next_week(tables):
     last = tables.trips.agg(F.max("trip_date")).first()[0]
     assert min(r.forecast_date for r in fc) > last
     assert all(r.forecast_trips >= 0 for r in fc)
+
+
+def test_forecast_beats_repeating_the_week_before(spark):
+    t = RideTables.from_directory(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    trips = t.trips.select("market", "trip_date", "trip_time").cache()
+    last = trips.agg(F.max("trip_date")).first()[0]  # ends at noon, so it is not a full day
+    before = trips.where(F.col("trip_date") < F.date_sub(F.lit(last), 7))
+    taken = {(r.market, r.trip_date): r["count"] for r in trips.groupBy("market", "trip_date").count().collect()}
+    forecast = models.trip_demand_forecast(before).collect()
+    assert max(r.forecast_date for r in forecast) < last
+    error = sum(abs(r.forecast_trips - taken.get((r.market, r.forecast_date), 0)) for r in forecast)
+    repeated = sum(abs(r.same_weekday_last_week - taken.get((r.market, r.forecast_date), 0)) for r in forecast)
+    assert error <= repeated

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import builders
 from ridepulse.functions import labels
-from ridepulse.functions.predicates import matches
+from ridepulse.functions.predicates import exactly, matches
 from ridepulse.functions.time import parse_local_time
 from ridepulse.operators.relational import attach_market, newest_per_key, top_n_with_ties
 from ridepulse.plans import cleaning
@@ -136,3 +136,10 @@ def test_clean_passes_rules(spark):
     r = rows[0]
     assert (r.user_id, r.pass_type, r.auto_renew, r.money, r.price, r.market) == (7, "Monthly Pass", None, 0.0, 0.0, "North")
     assert (r.pay_week, r.start_month) == (D(2018, 3, 5), D(2018, 3, 1))
+
+
+def test_exact_pattern_matches_one_value(spark):
+    names = ["Lumen Bay", "Lumen Bay North", "St. Ivel", "St, Ivel", "a\\Eb", "Lumen Bay\n", None]
+    df = spark.createDataFrame([(n,) for n in names], "market string")
+    for name in names[:-1]:
+        assert [r.market for r in df.where(matches("market", exactly(name))).collect()] == [name]

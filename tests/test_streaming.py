@@ -96,3 +96,15 @@ def test_merging_the_recent_extract(spark, sf0001):
     assert _bag(merged.select(*cleaning.TRIP_COLUMNS)) == _bag(full)
     again = incremental.merge_new_extract(merged, raw.trip_extracts[2], archives.users_base, archives.market_map)
     assert _bag(again) == _bag(full)
+
+
+def test_published_trips_take_an_extract_once(spark, sf0001):
+    raw = read_raw_exports(spark, sf0001)
+    archives = RideTables(
+        RawExports(raw.users, raw.trip_extracts[:2], raw.passes, raw.feedback, raw.market_sheet, raw.trip_layouts[:2])
+    )
+    store = incremental.TripStore(tempfile.mkdtemp(prefix="ridepulse-trips-"))
+    store.publish(archives.trips)
+    for _ in range(2):
+        store.merge(raw.trip_extracts[2], archives.users_base, archives.market_map, layout=raw.trip_layouts[2])
+        assert _bag(store.trips(spark)) == _bag(RideTables(raw).trips)
