@@ -30,6 +30,9 @@ SIMILARITY = 75
 COMMON_NGRAMS = 100_000
 #: N-grams that a task counts together, and the count at which one is reported as common.
 _COUNTED, _REPORTED = 4_000_000, 4
+#: Bits cut from the hashes by which documents meet. What is left takes less room; n-grams that it confuses
+#: only add candidates, which are then compared by whole hashes.
+_CUT_BITS = 16
 #: Documents sharing an n-gram up to which all pairs among them are counted; beyond, all join one cluster.
 PAIRED_DOCUMENTS = 40
 #: Sets that one task joins.
@@ -93,7 +96,7 @@ def set_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             sizes.append(len(grams))
             with np.errstate(over="ignore"):
                 keys.append((int(grams.sum()), int((grams * (grams >> np.uint64(7) | np.uint64(1))).sum())) if len(grams) else (0, 0))
-            rare.append(first.view(np.int64))
+            rare.append((first >> np.uint64(_CUT_BITS)).view(np.int64))
             shared.append(grams[is_common][: n - len(first)].view(np.int64))
         key = np.array(keys, np.uint64).view(np.int64)
         lists = pa.list_(pa.int64())

@@ -15,5 +15,5 @@ from ridepulse.sources.storage import shared_root
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the shared folder and returns the reread table."""
     path = f"{shared_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
