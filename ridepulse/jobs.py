@@ -271,6 +271,10 @@ def pass_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.pass_conversion(passes.pass_subscriptions(_tables(spark, data_dir).passes))
 
 
+def pass_churn_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passes.pass_churn_by_status(_tables(spark, data_dir).passes)
+
+
 def pass_revenue_by_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.pass_revenue_by_pay_period(_tables(spark, data_dir).passes)
 

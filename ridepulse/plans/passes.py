@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions import labels
 from ridepulse.functions.aggregates import count_where, ratio, sum0
 from ridepulse.functions.predicates import ANY, matches
+from ridepulse.functions.time import week_start
 from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
 from ridepulse.plans.tables import PAY_PERIOD, SUBSCRIPTION_PERIOD, period
 
@@ -89,6 +90,30 @@ def pass_conversion(subscriptions: DataFrame, grain: str = "week") -> DataFrame:
     )
 
 
+def pass_churn_by_status(passes: DataFrame, market: str | None = ANY) -> DataFrame:
+    """Subscriptions that ended, by the week of their last day, final renewal status and pass type.
+
+    A subscription has ended when its last end date lies before the latest payment of all
+    passes; those still running, or without any end date, are left out.
+    """
+    latest = passes.agg(F.max("pay_date").alias("_latest"))
+    ended = (
+        passes.where(matches("market", market))
+        .groupBy(*SUBSCRIPTION_KEYS)
+        .agg(
+            F.max("end_date").alias("_end"),
+            labels.pass_status_label(F.max("autorenew_status")).alias("current_status"),
+            count_where(F.col("freeweek") == 2).alias("_paid"),
+        )
+        .join(F.broadcast(latest), F.col("_end") < F.col("_latest"))
+    )
+    return ended.groupBy(week_start("_end").alias("time_dimension"), "current_status", "pass_type").agg(
+        F.count(F.lit(1)).alias("subscriptions"),
+        count_where(F.col("_paid") > 0).alias("paid"),
+        F.count_distinct("user_id").alias("users"),
+    )
+
+
 def pass_revenue_by_pay_period(passes: DataFrame, grain: str = "week") -> DataFrame:
     """Pass money received per pay period, pass type and buyer market (cash view)."""
     return passes.groupBy("market", F.col(period(PAY_PERIOD, grain)).alias("time_dimension"), "pass_type").agg(
@@ -204,6 +229,18 @@ SELECT week_start AS time_dimension, count(*) AS passes, count(*) FILTER (WHERE
   count(*) FILTER (WHERE paid_passes > 0) / count(*) AS conversion_rate
 FROM subs WHERE auto_renew = 'Yes' AND free_week = 'Yes' GROUP BY ALL"""
 
+PASS_CHURN_BY_STATUS_SQL = "WITH " + CLEAN_TABLES_SQL + _subscriptions_cte(False) + """,
+ends AS (
+  SELECT user_id, user_city, pass_type, auto_renew, max(end_date) AS last_day
+  FROM passes WHERE market IS NOT NULL GROUP BY ALL
+)
+SELECT CAST(date_trunc('week', last_day) AS DATE) AS time_dimension, s.current_status, s.pass_type,
+  count(*) AS subscriptions, count(*) FILTER (WHERE s.paid_passes > 0) AS paid, count(DISTINCT s.user_id) AS users
+FROM subs s JOIN ends e ON s.user_id IS NOT DISTINCT FROM e.user_id AND s.user_city IS NOT DISTINCT FROM e.user_city
+  AND s.pass_type = e.pass_type AND s.auto_renew IS NOT DISTINCT FROM e.auto_renew
+WHERE last_day < (SELECT max(pay_date) FROM passes)
+GROUP BY ALL"""
+
 PASS_REVENUE_BY_PAY_PERIOD_SQL = "WITH " + CLEAN_TABLES_SQL + """
 SELECT market, pay_week AS time_dimension, pass_type, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
   coalesce(sum(money), 0) AS money, count(*) FILTER (WHERE freeweek = 1) AS free_weeks
