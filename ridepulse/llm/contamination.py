@@ -78,7 +78,8 @@ def matches(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slack:
         .groupBy("doc_id", "version", "phrase", "start").count()
         .where(F.lit(True) if slack is not None else F.col("start") >= 0)
     )
-    places = begins.join(needed, "phrase").where("count = needed").join(windows, "phrase")
+    # Rows with equal ids and texts count together, so a place can have a multiple of what is needed.
+    places = begins.join(needed, "phrase").where("count >= needed").join(windows, "phrase")
     by_text = places.groupBy(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version")).agg(F.collect_list(F.struct("start", "terms", "items")).alias("places"))
 
     texts = docs.withColumn("version", F.xxhash64("text"))

@@ -121,6 +121,14 @@ def test_benchmark_windows_mark_their_words(spark, texts_table):
     assert not any(found[k].contaminated for k in ((2, 4), (3, 0), (5, 40_000), (1, 1)))
 
 
+def test_benchmark_windows_are_found_in_repeated_rows(spark, texts_table):
+    item = "one two three four five six seven eight nine ten"
+    docs = texts_table([(1, item), (1, item), (None, f"x {item}"), (None, f"x {item}"), (None, f"x {item}"), (2, "one ten"), (2, "one ten")])
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = contamination.contamination(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.n_hit, r.n_items) for r in found) == [(0, 10, 1)] * 3 + [(1, 10, 1)] * 2 + [(2, 0, 0)] * 2
+
+
 def test_proximity_matches_allow_another_order(spark, texts_table):
     docs = texts_table([(1, "alpha gamma beta"), (2, "alpha x x x x x beta gamma")])
     items = spark.createDataFrame([(1, "alpha beta gamma")], "item_id long, text string")
