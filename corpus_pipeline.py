@@ -14,8 +14,13 @@ from ridepulse.llm.stored import stored
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told because they hold no letter."""
+    """Drops documents whose language cannot be told because they hold no letter.
+
+    Where no row names its language, none can be learnt, and all texts with a letter stay.
+    """
     model = language.train_languages(docs, language.vocabulary_path())
+    if not model.languages:
+        return language.rows_with_letters(docs)
     found = language.predict_languages(docs, model, whole_rows=True)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 

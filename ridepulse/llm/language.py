@@ -234,6 +234,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, whole_rows: bool =
     return map_texts(docs, predict, "doc_id long, lang_pred string, score double", STEP_BYTES * 8, whole_rows)
 
 
+def rows_with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds a letter; this needs no model."""
+
+    def check(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"readable": [has_letter(x) for x in texts]})
+
+    return map_texts(docs, check, "readable boolean", STEP_BYTES * 8, whole_rows=True).where("readable").select("row.*")
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The SentencePiece vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
