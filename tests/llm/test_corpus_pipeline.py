@@ -12,3 +12,12 @@ def test_readable_texts_stay_when_no_row_names_its_language(spark, texts_table):
     kept = corpus_pipeline.keep_readable(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.text for r in kept.collect()} == {"kara lone", "é", "One"}
+
+
+def test_near_duplicates_are_told_apart_by_row(spark, texts_table):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    docs = texts_table([(9, a), (1, a), (1, b), (1, c), (1, c), (None, c), (None, d), (None, d), (None, f"{d} more"), (None, "one")])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted((r.doc_id or 0, r.text[:2]) for r in kept.collect())
+    assert found == [(0, "d0"), (0, "on"), (1, "a0"), (1, "b0"), (1, "c0")]
