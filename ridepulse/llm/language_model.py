@@ -2,8 +2,9 @@
 
 Spark counts words and pairs of words over the whole training text. The counts become sorted hash
 arrays that the scoring tasks map into memory. A word's key is a 64-bit hash; a pair's key joins the
-upper 32 bits of both words' hashes, so all pairs with one first word are neighbours. Two words whose
-upper halves are equal, one in 430 at ten million different words, share their pairs.
+upper 32 bits of both words' hashes, mixed reversibly so that the pairs of a frequent word spread over
+all shards. Two words whose upper halves are equal, one in 430 at ten million different words, share
+their pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ridepulse.llm.hash_arrays import HashArrays, new_folder, shard_of, write_shard
 from ridepulse.llm.labelled import id_remainder
 from ridepulse.llm.stored import stored
-from ridepulse.llm.words import LOWER, STEP_BYTES, WordRuns, map_texts
+from ridepulse.llm.words import LOWER, STEP_BYTES, WordRuns, map_texts, mixed, unmixed
 
 #: Keys of what stands before a text's first word and after its last.
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -58,7 +59,7 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pair_keys(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return before >> np.uint64(32) << np.uint64(32) | keys >> np.uint64(32)
+    return mixed(before >> np.uint64(32) << np.uint64(32) | keys >> np.uint64(32))
 
 
 class WordModel(NamedTuple):
@@ -104,20 +105,21 @@ def _numbers(role: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     return pa.table({"role": pa.repeat(role, len(keys)), "key": keys.astype(np.uint64).view(np.int64)} | {c: columns.get(c, zeros) for c in _NUMBERS})
 
 
-def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and their total counts."""
+def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, and their counts."""
     keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    keys = keys[order]
-    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[begin], np.add.reduceat(rows["n"].to_numpy()[order], begin)
+    return keys[order], rows["n"].to_numpy()[order]
 
 
 def _keep_pairs(folder: str, shard: int, keys: np.ndarray, n: np.ndarray) -> pa.Table:
-    """Writes one shard of pairs; returns totals by first word, and in how many pairs each word is second."""
+    """Writes one shard of pairs; returns its totals by first word, and in how many pairs each word is second."""
     write_shard(folder, shard, {"key": keys, "count": n.astype(np.uint32)})
-    first, begin = np.unique(keys >> np.uint64(32), return_index=True)
-    second, kinds = np.unique(keys & _LOW, return_counts=True)
+    halves = unmixed(keys)
+    order = np.argsort(halves)
+    halves, n = halves[order], n[order]
+    first, begin = np.unique(halves >> np.uint64(32), return_index=True)
+    second, kinds = np.unique(halves & _LOW, return_counts=True)
     totals = {f"n{i}": np.add.reduceat((n == i).astype(np.int64), begin) for i in range(1, 5)}
     totals |= {"n": np.add.reduceat(n, begin), "kinds": np.diff(np.append(begin, len(keys)))}
     return pa.concat_tables([_numbers("first", first, **totals), _numbers("second", second, kinds=kinds)])
@@ -131,13 +133,17 @@ def train(docs: DataFrame) -> WordModel:
     pairs_folder, words_folder = new_folder(spark, "word-pairs"), new_folder(spark, "words")
 
     def count_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        keys, n = _summed(rows)
+        keys, n = _in_order(rows)
         return _keep_pairs(pairs_folder, key[0].as_py(), keys, n) if key[1].as_py() else _numbers("word", keys, n=n)
 
     counted = count_tokens(docs).withColumn("shard", shard_of(F.col("key"), shards))
+    # Spark sums before a shard is loaded whole, in the same shuffle: each word and pair then comes once.
+    counted = counted.repartition("shard", "pair").groupBy("shard", "pair", "key").agg(F.sum("n").alias("n"))
     numbers = stored(counted.groupBy("shard", "pair").applyInArrow(count_shard, _COUNTS_SCHEMA), "word-counts")
     words = numbers.where("role = 'word'").select("key", "n")
-    first = numbers.where("role = 'first'").select(F.col("key").alias("half"), F.col("n").alias("total"), "kinds", "n1", "n2")
+    first = numbers.where("role = 'first'").groupBy(F.col("key").alias("half")).agg(
+        F.sum("n").alias("total"), *(F.sum(c).alias(c) for c in ("kinds", "n1", "n2"))
+    )
     second = numbers.where("role = 'second'").groupBy(F.col("key").alias("half")).agg(F.sum("kinds").alias("follows"))
 
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

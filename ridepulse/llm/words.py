@@ -60,14 +60,25 @@ def map_texts(docs: DataFrame, per_slice: Callable[[pa.RecordBatch, list[bytes]]
     return docs.mapInArrow(run, T.StructType([*T.StructType.fromDDL(schema), docs.schema["row"]]))
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+_FACTORS = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit numbers evenly; different numbers stay different."""
+    for factor in _FACTORS:
+        x = (x ^ (x >> np.uint64(33))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(33))
+
+
+def unmixed(x: np.ndarray) -> np.ndarray:
+    """The numbers that ``mixed`` turned into ``x``."""
+    for factor in reversed(_FACTORS):
+        x = (x ^ (x >> np.uint64(33))) * np.uint64(pow(factor, -1, 1 << 64))
     return x ^ (x >> np.uint64(33))
 
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -106,7 +117,7 @@ class WordRuns:
 
     def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the runs from word ``begin`` up to word ``end`` (not included)."""
-        return _mixed((self._at[end] - self._at[begin]) * self._down[begin])
+        return mixed((self._at[end] - self._at[begin]) * self._down[begin])
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """(text index, first word) of every run of ``size`` words that lies within one text."""

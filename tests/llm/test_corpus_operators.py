@@ -199,6 +199,16 @@ def test_language_model_counts_and_sums_to_one(corpus, texts_table):
     assert p.sum() + left[0] * model.unseen == pytest.approx(1, abs=1e-6)
 
 
+def test_pairs_of_a_frequent_word_spread_over_shards(texts_table, monkeypatch):
+    docs = texts_table([(i, " ".join(f"the w{i}x{k}" for k in range(50))) for i in range(20)])
+    whole = {r.doc_id: r.score for r in language_model.score(docs, language_model.train(docs)).collect()}
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
+    model = language_model.train(docs)
+    sizes = [len(np.load(os.path.join(model.pairs, f))) for f in os.listdir(model.pairs) if f.endswith("-key.npy")]
+    assert len(sizes) > 10 and max(sizes) < sum(sizes) / 4
+    assert {r.doc_id: r.score for r in language_model.score(docs, model).collect()} == pytest.approx(whole)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 8)).astype(np.float32)
