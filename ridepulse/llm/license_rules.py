@@ -1,7 +1,8 @@
 """Signatures of public licences, matched on lower-case words joined by single spaces.
 
 Punctuation separates words, so version 2.0 reads ``2 0`` and GPL-3.0 reads ``gpl 3 0``. A rule is
-(label, priority, keyword, pattern). The pattern is tried only on texts that contain the keyword.
+(label, priority, keyword, pattern). The pattern is tried only on texts that contain the keyword,
+which must therefore be part of whatever the pattern matches.
 Rules stand in order: of two detections with equal spans and priorities the earlier rule's stays.
 """
 
@@ -21,7 +22,7 @@ class Rule(NamedTuple):
 _GRANTS = [
     ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "sublicense", r"use copy modify merge publish distribute sublicense and or sell copies"),
-    ("mit", "merchantability", r"the software is provided as is without warranty of any kind express or implied"),
+    ("mit", "without warranty", r"the software is provided as is without warranty of any kind express or implied"),
     ("mit-0", "sublicense", r"sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided"),
     ("isc", "without fee", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("hpnd", "without fee", r"permission to use copy modify (?:and )?distribute (?:and sell )?this software and its documentation for any purpose (?:is hereby granted )?without fee"),
@@ -51,23 +52,25 @@ _GRANTS = [
     ("bsl-1.0", "boost", r"boost software license version 1 0 august 17th 2003"),
     ("cc0-1.0", "waive", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
     ("ofl-1.1", "open font", r"this font software is licensed under the sil open font license version 1 1"),
-    ("artistic", "artistic", r"the intent of this document is to state the conditions under which a package may be copied"),
-    ("postgresql", "documentation for any purpose", r"without fee and without a written agreement is hereby granted"),
+    ("artistic", "intent of this document", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("postgresql", "written agreement", r"without fee and without a written agreement is hereby granted"),
     ("openssl", "openssl", r"this product includes software developed by the openssl project"),
-    ("python", "python software foundation", r"psf is making python available to licensee on an as is basis"),
+    ("python", "psf is making", r"psf is making python available to licensee on an as is basis"),
     ("php", "php", r"this product includes php software freely available"),
     ("json", "used for good", r"the software shall be used for good not evil"),
     ("beerware", "beer", r"if we meet some day and you think this stuff is worth it you can buy me a beer"),
     ("ncsa", "with the software without restriction", r"to deal with the software without restriction"),
-    ("proprietary", "all rights reserved", r"(?:unauthorized|unauthorised) (?:copying|use|reproduction|distribution) of this (?:file|software|document|work)"),
+    ("proprietary", "unauthori", r"(?:unauthorized|unauthorised) (?:copying|use|reproduction|distribution) of this (?:file|software|document|work)"),
     ("proprietary", "confidential", r"proprietary and confidential"),
 ]
 
 #: Names of licences: label, then the ways in which texts write the name.
 _NAMES = [
-    ("mit", "mit", r"(?:the )?(?:mit|expat|x11) (?:style )?licen[sc]e"),
+    ("mit", "mit", r"(?:the )?mit (?:style )?licen[sc]e"),
+    ("mit", "expat", r"(?:the )?expat (?:style )?licen[sc]e"),
+    ("mit", "x11", r"(?:the )?x11 (?:style )?licen[sc]e"),
     ("mit", "mit", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?mit"),
-    ("mit", "license mit", r"spdx license identifier mit"),
+    ("mit", "identifier mit", r"spdx license identifier mit"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("0bsd", "0bsd", r"0bsd"),
     ("bsd", "bsd", r"(?:simplified |modified |revised |new )?bsd (?:style )?licen[sc]e"),
@@ -76,7 +79,8 @@ _NAMES = [
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|three clause bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|four clause bsd|original bsd licen[sc]e)"),
     ("apache", "apache", r"apache (?:software |public )?licen[sc]e"),
-    ("apache", "apache", r"(?:apache 2 0|asl 2 0|apache2)"),
+    ("apache", "apache", r"(?:apache 2 0|apache2)"),
+    ("apache", "asl 2 0", r"asl 2 0"),
     ("gpl", "general public licen", r"(?:gnu )?general public licen[sc]e"),
     ("gpl", "gpl", r"gnu gpl"),
     ("lgpl", "general public licen", r"(?:gnu )?(?:lesser|library) general public licen[sc]e"),
@@ -109,7 +113,8 @@ _NAMES = [
     ("artistic", "artistic", r"(?:perl )?artistic licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
-    ("python", "python", r"(?:psf|python(?: software foundation)?) licen[sc]e"),
+    ("python", "python", r"python(?: software foundation)? licen[sc]e"),
+    ("python", "psf", r"psf licen[sc]e"),
     ("php", "php", r"php licen[sc]e"),
     ("ruby", "ruby", r"ruby licen[sc]e"),
     ("vim", "vim", r"vim licen[sc]e"),
@@ -126,7 +131,8 @@ _NAMES = [
     ("odc-by", "open data commons", r"open data commons attribution licen[sc]e"),
     ("pddl", "public domain dedication", r"(?:open data commons )?public domain dedication and licen[sc]e"),
     ("ogl-uk", "open government", r"open government licen[sc]e"),
-    ("etalab", "etalab", r"(?:etalab|licence ouverte)"),
+    ("etalab", "etalab", r"etalab"),
+    ("etalab", "licence ouverte", r"licence ouverte"),
     ("naumen", "naumen", r"naumen public licen[sc]e"),
     ("sleepycat", "sleepycat", r"sleepycat licen[sc]e"),
     ("zpl", "zope", r"zope public licen[sc]e"),
@@ -182,7 +188,7 @@ def license_rules() -> list[Rule]:
             if version.endswith(".0"):
                 number = f"{version[:-2]}(?: 0)?"
             rules += [
-                Rule(f"{stem}-{version}", 3, "licen", f"{name} (?:version |v )?{number}"),
+                Rule(f"{stem}-{version}", 3, "licen", f"{name} (?:version |v ?)?{number}"),
                 Rule(f"{stem}-{version}", 3, short, f"{short} ?(?:version |v ?)?{number}(?: only| or later)?"),
             ]
     for code, words in _COMMONS:

@@ -175,6 +175,16 @@ def test_license_rules_and_suppression(texts_table):
     assert found[5].base_labels == "gpl" and found[5].labels == "gpl,gpl-3.0"
 
 
+@pytest.mark.parametrize("text, label", [
+    (b"gnu general public license v3 0", "gpl-3.0"), (b"gnu lesser general public license v2 1", "lgpl-2.1"), (b"apache license v2 0", "apache-2.0"),
+    (b"mozilla public license v 2 0", "mpl-2.0"), (b"unauthorized copying of this file is prohibited", "proprietary"),
+    (b"spdx license identifier mit", "mit"), (b"the expat license", "mit"), (b"asl 2 0", "apache"), (b"psf license", "python"), (b"licence ouverte", "etalab"),
+    (b"the software is provided as is without warranty of any kind express or implied", "mit"),
+])
+def test_license_names_and_passages_are_found_without_other_hints(text, label):
+    assert label in {d.label for d in licenses.LicenseScanner(licenses.license_rules()).detections(text)}
+
+
 def test_language_model_counts_and_sums_to_one(corpus, texts_table):
     docs = texts_table(corpus)
     model = language_model.train(docs)
