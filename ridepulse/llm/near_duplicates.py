@@ -4,7 +4,8 @@ Documents with equal n-gram sets are one class and take part once. In a global o
 those of many documents last, two sets as similar as asked for must share some of their first few.
 Sharing enough of these to reach the similarity at all makes two sets candidates. Candidates form small
 clusters, and in each cluster whole sets are joined with a prefix tree. Clusters too large for one task
-are cut into blocks, and every two blocks meet in a task of their own.
+are cut into blocks. Each block is first joined with the cluster's smallest document; what links to it, as
+most copies of one text do, is linked for good. Only the other documents meet all blocks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import connected_components
@@ -35,8 +36,8 @@ _COUNTED, _REPORTED = 4_000_000, 4
 _CUT_BITS = 16
 #: Documents sharing an n-gram up to which all pairs among them are counted; beyond, all join one cluster.
 PAIRED_DOCUMENTS = 40
-#: Sets that one task joins.
-BLOCK_SETS = 1_000
+#: Sets, and n-grams in them, that make a block. A task joins two blocks at most.
+BLOCK_SETS, BLOCK_NGRAMS = 1_000, 400_000
 
 
 def ngram_sets(texts: list[bytes], size: int = NGRAM_WORDS) -> list[np.ndarray]:
@@ -123,7 +124,7 @@ def _pairs_by_ngram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         a, b, na, nb = [], [], [], []
         new = np.arange(len(ngram)) >= len(left[0])
         for back in range(1, min(PAIRED_DOCUMENTS, int(place.max(initial=0))) + 1):
-            later = np.flatnonzero((place >= back) & new)
+            later = np.flatnonzero((place >= back) & (place <= PAIRED_DOCUMENTS) & new)
             a.append(doc[later - back])
             b.append(doc[later])
             counted = place[later] < PAIRED_DOCUMENTS
@@ -151,8 +152,9 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     enough = (F.col("count") + rest) * (100 + SIMILARITY) >= (F.col("na") + F.col("nb")) * SIMILARITY
     close = counted.where((F.col("na") == 0) | enough).select("a", "b")
     shared = sets.select(F.explode("shared").alias("ngram"), "doc_id")
+    # One row for each common n-gram, of which there are at most COMMON_NGRAMS.
     first = shared.groupBy("ngram").agg(F.min("doc_id").alias("a"))
-    return close.union(shared.join(first, "ngram").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct())
+    return close.union(shared.join(F.broadcast(first), "ngram").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct())
 
 
 def similar_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> Iterator[tuple[int, np.ndarray]]:
@@ -199,12 +201,14 @@ def similar_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> Iterat
 
 
 def _links_in_block(table: pa.Table) -> pa.Table:
-    """Links of one cluster's sets, or of those of two blocks: a tree over each component's documents."""
+    """Links that join each component of a task's documents to its smallest id. A document may stand there twice."""
     ids = table.column("doc_id").to_pylist()
     sets: list[np.ndarray] = []
     for batch in table.select(["text"]).to_batches():
         for _, texts in text_slices([batch]):
             sets += ngram_sets(texts)
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     root = list(range(len(ids)))
 
     def top(i: int) -> int:
@@ -213,28 +217,56 @@ def _links_in_block(table: pa.Table) -> pa.Table:
             i = root[i]
         return i
 
+    def link(i: int, j: int) -> None:
+        i, j = top(i), top(j)
+        root[max(i, j)] = min(i, j)
+
+    for i in range(1, len(ids)):
+        if ids[i] == ids[i - 1]:
+            link(i, i - 1)
     for i, similar in similar_sets(sets) if any(map(len, sets)) else ():
         for j in similar.tolist():
-            root[top(j)] = top(i)
-    tops = [top(i) for i in range(len(ids))]
-    linked = [(ids[t], x) for t, x in zip(tops, ids) if ids[t] != x]
+            link(i, j)
+    linked = sorted({(ids[top(i)], x) for i, x in enumerate(ids) if ids[top(i)] != x})
     return pa.table({"a": pa.array([a for a, _ in linked], pa.int64()), "b": pa.array([b for _, b in linked], pa.int64())})
 
 
-def exact_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar documents of each cluster (``id``, ``component``)."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = clusters.join(sizes, "component").withColumn("block", block).withColumn("other", other)
-    placed = placed.select(
-        F.col("id").alias("doc_id"), "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
-    )
-    members = docs.where(may_be_among(clusters.select("id"))(F.col("doc_id")))
-    texts = members.select("doc_id", F.col("text").cast("binary").alias("text")).join(placed, "doc_id")
+def _joined(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Links among the documents that ``places`` (``id``, ``component``, ``i``, ``j``) brings together."""
+    members = docs.where(may_be_among(places.select("id"))(F.col("doc_id")))
+    texts = members.select("doc_id", F.col("text").cast("binary").alias("text")).join(places, F.col("doc_id") == F.col("id")).drop("id")
     return texts.groupBy("component", "i", "j").applyInArrow(_links_in_block, "a long, b long")
 
 
+def _blocks(condition: Column) -> Column:
+    """How many blocks the rows of a group that meet ``condition`` need."""
+    rows = F.when(condition, F.col("n"))
+    return F.ceil(F.greatest(F.count(rows) / BLOCK_SETS, F.coalesce(F.sum(rows), F.lit(0)) / BLOCK_NGRAMS)).cast("int")
+
+
+def exact_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar documents of each cluster (``id``, ``component``, ``n``).
+
+    ``component`` is the cluster's smallest id, and ``n`` the size of a document's set.
+    """
+    clusters = stored(clusters.join(clusters.groupBy("component").agg(_blocks(F.lit(True)).alias("blocks")), "component"), "clusters")
+    large = clusters.where("blocks > 1")
+    own = clusters.select("id", "component", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("i"))
+    firsts = large.where("id = component").select("id", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"))
+    links = stored(_joined(docs, own.union(firsts).distinct().withColumn("j", F.col("i"))), "block-links")
+
+    # Documents linked to the first one need not meet each other again. The rest stand in the first blocks.
+    to_first = links.join(large.where("id = component").select(F.col("id").alias("a")), "a").select(F.col("b").alias("id")).distinct()
+    rest = large.join(to_first.withColumn("linked", F.lit(True)), "id", "left").withColumn("rest", F.col("linked").isNull() & F.expr("id > component"))
+    sizes = rest.groupBy("component").agg(_blocks(F.col("rest")).alias("resting"), _blocks(~F.col("rest")).alias("others"))
+    placed = rest.drop("blocks").join(sizes.where("resting > 0"), "component")
+    block = F.when(F.col("rest"), F.pmod(F.xxhash64("id", F.lit(1)), "resting")).otherwise(F.col("resting") + F.pmod(F.xxhash64("id", F.lit(1)), "others"))
+    met = F.when(F.col("rest"), F.col("resting") + F.col("others")).otherwise(F.col("resting"))
+    placed = placed.select("id", "component", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    placed = stored(placed.select("id", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")), "block-pairs")
+    return links if placed.isEmpty() else links.union(_joined(docs, placed))
+
+
 def _without_copies(sets: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``sets`` but those whose class has a smaller id. Only rows that may be copies are shuffled."""
     key = ["key1", "key2", "n"]
@@ -254,7 +286,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(set_prefixes(docs, common_ngrams(docs)), "ngram-sets")
     classes = stored(sets.where("n > 0 and doc_id is not null").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "ngram-classes")
     clusters = connected_components(candidate_links(_without_copies(sets.where("doc_id is not null"), classes)))
-    found = connected_components(exact_links(docs, clusters))
+    sizes = sets.groupBy(F.col("doc_id").alias("id")).agg(F.max("n").alias("n"))
+    found = connected_components(exact_links(docs, clusters.join(sizes, "id")))
     of_class = classes.join(found, classes["first"] == found["id"], "left").select(
         "key1", "key2", "n", F.coalesce("component", "first").alias("component")
     )

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridepulse.llm import (
@@ -75,6 +76,41 @@ def test_near_duplicates_equal_all_pairs(corpus, texts_table):
             assert r.component_id == root[r.doc_id], r
 
 
+def test_clusters_of_several_blocks_equal_all_pairs(texts_table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
+    monkeypatch.setattr(near_duplicates, "PAIRED_DOCUMENTS", 5)
+    rng = random.Random(9)
+    rows, shared = [], prose(rng, 45)
+    for group in range(12):  # all hold one passage, so all are candidates of each other
+        words = shared + prose(rng, 25)
+        for copy in range(rng.choice([1, 4, 12])):
+            changed = [w if rng.random() > 0.015 else "new" + w for w in words]
+            rows.append((len(rows), " ".join(changed)))
+    order = list(range(len(rows)))
+    rng.shuffle(order)
+    rows = [(i, text) for i, (_, text) in zip(order, rows)]
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    least = {i: i for i in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and least[a] > least[b]:
+                    least[a] = least[b]
+                    changed = True
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(texts_table(rows)).collect()}
+    assert found == least and len(set(least.values())) > 5
+
+
+@pytest.mark.parametrize("documents", [30, 41, 1000])
+def test_links_of_a_shared_ngram_grow_with_its_documents(documents):
+    batch = pa.record_batch({"ngram": np.full(documents, 7), "doc_id": np.arange(documents), "n": np.full(documents, 100)})
+    pairs = sum(b.num_rows for b in near_duplicates._pairs_by_ngram([batch.slice(i, 100) for i in range(0, documents, 100)]))
+    most = near_duplicates.PAIRED_DOCUMENTS
+    assert pairs == min(documents, most) * (min(documents, most) - 1) // 2 + (documents > most) * most + max(0, documents - most - 1)
+
+
 def test_prefix_tree_finds_every_similar_set():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 60, 60).astype(np.uint64)
