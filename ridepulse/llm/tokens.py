@@ -9,18 +9,22 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
 from ridepulse.llm.words import LOWER
 
 
-#: Words of printable characters that normalisation leaves alone and lower-casing maps one to one.
-_PLAIN = re.compile(r"[\x21-\x7e¡-įı-˿]*")
+#: All but printable characters that normalisation leaves alone and lower-casing maps one to one.
+_ODD = re.compile(r"[^\x21-\x7e¡-įı-˿]")
 #: The vocabulary's own rule for splitting lower-case words further.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-¾]|(?:[^\w\s]|_)+")
-#: Words kept; beyond, only those of the texts at hand stay, which the frequent ones are among.
-_KNOWN_WORDS = 250_000
+#: Words kept, and most bytes that they and their ids take. Beyond, only words met again since the last
+#: time stay, at most half of these.
+_KNOWN_WORDS, _KNOWN_BYTES = 400_000, 32_000_000
+#: Parts of new words encoded together.
+_LOT = 20_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -48,36 +52,57 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()
+        self.bytes = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as bytes, four for each id."""
         split = [x.translate(LOWER).split() for x in texts]
         used = set().union(*split)
         new = used.difference(self.known)
-        if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in used.difference(new)}
-        self._learn(list(new))
+        self.again |= used - new
+        if len(self.known) + len(new) > _KNOWN_WORDS or self.bytes > _KNOWN_BYTES:
+            self._forget(used - new)
+        new = list(new)
+        for start in range(0, len(new), _LOT):
+            self._learn(new[start : start + _LOT])
+        self.bytes += sum(map(len, new)) + sum(len(self.known[w]) for w in new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _forget(self, used: set[bytes]) -> None:
+        """Keeps the words in use, and of others those met again, while they fill no more than half the store."""
+        kept = {w: self.known[w] for w in used}
+        self.bytes = sum(len(w) + len(ids) for w, ids in kept.items())
+        for word in self.again - used:
+            if len(kept) > _KNOWN_WORDS // 2 or self.bytes > _KNOWN_BYTES // 2:
+                break
+            ids = kept[word] = self.known[word]
+            self.bytes += len(word) + len(ids)
+        self.known, self.again = kept, set()
+
     def _learn(self, words: list[bytes]) -> None:
-        plain, parts, counts = [], [], []
-        for word in words:
-            text = word.decode(errors="replace")
-            if _PLAIN.fullmatch(text):
-                found = _PARTS.findall(text.lower())
-                plain.append(word)
-                parts += found
-                counts.append(len(found))
-            else:
-                ids = self.whole.encode(text, add_special_tokens=False).ids
-                self.known[word] = np.array(ids, "<u4").tobytes()
-        if plain:
-            lines = [" ".join(parts[i : i + 500]) for i in range(0, len(parts), 500)]
-            encoded = self.parts.encode_batch_fast(lines, add_special_tokens=False)
-            ids = np.concatenate([np.array(x.ids, "<u4") for x in encoded])
-            part_ends = np.flatnonzero(self.ends[ids]) + 1
-            data = ids.tobytes()
-            begin = 0
-            for word, end in zip(plain, (4 * part_ends[np.cumsum(counts) - 1]).tolist()):
-                self.known[word] = data[begin:end]
-                begin = end
+        lines = b"\n".join(words).decode(errors="replace").split("\n")
+        odd = [i for i, line in enumerate(lines) if _ODD.search(line)]
+        for i in odd:
+            self.known[words[i]] = np.array(self.whole.encode(lines[i], add_special_tokens=False).ids, "<u4").tobytes()
+        if odd:
+            left_out = set(odd)
+            words = [w for i, w in enumerate(words) if i not in left_out]
+            lines = [x for i, x in enumerate(lines) if i not in left_out]
+        if not words:
+            return
+        # A space after each part, so that a line has as many spaces as parts.
+        lines = _PARTS.sub(r"\g<0> ", "\n".join(lines).lower()).split("\n")
+        encoded = self.parts.encode_batch_fast(["".join(lines[i : i + 500]) for i in range(0, len(lines), 500)], add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, "<u4") for x in encoded])
+        part_ends = np.flatnonzero(self.ends[ids]) + 1
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(words, (4 * part_ends[np.cumsum([x.count(" ") for x in lines]) - 1]).tolist()):
+            self.known[word] = data[begin:end]
+            begin = end
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary_file: str) -> WordEncoder:
+    """The process's encoder: tasks that follow each other in one worker share the words it knows."""
+    return WordEncoder(vocabulary_file)
