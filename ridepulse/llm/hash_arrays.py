@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from ridepulse.sources.storage import shared_root
 
 
+#: Files that a lookup keeps open.
+OPEN_ARRAYS = 256
+
+
 def shard_of(key: Column, shards: int) -> Column:
     """Shard of a key, in the order of keys taken as unsigned."""
     return F.floor(F.shiftrightunsigned(key, 32) * shards / float(1 << 32))
@@ -41,18 +46,18 @@ def write_shard(folder: str, shard: int, columns: dict[str, np.ndarray]) -> None
         os.replace(part, f"{folder}/{shard}-{name}.npy")
 
 
+class MappedArrays:
+    """Arrays in the files of ``folder``, mapped when asked for. Only the last used ones stay open."""
+
+    def __init__(self, folder: str, most: int | None = None):
+        self.of = lru_cache(most or OPEN_ARRAYS)(lambda name: np.asarray(np.load(f"{folder}/{name}.npy", mmap_mode="r")))
+
+
 class HashArrays:
-    """Looks keys up in the shards of ``folder``."""
+    """Looks keys up in the shards of ``folder``, all of which must be there."""
 
     def __init__(self, folder: str, shards: int, names: tuple[str, ...]):
-        self.folder, self.shards, self.names = folder, shards, names
-        self.mapped: dict[int, list[np.ndarray]] = {}
-
-    def _shard(self, shard: int) -> list[np.ndarray]:
-        if shard not in self.mapped:
-            paths = [f"{self.folder}/{shard}-{name}.npy" for name in ("key", *self.names)]
-            self.mapped[shard] = [np.load(p, mmap_mode="r") for p in paths] if os.path.exists(paths[0]) else []
-        return self.mapped[shard]
+        self.arrays, self.shards, self.names = MappedArrays(folder), shards, names
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
         """Values of sorted distinct ``keys`` for each name; 0 where a key is missing."""
@@ -61,10 +66,10 @@ class HashArrays:
         ends = np.searchsorted(shard, np.arange(self.shards + 1))
         for s in np.unique(shard).tolist():
             part = slice(ends[s], ends[s + 1])
-            arrays = self._shard(s)
-            if arrays and len(arrays[0]):
-                at = np.minimum(np.searchsorted(arrays[0], keys[part]), len(arrays[0]) - 1)
-                held = arrays[0][at] == keys[part]
-                for values, array in zip(out, arrays[1:]):
-                    values[part] = np.where(held, array[at], 0)
+            known = self.arrays.of(f"{s}-key")
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
+                held = known[at] == keys[part]
+                for values, name in zip(out, self.names):
+                    values[part] = np.where(held, self.arrays.of(f"{s}-{name}")[at], 0)
         return out

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,18 +134,21 @@ def train(docs: DataFrame) -> WordModel:
     pairs_folder, words_folder = new_folder(spark, "word-pairs"), new_folder(spark, "words")
 
     def count_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        keys, n = _in_order(rows)
+        keys, n = _in_order(rows.filter(pc.field("n") > 0))
         return _keep_pairs(pairs_folder, key[0].as_py(), keys, n) if key[1].as_py() else _numbers("word", keys, n=n)
 
-    counted = count_tokens(docs).withColumn("shard", shard_of(F.col("key"), shards))
+    counted = count_tokens(docs).withColumn("shard", shard_of(F.col("key"), shards).cast("long"))
+    # A row that counts nothing, so that shards without words are written too.
+    every = spark.range(shards).select(F.explode(F.array(F.lit(False), F.lit(True))).alias("pair"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("n"), F.col("id").alias("shard"))
+    counted = counted.union(every)
     # Spark sums before a shard is loaded whole, in the same shuffle: each word and pair then comes once.
     counted = counted.repartition("shard", "pair").groupBy("shard", "pair", "key").agg(F.sum("n").alias("n"))
-    numbers = stored(counted.groupBy("shard", "pair").applyInArrow(count_shard, _COUNTS_SCHEMA), "word-counts")
+    numbers = counted.groupBy("shard", "pair").applyInArrow(count_shard, _COUNTS_SCHEMA)
+    # The pairs of one word lie in many shards; their totals are summed before they are stored.
+    numbers = stored(numbers.groupBy("role", "key").agg(*(F.sum(c).alias(c) for c in _NUMBERS)), "word-counts")
     words = numbers.where("role = 'word'").select("key", "n")
-    first = numbers.where("role = 'first'").groupBy(F.col("key").alias("half")).agg(
-        F.sum("n").alias("total"), *(F.sum(c).alias(c) for c in ("kinds", "n1", "n2"))
-    )
-    second = numbers.where("role = 'second'").groupBy(F.col("key").alias("half")).agg(F.sum("kinds").alias("follows"))
+    first = numbers.where("role = 'first'").select(F.col("key").alias("half"), F.col("n").alias("total"), "kinds", "n1", "n2")
+    second = numbers.where("role = 'second'").select(F.col("key").alias("half"), F.col("kinds").alias("follows"))
 
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     seen = numbers.where("role = 'first'").agg(*(F.coalesce(F.sum(f"n{i}"), F.lit(0)) for i in range(1, 5))).first()
@@ -159,14 +163,17 @@ def train(docs: DataFrame) -> WordModel:
     entries = (
         words.union(start).withColumn("half", F.shiftrightunsigned("key", 32)).join(first, "half", "left").join(second, "half", "left")
         .select(
-            shard_of(F.col("key"), shards).alias("shard"), "key", F.col("n").cast("double").alias("count"),
+            shard_of(F.col("key"), shards).cast("long").alias("shard"), "key", F.col("n").cast("double").alias("count"),
             ((follows - less(follows, of_words)) / max(1, spread[5]) + unseen).alias("lower"),
             F.coalesce("total", F.lit(0)).cast("double").alias("total"),
             F.coalesce((F.col("n1") * of_pairs.one + F.col("n2") * of_pairs.two + more * of_pairs.more) / F.col("total"), F.lit(1.0)).alias("left"),
         )
     )
 
+    entries = entries.unionByName(spark.range(shards).select(F.col("id").alias("shard")), allowMissingColumns=True)
+
     def keep_words(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.filter(pc.field("key").is_valid())
         keys = rows["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         columns = {c: rows[c].to_numpy()[order] for c in ("count", "lower", "total", "left")}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridepulse.llm.hash_arrays import new_folder, write_shard
+from ridepulse.llm.hash_arrays import MappedArrays, new_folder, write_shard
 from ridepulse.llm.stored import stored
 
 NEIGHBOURS = 20
@@ -49,13 +49,10 @@ class NodeArrays:
     """Arrays with a row for each node, mapped shard by shard."""
 
     def __init__(self, folder: str):
-        self.folder = folder
-        self.mapped: dict[tuple[int, str], np.ndarray] = {}
+        self.arrays = MappedArrays(folder)
 
     def shard(self, shard: int, name: str) -> np.ndarray:
-        if (shard, name) not in self.mapped:
-            self.mapped[shard, name] = np.asarray(np.load(f"{self.folder}/{shard}-{name}.npy", mmap_mode="r"))
-        return self.mapped[shard, name]
+        return self.arrays.of(f"{shard}-{name}")
 
     def rows(self, nodes: np.ndarray, name: str) -> np.ndarray:
         """Rows of ``nodes``, which are in ascending order."""

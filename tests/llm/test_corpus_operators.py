@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 
 from ridepulse.llm import (
-    components, contamination, id_filter, language, language_model, licenses, near_duplicates, nearest_vectors,
+    components, contamination, hash_arrays, id_filter, language, language_model, licenses, near_duplicates, nearest_vectors,
     packing, quality, repeated_passages, tokens, toxicity,
 )
 
@@ -255,6 +255,21 @@ def test_pairs_of_a_frequent_word_spread_over_shards(texts_table, monkeypatch):
     assert {r.doc_id: r.score for r in language_model.score(docs, model).collect()} == pytest.approx(whole)
 
 
+def test_lookups_need_few_open_files_and_all_shards(texts_table, monkeypatch):
+    docs = texts_table([(i, f"one two w{i}") for i in range(30)])
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 1)
+    model = language_model.train(docs)
+    assert model.shards > 40  # more shards than words: some are empty
+    keys = np.unique(language_model.tokens([b"one two w1 w2 absent"])[0])
+    monkeypatch.setattr(hash_arrays, "OPEN_ARRAYS", 3)
+    words, _ = model.arrays()
+    assert sorted(words.find(keys)[0].tolist()) == [0, 1, 1, 30, 30, 30]
+    assert words.arrays.of.cache_info().currsize == 3
+    os.rename(model.words, model.words + "-gone")
+    with pytest.raises(FileNotFoundError):
+        model.arrays()[0].find(keys)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 8)).astype(np.float32)
