@@ -23,12 +23,10 @@ from ridepulse.llm.labelled import id_remainder
 from ridepulse.llm.words import ALNUM, STEP_BYTES, map_texts
 
 UNDETERMINED = "und"
-#: Longest piece in bytes; longer ones of the vocabulary are left out.
-PIECE_BYTES = 6
 #: A word of more bytes is scored as runs of this many.
 RUN_BYTES = 24
-#: Texts of each language that training uses, about.
-ROWS_PER_LANGUAGE = 800
+#: Bytes of text of each language that training uses, about, and the most languages: the commonest ones.
+BYTES_PER_LANGUAGE, LANGUAGES = 2_500_000, 200
 #: Runs are padded to one of these lengths, so that few passes cover all of them.
 _PADDED = (5, 7, 9, 11, 13, 16, 20, RUN_BYTES)
 _KNOWN_WORDS = 200_000
@@ -44,36 +42,49 @@ def vocabulary_pieces(model_file: str) -> list[bytes]:
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
             piece = model.id_to_piece(i).replace("▁", " ").encode()
-            if len(piece) <= PIECE_BYTES and piece == piece.lower():
+            if piece == piece.lower():
                 pieces.add(piece)
     return sorted(pieces)
 
 
+#: Makes a piece's key: a polynomial of its bytes, so that a longer piece's key follows from its beginning's.
+_KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _longer(keys: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    return (keys + byte + np.uint64(1)) * _KEY_FACTOR
+
+
 class PieceTable:
-    """Finds pieces packed into 64-bit keys; keys that share a slot move on to a further level."""
+    """Finds pieces and their beginnings by 64-bit keys; keys that share a slot move on to a further level."""
 
     BITS = 19
 
     def __init__(self, pieces: list[bytes]):
-        keys = np.array([int.from_bytes(p, "little") for p in pieces], np.uint64)
+        ids = {p[:n]: 0 for p in pieces for n in range(1, len(p) + 1)} | {p: i for i, p in enumerate(pieces, 1)}
+        keys, known = np.zeros(len(ids), np.uint64), {b"": np.zeros(1, np.uint64)}
+        for i, piece in enumerate(sorted(ids)):
+            known[piece] = _longer(known[piece[:-1]], np.array([piece[-1]], np.uint64))
+            keys[i] = known[piece][0]
+        of = np.array([ids[p] for p in sorted(ids)], np.int32)
         left = np.arange(len(keys))
         self.levels = []
         while len(left):
             factor = np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.levels) * 0x632BE59BD9B4E019 & (1 << 64) - 1)
             slot = (keys[left] * factor) >> np.uint64(64 - self.BITS)
             _, first = np.unique(slot, return_index=True)
-            held, ids = np.zeros(1 << self.BITS, np.uint64), np.zeros(1 << self.BITS, np.int32)
-            held[slot[first]], ids[slot[first]] = keys[left[first]], left[first] + 1
-            self.levels.append((factor, held, ids))
+            held, found = np.zeros(1 << self.BITS, np.uint64), np.full(1 << self.BITS, -1, np.int32)
+            held[slot[first]], found[slot[first]] = keys[left[first]], of[left[first]]
+            self.levels.append((factor, held, found))
             left = np.delete(left, first)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Index of each key's piece from 1; 0 if there is none."""
-        found = np.zeros(len(keys), np.int32)
-        for factor, held, ids in self.levels:
+        """Index of each key's piece from 1; 0 for what only begins one, -1 if there is neither."""
+        result = np.full(len(keys), -1, np.int32)
+        for factor, held, found in self.levels:
             slot = (keys * factor) >> np.uint64(64 - self.BITS)
-            found = np.where(held[slot] == keys, ids[slot], found)
-        return found
+            result = np.where(held[slot] == keys, found[slot], result)
+        return result
 
 
 class LanguageModel(NamedTuple):
@@ -92,26 +103,33 @@ def _padded(run: bytes) -> int:
     return next(n for n in _PADDED if len(run) <= n)
 
 
-def _spans(runs: list[bytes], size: int, table: PieceTable) -> dict[tuple[int, int], np.ndarray]:
-    """Piece at each (begin, end) of runs of at most ``size`` bytes; zeros follow a shorter run."""
+def _spans(runs: list[bytes], size: int, table: PieceTable) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """Which runs, of at most ``size`` bytes, have a piece at each (begin, end), and the pieces."""
     data = np.array(runs, f"S{size}").view(np.uint8).reshape(len(runs), size).T.astype(np.uint64)
+    lengths = np.fromiter(map(len, runs), np.int64, len(runs))
     spans = {}
-    for begin in range(len(data)):
-        key = np.zeros(len(runs), np.uint64)
-        for end in range(begin + 1, min(len(data), begin + PIECE_BYTES) + 1):
-            key = key | data[end - 1] << np.uint64(8 * (end - begin - 1))
-            piece = table.find(key)
-            if piece.any():
-                spans[begin, end] = piece
+    for begin in range(size):
+        rows, end = np.flatnonzero(lengths > begin), begin
+        keys = np.zeros(len(rows), np.uint64)
+        while len(rows):
+            keys = _longer(keys, data[end, rows])
+            end += 1
+            piece = table.find(keys)
+            whole = piece > 0
+            if whole.any():
+                spans[begin, end] = rows[whole], piece[whole]
+            # Only what begins a longer piece, within its run, goes on.
+            on = (piece >= 0) & (lengths[rows] > end)
+            rows, keys = rows[on], keys[on]
     return spans
 
 
-def _forward(spans: dict[tuple[int, int], np.ndarray], p: np.ndarray, count: int, size: int) -> np.ndarray:
+def _forward(spans: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]], p: np.ndarray, count: int, size: int) -> np.ndarray:
     """Probability of each run's first i bytes, summed over segmentations."""
     reach = np.zeros((size + 1, count, p.shape[1]))
     reach[0] = 1
-    for (begin, end), piece in sorted(spans.items(), key=lambda x: x[0][1]):
-        reach[end] += reach[begin] * p[piece]
+    for (begin, end), (rows, piece) in sorted(spans.items(), key=lambda x: x[0][1]):
+        reach[end, rows] += reach[begin, rows] * p[piece]
     return reach
 
 
@@ -159,9 +177,10 @@ def fit_languages(texts: Iterable[tuple[str, bytes]], pieces: list[bytes], round
             share = weight / (before[ends, row] + 1e-300)
             after = np.zeros_like(before)
             after[ends, row] = 1
-            for (begin, end), piece in sorted(spans.items(), key=lambda x: -x[0][0]):
-                after[begin] += p[piece] * after[end]
-                used = before[begin] * p[piece] * after[end] * share
+            for (begin, end), (rows, piece) in sorted(spans.items(), key=lambda x: -x[0][0]):
+                following = p[piece] * after[end, rows]
+                after[begin, rows] += following
+                used = before[begin, rows] * following * share[rows]
                 for k in range(len(languages)):
                     expected[:, k] += np.bincount(piece, used[:, k], len(expected))
         expected[0] = 0
@@ -198,12 +217,16 @@ def has_letter(text: bytes) -> bool:
     return bool(_LETTER.search(text)) or any(map(str.isalpha, text.decode(errors="replace")))
 
 
-def language_sample(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> DataFrame:
-    """About ``rows`` rows of each language (all, where it has fewer), chosen by a hash of ``doc_id``."""
+def language_sample(docs: DataFrame, size: int = BYTES_PER_LANGUAGE, languages: int = LANGUAGES) -> DataFrame:
+    """About ``size`` bytes of whole texts of each of the commonest ``languages``, chosen by a hash of ``doc_id``.
+
+    A language with less text gives all of it.
+    """
     known = docs.where("lang is not null and text is not null")
-    share = known.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
+    found = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).orderBy(F.desc("bytes"), "lang").limit(languages)
+    share = found.select("lang", (size / F.greatest("bytes", F.lit(1))).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
-    return known.select("lang", F.col("text").cast("binary").alias("text"), place.alias("place")).join(share, "lang").where("place < share").select("lang", "text")
+    return known.join(F.broadcast(share), "lang").where(place < F.col("share")).select("lang", F.col("text").cast("binary").alias("text"))
 
 
 def train_languages(docs: DataFrame, vocabulary_file: str) -> LanguageModel:
