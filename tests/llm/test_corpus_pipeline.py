@@ -14,6 +14,29 @@ def test_readable_texts_stay_when_no_row_names_its_language(spark, texts_table):
     assert {r.text for r in kept.collect()} == {"kara lone", "é", "One"}
 
 
+def test_missing_languages_are_filled_in(spark, texts_table):
+    texts = {"aa": "kara kane kaso", "bb": "mitu mizo mire"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["aa", "bb"] * 4)] + [(8, "kane kara", None), (9, "mire mitu", None), (10, "12", "aa")]
+    docs = spark.createDataFrame([(i, lang, text, "x") for i, text, lang in rows], "doc_id long, lang string, text string, row string")
+    kept = corpus_pipeline.keep_readable(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: lang or {8: "aa", 9: "bb"}[i] for i, _, lang in rows if i != 10}
+
+
+def test_passages_are_cut_and_benchmark_documents_dropped(spark, texts_table, tmp_path):
+    passage, own, item = (" ".join(f"{x}{i}" for i in range(60)) for x in "pqr")
+    docs = texts_table([(1, f"{passage} one"), (2, f"two {passage} end"), (3, passage), (4, f"a {item} b"), (5, own), (6, None)])
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: f"{passage} one", 2: "two end", 4: f"a {item} b", 5: own, 6: None}
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert {r.doc_id for r in clean.collect()} == {1, 2, 3, 5, 6}
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {r.doc_id for r in packed} == {1, 2, 3, 4, 5, 6} and len({r.sequence_id for r in packed}) == 1
+
+
 def test_near_duplicates_are_told_apart_by_row(spark, texts_table):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
     docs = texts_table([(9, a), (1, a), (1, b), (1, c), (1, c), (None, c), (None, d), (None, d), (None, f"{d} more"), (None, "one")])
