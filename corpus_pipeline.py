@@ -14,7 +14,7 @@ from ridepulse.llm.stored import stored
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told because they hold no letter.
+    """Drops documents whose language cannot be told because they hold no letter; fills in missing languages.
 
     Where no row names its language, none can be learnt, and all texts with a letter stay.
     """
@@ -22,7 +22,8 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     if not model.languages:
         return language.rows_with_letters(docs)
     found = language.predict_languages(docs, model, whole_rows=True)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*(lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,11 +32,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every row counts as a document of its own, also where rows share an id or have none. Of equal ids the
     first row stays; a row without an id stays if no row of its group has one.
     """
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), "keyed-documents")
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "row.doc_id"), "row_key")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
-    return keyed.join(stored(first.select("first.row_key"), "first-rows"), "row_key", "left_semi").select(docs.columns)
+    return keyed.join(stored(first.select("first.row_key"), "first-rows"), "row_key", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
