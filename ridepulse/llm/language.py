@@ -29,7 +29,8 @@ RUN_BYTES = 24
 BYTES_PER_LANGUAGE, LANGUAGES = 2_500_000, 200
 #: Runs are padded to one of these lengths, so that few passes cover all of them.
 _PADDED = (5, 7, 9, 11, 13, 16, 20, RUN_BYTES)
-_KNOWN_WORDS = 200_000
+#: Words kept, and new words scored together.
+_KNOWN_WORDS, _LOT = 200_000, 10_000
 _LETTER = re.compile(rb"[A-Za-z]")
 
 
@@ -207,7 +208,9 @@ class LanguageScorer:
             self.logs = np.zeros((max(_KNOWN_WORDS, len(new)), len(self.model.languages)))
         begin, end = len(self.known), len(self.known) + len(new)
         self.known.update(zip(new, range(begin, end)))
-        self.logs[begin:end] = word_log_probabilities(new, self.table, self.model.probabilities)
+        for start in range(0, len(new), _LOT):
+            lot = word_log_probabilities(new[start : start + _LOT], self.table, self.model.probabilities)
+            self.logs[begin + start : begin + start + len(lot)] = lot
         total = np.array([self.logs[list(map(self.known.__getitem__, w))].sum(0) for w in words])
         total = np.exp(total - total.max(1, keepdims=True))
         return total / total.sum(1, keepdims=True)
@@ -254,7 +257,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, whole_rows: bool =
         names = [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, readable)]
         return pa.record_batch({"doc_id": rows.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": score})
 
-    return map_texts(docs, predict, "doc_id long, lang_pred string, score double", STEP_BYTES * 8, whole_rows)
+    return map_texts(docs, predict, "doc_id long, lang_pred string, score double", STEP_BYTES * 2, whole_rows)
 
 
 def rows_with_letters(docs: DataFrame) -> DataFrame:
@@ -263,7 +266,7 @@ def rows_with_letters(docs: DataFrame) -> DataFrame:
     def check(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
         return pa.record_batch({"readable": [has_letter(x) for x in texts]})
 
-    return map_texts(docs, check, "readable boolean", STEP_BYTES * 8, whole_rows=True).where("readable").select("row.*")
+    return map_texts(docs, check, "readable boolean", STEP_BYTES * 2, whole_rows=True).where("readable").select("row.*")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
