@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm.components import connected_components
 from ridepulse.llm.id_filter import may_be_among
-from ridepulse.llm.stored import stored
+from ridepulse.llm.stored import broadcast_if_small, stored
 from ridepulse.llm.words import LOWER, WordRuns, map_texts, text_slices
 
 NGRAM_WORDS = 5
@@ -234,7 +234,7 @@ def _links_in_block(table: pa.Table) -> pa.Table:
 def _joined(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Links among the documents that ``places`` (``id``, ``component``, ``i``, ``j``) brings together."""
     members = docs.where(may_be_among(places.select("id"))(F.col("doc_id")))
-    texts = members.select("doc_id", F.col("text").cast("binary").alias("text")).join(places, F.col("doc_id") == F.col("id")).drop("id")
+    texts = members.select("doc_id", F.col("text").cast("binary").alias("text")).join(broadcast_if_small(places), F.col("doc_id") == F.col("id")).drop("id")
     return texts.groupBy("component", "i", "j").applyInArrow(_links_in_block, "a long, b long")
 
 
@@ -253,7 +253,8 @@ def exact_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     large = clusters.where("blocks > 1")
     own = clusters.select("id", "component", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("i"))
     firsts = large.where("id = component").select("id", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"))
-    links = stored(_joined(docs, own.union(firsts).distinct().withColumn("j", F.col("i"))), "block-links")
+    first_places = stored(own.union(firsts).distinct().withColumn("j", F.col("i")), "block-places")
+    links = stored(_joined(docs, first_places), "block-links")
 
     # Documents linked to the first one need not meet each other again. The rest stand in the first blocks.
     to_first = links.join(large.where("id = component").select(F.col("id").alias("a")), "a").select(F.col("b").alias("id")).distinct()
@@ -272,7 +273,7 @@ def _without_copies(sets: DataFrame, classes: DataFrame) -> DataFrame:
     key = ["key1", "key2", "n"]
     copies = stored(sets.select("doc_id", *key).join(classes.where("rows > 1"), key).where("doc_id > first").select("doc_id", *key), "ngram-copies")
     copied = may_be_among(copies.select("doc_id"))(F.col("doc_id"))
-    return sets.where(~copied).union(sets.where(copied).join(copies, ["doc_id", *key], "left_anti").select(sets.columns))
+    return sets.where(~copied).union(sets.where(copied).join(broadcast_if_small(copies), ["doc_id", *key], "left_anti").select(sets.columns))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridepulse.sources.storage import shared_root
 
@@ -17,3 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Marks a stored table of ids for broadcast if it has at most ``rows`` rows; a larger one is joined by shuffle."""
+    return F.broadcast(table) if table.count() <= rows else table
