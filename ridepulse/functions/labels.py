@@ -17,6 +17,9 @@ PAYMENT_NOT_CAPTURED = "not captured"
 # Display order of payment types in the trip-mix chart.
 PAYMENT_TYPE_ORDER = (PAYMENT_NOT_CAPTURED, PAYMENT_FREE, PAYMENT_PASS, PAYMENT_PAY)
 
+# Display order of the two segments of the active-users chart.
+ACTIVITY_ORDER = ("inactive_users", "active_users")
+
 # Rider recency segments, in the order their rules are tried.
 NEW_USER = "New User"
 RETURNING_USER = "Returning User"
@@ -46,6 +49,12 @@ COUPON_SENTINEL = "NULL"
 TITLE_WHITESPACE = " \t\r\n"
 
 
+def fixed_position(category: Column | str, order: tuple[str, ...]) -> Column:
+    """Place of a category in a fixed display order, from 1; null for any other value."""
+    place = F.array_position(F.array(*map(F.lit, order)), col(category))
+    return F.nullif(place, F.lit(0)).cast("int")
+
+
 def payment_type(method: Column | str = "payment_method") -> Column:
     m = col(method)
     return (

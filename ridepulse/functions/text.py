@@ -13,6 +13,11 @@ def thousands(value: Column | str) -> Column:
     return F.format_number(F.round(col(value), 0), 0)
 
 
+def percent(value: Column | str) -> Column:
+    """Share as a percentage with one decimal ('12.5%'); shares over 1 go beyond 100%, null stays null."""
+    return F.concat(F.format_number(F.round(col(value) * 100, 1), 1), F.lit("%"))
+
+
 def dollars(value: Column | str) -> Column:
     """'$' plus comma-separated value with exactly two decimals ('$1,234.50')."""
     v = F.round(col(value), 2)

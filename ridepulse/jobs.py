@@ -167,7 +167,7 @@ def riding_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return catalog.user_lifetime_summary(t.users, t.trips, t.passes, t.feedback)
+    return catalog.user_lifetime_summary(t.users, t.rides, t.purchases, t.feedback)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

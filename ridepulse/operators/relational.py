@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def attach_market(df: DataFrame, market_map: DataFrame, city_col: str, out_col: str = "market") -> DataFrame:
+def attach_market(
+    df: DataFrame, market_map: DataFrame, city_col: str, out_col: str = "market", unknown: str | None = None
+) -> DataFrame:
     """Left-join the market of each sheet line whose City equals ``city_col`` exactly.
 
-    A city on two lines yields one row per line; no match or a null city gives null.
+    A city on two lines yields one row per line; no match or a null city gives ``unknown``.
     The sheet is a fixed-size lookup (it does not grow with the data), so the planner
     broadcasts it from its file-size estimate; nothing forces a broadcast here.
     """
     lookup = market_map.select(F.col("City").alias("_lookup_city"), F.col("Market").alias(out_col))
-    return df.join(lookup, df[city_col] == lookup["_lookup_city"], "left").drop("_lookup_city")
+    joined = df.join(lookup, df[city_col] == lookup["_lookup_city"], "left").drop("_lookup_city")
+    return joined if unknown is None else joined.withColumn(out_col, F.coalesce(out_col, F.lit(unknown)))
 
 
 def newest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -70,13 +73,13 @@ def top_n_with_ties(df: DataFrame, n: int | None, order_col: str, bucket: Column
     return present.join(F.broadcast(cutoff), F.col(order_col) >= F.col("_cutoff")).drop("_cutoff")
 
 
-def keep_latest_period(df: DataFrame, period_col: str) -> DataFrame:
-    """Rows whose period equals the table-wide greatest period.
+def keep_latest_period(df: DataFrame, period_col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows whose period equals the greatest period of their group, or of the whole table without ``keys``.
 
     Meant for aggregated rows (periods times a fixed catalogue): one window over them
     finds the maximum, so the input that produced them is not read a second time.
     """
-    latest = F.max(period_col).over(Window.partitionBy())
+    latest = F.max(period_col).over(Window.partitionBy(*keys))
     return df.withColumn("_latest", latest).where(F.col(period_col) == F.col("_latest")).drop("_latest")
 
 
@@ -96,6 +99,15 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
     return df.withColumn(out, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
+def display_position(keys: Sequence[str], sort: str, category: str) -> Column:
+    """Place, from 1, at which a category first appears in each group when its rows are sorted by ``sort``.
+
+    ``sort`` holds one value per category, as a total does; equal ones go by the category's name. Meant for
+    aggregated rows.
+    """
+    return F.dense_rank().over(Window.partitionBy(*keys).orderBy(sort, category)).cast("int")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null equals null; keeps one copy of each key column."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])

@@ -25,14 +25,15 @@ def filter_options(users: DataFrame, trips: DataFrame) -> DataFrame:
     return values.select("kind", "value", position.cast("int").alias("position"))
 
 
-def user_lifetime_summary(users: DataFrame, trips: DataFrame, passes: DataFrame, feedback: DataFrame) -> DataFrame:
+def user_lifetime_summary(users: DataFrame, rides: DataFrame, purchases: DataFrame, feedback: DataFrame) -> DataFrame:
     """One row per user: trips, first and last trip time, money spent on trips, pass
-    purchases and money, ratings and mean grade. Rows repeated only because a city is
-    on two sheet lines are counted once."""
+    purchases and money, ratings and mean grade.
+
+    ``rides`` and ``purchases`` hold each trip and purchase once (see ``RideTables``), so a city on two
+    sheet lines doubles neither.
+    """
     t = (
-        trips.drop("market")
-        .distinct()
-        .where(F.col("user_id").isNotNull())
+        rides.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),
@@ -46,8 +47,7 @@ def user_lifetime_summary(users: DataFrame, trips: DataFrame, passes: DataFrame,
         )
     )
     p = (
-        passes.distinct()
-        .groupBy("user_id")
+        purchases.groupBy("user_id")
         .agg(F.count_distinct("create_time").alias("pass_purchases"), sum0("money").alias("pass_money"))
     )
     f = (
@@ -88,7 +88,7 @@ t AS (
 ),
 p AS (
   SELECT user_id, count(DISTINCT create_time) AS pass_purchases, coalesce(sum(money), 0) AS pass_money
-  FROM (SELECT DISTINCT * FROM passes) GROUP BY user_id
+  FROM (SELECT DISTINCT * EXCLUDE (market) FROM passes) GROUP BY user_id
 ),
 f AS (
   SELECT user_id, count(DISTINCT id) AS ratings, avg(grade) AS avg_grade

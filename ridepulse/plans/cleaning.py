@@ -210,8 +210,16 @@ def days_since_previous_trip(
 def clean_trips(merged: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int | None = 2018) -> DataFrame:
     """The trips table: merged trips of one calendar year with calendar buckets,
     payment type, the rider's join date and city, rider history and start market."""
-    t = merged.where(in_year("trip_time", year)) if year is not None else merged.where(F.col("trip_time").isNotNull())
-    return add_rider_history(t, users_base, market_map)
+    return add_rider_history(_in_calendar(merged, year), users_base, market_map)
+
+
+def _in_calendar(merged: DataFrame, year: int | None) -> DataFrame:
+    return merged.where(in_year("trip_time", year)) if year is not None else merged.where(F.col("trip_time").isNotNull())
+
+
+def dated_trips(merged: DataFrame, year: int | None = 2018) -> DataFrame:
+    """The trips of the trips table, each once: merged trips of one calendar year with their calendar columns."""
+    return add_trip_calendar(_in_calendar(merged, year))
 
 
 def add_rider_history(merged: DataFrame, users_base: DataFrame, market_map: DataFrame) -> DataFrame:

@@ -74,14 +74,16 @@ def pass_sales(
     )
 
 
-def pass_conversion(subscriptions: DataFrame, grain: str = "week") -> DataFrame:
+def pass_conversion(subscriptions: DataFrame, grain: str = "week", by_market: bool = False) -> DataFrame:
     """Auto-renewing subscriptions that started with a free week, by first start period:
     how many went on to a paid period."""
     rows = subscriptions.where((F.col("auto_renew") == "Yes") & (F.col("free_week") == "Yes"))
-    agg = rows.groupBy(F.col(period(SUBSCRIPTION_PERIOD, grain)).alias("time_dimension")).agg(
+    mkeys = ["market"] if by_market else []
+    agg = rows.groupBy(*mkeys, F.col(period(SUBSCRIPTION_PERIOD, grain)).alias("time_dimension")).agg(
         F.count(F.lit(1)).alias("passes"), count_where(F.col("paid_passes") > 0).alias("converted")
     )
     return agg.select(
+        *mkeys,
         "time_dimension",
         "passes",
         "converted",

@@ -78,11 +78,12 @@ def trip_distribution(
     market: str | None = ANY,
     by_market: bool = False,
     null_is_trip: bool = False,
+    max_trips: int | None = None,
 ) -> DataFrame:
     """Histogram of distinct orders per cohort user (from the trips table, any market).
 
     Users who never rode are in the 0 bucket; ``null_is_trip=True`` counts them as one
-    trip instead. Shares sum to 1 per cohort.
+    trip instead. Shares sum to 1 per cohort; ``max_trips`` cuts the result after they are computed.
     """
     keys = (["market"] if by_market else []) + ["time_dimension"]
     cohort = cohort_users(users, grain, market, by_market).select(*keys, "user_id")
@@ -101,6 +102,8 @@ def trip_distribution(
         .agg(F.count(F.lit(1)).alias("riders"))
     )
     hist = with_group_total(hist, keys, "riders", "total_riders")
+    if max_trips is not None:
+        hist = hist.where(F.col("total_trips") <= max_trips)
     return hist.select(
         *keys, "total_trips", "riders", "total_riders", ratio("riders", "total_riders").alias("percent_riders")
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.plans import cleaning
+from ridepulse.sources import storage
 from ridepulse.sources.raw import RawExports, read_raw_exports
 
 # Period column of each table for each time grain.
@@ -39,10 +40,10 @@ class RideTables:
         return cls(read_raw_exports(spark, directory), **kwargs)
 
     def materialize(self, *names: str) -> "RideTables":
-        """Checkpoints the named tables to the shared checkpoint folder, so several
-        reports built from them reuse one computed copy with a short lineage."""
+        """Writes the named tables as Parquet under the shared folder and reads them back, so several
+        reports built from them reuse one computed copy and each reads only its columns."""
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint()
+            self.__dict__[name] = storage.written_once(getattr(self, name), name)
         return self
 
     @cached_property
@@ -61,6 +62,16 @@ class RideTables:
     def merged_trips(self) -> DataFrame:
         return cleaning.merge_trip_extracts(self.raw.trip_extracts, self.raw.trip_layouts)
 
+    @cached_property
+    def rides(self) -> DataFrame:
+        """One row per trip, for reports that follow riders whatever the market: no market, no rider history."""
+        return cleaning.dated_trips(self.merged_trips, self.year)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """Distinct rows of the passes table without the buyer's market, so each purchase once."""
+        return self.passes.drop("market").distinct()
+
     @cached_property
     def trips(self) -> DataFrame:
         return cleaning.clean_trips(self.merged_trips, self.users_base, self.market_map, self.year)

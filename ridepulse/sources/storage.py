@@ -90,6 +90,13 @@ def publish_csv(df: DataFrame, root: str, name: str, run_id: str) -> int:
     return count
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder for intermediate tables and returns the table read back."""
+    path = f"{shared_root(df.sparkSession)}/intermediate/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str:
     """Folder of the newest published version of ``name``."""
     markers = spark.read.parquet(f"{root}/{MARKERS}/{name}")
