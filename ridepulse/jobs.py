@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.plans import (
     approx,
+    campaigns,
     catalog,
+    charts,
     coupons,
     feedback,
     funnel,
@@ -24,6 +26,7 @@ from ridepulse.plans import (
     passes,
     quality,
     refresh,
+    regions,
     retention,
     revenue,
     usage,
@@ -377,6 +380,43 @@ def trip_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.trip_demand_forecast(_tables(spark, data_dir).trips)
 
 
+# Operations, campaigns and money by cohort -----------------------------------------------
+
+def ops_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return regions.ops_region_rollup(t.rides, t.market_map)
+
+
+def pass_ride_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return passes.pass_ride_value(t.rides, t.purchases)
+
+
+def return_after_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return feedback.return_after_rating(t.feedback, t.rides)
+
+
+def coupon_incremental_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return coupons.coupon_incremental_trips(t.users, t.rides)
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return retention.cohort_lifetime_value(t.users, t.rides, t.purchases)
+
+
+def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return campaigns.campaign_audience(t.raw.users, t.users_base, t.rides, t.market_map)
+
+
+def reconcile_user_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.reconcile_user_trips(t.users_base, t.merged_trips)
+
+
 # Publishing ------------------------------------------------------------------------------
 
 def refresh_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,6 +429,10 @@ def refresh_report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_report_exports(spark, read_raw_exports(spark, data_dir), f"{root}/exports")
 
 
+def refresh_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.refresh_chart_data(spark, _tables(spark, data_dir), f"{storage.shared_root(spark)}/charts")
+
+
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the by-market conversion funnel as CSV and returns the report itself."""
     root = storage.shared_root(spark)

@@ -57,6 +57,11 @@ FEEDBACK_COLUMNS = (
 
 REGISTERED_STATES = (1, 2, 11)
 
+# Columns of the users export that decide which record is a user's newest; their order breaks ties.
+USER_RECORD_COLUMNS = (
+    "userid", "createtime", "state", "is_bind_card", "user_city", "total_trips", "first_trip", "last_trip",
+)
+
 # Rows of one rider at the same time with the same order id are versions of one trip;
 # these columns order them so that the result does not depend on file order.
 TRIP_TIE_BREAK = (
@@ -79,9 +84,7 @@ def newest_user_records(raw_users: DataFrame, shift: int = 12, registered_states
     ``download_date`` is the sign-up timestamp moved back ``shift`` hours; the join date
     and the week, month and year starts come from it. Funnel flags are 0/1 integers.
     """
-    used = raw_users.select(
-        "userid", "createtime", "state", "is_bind_card", "user_city", "total_trips", "first_trip", "last_trip"
-    )
+    used = raw_users.select(*USER_RECORD_COLUMNS)
     # Only the columns the table keeps take part, so the scan reads nothing else; two
     # records that tie on the sign-up time and differ only elsewhere give equal rows.
     newest = newest_per_key(used, "userid", "createtime")

@@ -84,3 +84,48 @@ pieces AS (
 )
 SELECT market, time_dimension, tag, count(*) AS mentions, count(DISTINCT user_id) AS raters
 FROM pieces WHERE tag <> '' GROUP BY ALL"""
+
+
+def rode_again(ratings: DataFrame, rides: DataFrame, window_days: int = 28) -> DataFrame:
+    """The ids of ``ratings`` (``id``, ``user_id``, ``feedback_time``) followed by a trip within ``window_days``.
+
+    Trips are reduced to a rider's days with the time of each day's last trip. Days and ratings meet in
+    stretches of the calendar as long as the window, a rating in the two that its window touches. So the
+    rows that meet stay few for each rating, and a rider who rides every day is split over many keys.
+    """
+    stretch = lambda day: F.floor(F.unix_date(day) / window_days)
+    days = (
+        rides.where("user_id is not null")
+        .groupBy("user_id", "trip_date")
+        .agg(F.max("trip_time").alias("_last"))
+        .withColumn("_stretch", stretch("trip_date"))
+    )
+    rated = ratings.where("user_id is not null").select("id", "user_id", "feedback_time", F.col("feedback_time").cast("date").alias("_day")).distinct()
+    rated = rated.withColumn("_stretch", F.explode(F.array(stretch("_day"), stretch("_day") + 1)))
+    # The day's last trip is after the rating whenever the day itself is later.
+    follows = (F.col("_last") > F.col("feedback_time")) & (F.datediff("trip_date", "_day") <= window_days)
+    return rated.join(days, ["user_id", "_stretch"]).where(follows).select("id").distinct()
+
+
+def return_after_rating(feedback: DataFrame, rides: DataFrame, window_days: int = 28) -> DataFrame:
+    """Share of raters who ride again within ``window_days``, by home market and grade.
+
+    Each rating counts once per market of its author. Ratings close to the end of the data count too.
+    """
+    ratings = feedback.where("user_id is not null").select("market", "grade", "id", "user_id", "feedback_time").dropDuplicates(["market", "id"])
+    back = rode_again(ratings, rides, window_days).withColumn("_back", F.lit(1))
+    out = ratings.join(back, "id", "left").groupBy("market", "grade").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count("_back").alias("returned")
+    )
+    return out.withColumn("return_rate", ratio("returned", "ratings"))
+
+
+RETURN_AFTER_RATING_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+r AS (SELECT DISTINCT market, grade, id, user_id, feedback_time, feedback_date FROM feedback WHERE user_id IS NOT NULL),
+b AS (
+  SELECT *, EXISTS (SELECT 1 FROM trips_2018 t WHERE t.user_id = r.user_id AND t.trip_time > r.feedback_time
+    AND t.trip_date <= r.feedback_date + 28) AS back FROM r
+)
+SELECT market, grade, count(*) AS ratings, count(*) FILTER (WHERE back) AS returned,
+  count(*) FILTER (WHERE back) / count(*) AS return_rate
+FROM b GROUP BY ALL"""

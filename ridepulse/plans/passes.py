@@ -275,3 +275,57 @@ flags AS (
 SELECT market, trip_week AS time_dimension, covered, count(*) AS trips,
   count(*) FILTER (WHERE trip_payment_type = 'Pass') AS pass_paid
 FROM flags GROUP BY ALL"""
+
+
+def rides_by_purchase(rides: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Pass rides per (pass type, start month) of the purchase that each belongs to; nulls where none covers it.
+
+    Rides are first counted by rider and day, so a join on the rider alone meets at most one row per day
+    of the calendar. Of several purchases that cover a day, the latest started one takes its rides, then
+    the first pass type by name.
+    """
+    days = rides.where(F.col("trip_payment_type") == labels.PAYMENT_PASS).groupBy("user_id", "trip_date").agg(
+        F.count(F.lit(1)).alias("rides"), sum0("price").alias("ride_value")
+    )
+    spans = purchases.select(F.col("user_id").alias("_buyer"), "start_date", "end_date", "pass_type", "start_month").distinct()
+    covered = (F.col("user_id") == F.col("_buyer")) & F.col("trip_date").between(F.col("start_date"), F.col("end_date"))
+    choice = F.struct(-F.unix_date("start_date"), "pass_type")
+    owned = days.join(spans, covered, "left").groupBy("user_id", "trip_date", "rides", "ride_value").agg(
+        F.min_by(F.struct("pass_type", "start_month"), choice).alias("_owner")
+    )
+    return owned.groupBy(F.col("_owner.pass_type").alias("pass_type"), F.col("_owner.start_month").alias("start_month")).agg(
+        F.sum("rides").alias("rides"), F.sum("ride_value").alias("ride_value")
+    )
+
+
+def pass_ride_value(rides: DataFrame, purchases: DataFrame) -> DataFrame:
+    """List price of the rides taken on passes against the money paid for them, by pass type and start month.
+
+    ``rides`` and ``purchases`` hold each trip and purchase once. Rides that no purchase covers form a row
+    without pass type and month, so rides over all rows are all pass rides.
+    """
+    sold = purchases.groupBy("pass_type", "start_month").agg(F.count(F.lit(1)).alias("purchases"), sum0("money").alias("money"))
+    both = sold.unionByName(rides_by_purchase(rides, purchases), allowMissingColumns=True)
+    whole = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    out = both.groupBy("pass_type", "start_month").agg(
+        whole("purchases"), sum0("money").alias("money"), whole("rides"), sum0("ride_value").alias("ride_value")
+    )
+    return out.withColumn("value_ratio", ratio("ride_value", "money"))
+
+
+PASS_RIDE_VALUE_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+p AS (SELECT DISTINCT * EXCLUDE (market) FROM passes),
+r AS (SELECT row_number() OVER () AS ride, user_id, trip_date, coalesce(price, 0) AS price
+  FROM trips_2018 WHERE trip_payment_type = 'Pass'),
+owned AS (
+  SELECT ride, r.price AS ride_price, pass_type, start_month,
+    row_number() OVER (PARTITION BY ride ORDER BY start_date DESC, pass_type) AS choice
+  FROM r LEFT JOIN p ON r.user_id = p.user_id AND trip_date BETWEEN start_date AND end_date
+),
+both_sides AS (
+  SELECT pass_type, start_month, 1 AS purchases, money, 0 AS rides, 0 AS ride_value FROM p
+  UNION ALL SELECT pass_type, start_month, 0, 0, 1, ride_price FROM owned WHERE choice = 1
+)
+SELECT pass_type, start_month, CAST(sum(purchases) AS BIGINT) AS purchases, sum(money) AS money,
+  CAST(sum(rides) AS BIGINT) AS rides, sum(ride_value) AS ride_value, sum(ride_value) / nullif(sum(money), 0) AS value_ratio
+FROM both_sides GROUP BY ALL"""

@@ -244,3 +244,44 @@ WHERE City IS NULL OR Market IS NULL OR Ops_Region IS NULL OR Launched IS NULL
 UNION ALL SELECT City, Market, 'repeated' FROM lines WHERE copies > 1
 UNION ALL SELECT City, Market, 'multi_market' FROM lines WHERE City IN (SELECT City FROM multi)
 """
+
+
+def reconcile_user_trips(users_base: DataFrame, merged_trips: DataFrame) -> DataFrame:
+    """Users whose trip count, first or last trip date differs between the users export and the trip extracts.
+
+    Both sources are stacked and grouped once by user. A user missing on one side has 0 trips and no dates
+    there; a null date equals a null date.
+    """
+    exported = users_base.select(
+        "user_id", F.lit(True).alias("known"), F.col("total_trips").cast("bigint").alias("export_trips"),
+        F.col("first_trip").alias("export_first"), F.col("last_trip").alias("export_last"),
+    )
+    # By order first: a trip exported in two versions is one trip, and no task gathers one user's trips.
+    orders = merged_trips.where("user_id is not null").groupBy("user_id", "order_id").agg(F.min("trip_time").alias("_first"), F.max("trip_time").alias("_last"))
+    extracted = orders.groupBy("user_id").agg(
+        F.count("order_id").alias("extract_trips"),
+        F.min("_first").cast("date").alias("extract_first"),
+        F.max("_last").cast("date").alias("extract_last"),
+    )
+    count = lambda c: F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+    both = exported.unionByName(extracted, allowMissingColumns=True).groupBy("user_id").agg(
+        F.coalesce(F.max("known"), F.lit(False)).alias("known"), count("export_trips"), count("extract_trips"),
+        *(F.max(c).alias(c) for c in ("export_first", "extract_first", "export_last", "extract_last")),
+    )
+    equal = [F.col(f"export_{c}").eqNullSafe(F.col(f"extract_{c}")) for c in ("trips", "first", "last")]
+    return both.where(~(equal[0] & equal[1] & equal[2]))
+
+
+RECONCILE_USER_TRIPS_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+e AS (
+  SELECT user_id, count(DISTINCT order_id) AS n, CAST(min(trip_time) AS DATE) AS first, CAST(max(trip_time) AS DATE) AS last
+  FROM merged_trips WHERE user_id IS NOT NULL GROUP BY user_id
+),
+j AS (
+  SELECT coalesce(u.user_id, e.user_id) AS user_id, u.user_id IS NOT NULL AS known,
+    CAST(coalesce(u.total_trips, 0) AS BIGINT) AS export_trips, coalesce(e.n, 0) AS extract_trips,
+    u.first_trip AS export_first, e.first AS extract_first, u.last_trip AS export_last, e.last AS extract_last
+  FROM users_base u FULL JOIN e ON u.user_id = e.user_id
+)
+SELECT * FROM j WHERE export_trips <> extract_trips OR export_first IS DISTINCT FROM extract_first
+  OR export_last IS DISTINCT FROM extract_last"""

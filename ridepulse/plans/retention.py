@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions.aggregates import count_distinct_with_null, ratio
+from ridepulse.functions.aggregates import count_distinct_with_null, money_collected, ratio, sum0
 from ridepulse.functions.predicates import ANY, matches
 from ridepulse.operators.relational import null_safe_join, running_total, with_group_total
 from ridepulse.plans.cleaning import CLEAN_TABLES_SQL
@@ -262,3 +262,48 @@ hist AS (
   FROM reg r LEFT JOIN firsts f ON r.user_id = f.user_id GROUP BY ALL
 )
 SELECT market, days, users, users / sum(users) OVER (PARTITION BY market) AS share FROM hist"""
+
+
+def cohort_lifetime_value(users: DataFrame, rides: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Money that each cohort has brought in per user, week by week after joining, trips and passes together.
+
+    A cohort is a home market and week of joining. ``rides`` and ``purchases`` hold each trip and purchase
+    once; money from before the week of joining is left out. Weeks without a trip or purchase have no row.
+    """
+    cohort = cohort_users(users, "week", None, by_market=True).select("market", "time_dimension", "user_id")
+    sizes = cohort.groupBy("market", "time_dimension").agg(F.count(F.lit(1)).alias("users"))
+    ridden = rides.groupBy("user_id", F.col("trip_week").alias("_week")).agg(money_collected().alias("trip_money"))
+    bought = purchases.where("pay_date is not null").groupBy("user_id", F.col("pay_week").alias("_week")).agg(sum0("money").alias("pass_money"))
+    spent = ridden.unionByName(bought, allowMissingColumns=True)
+    offset = (F.datediff("_week", "time_dimension") / 7).cast("int")
+    weeks = (
+        cohort.join(spent, "user_id")
+        .where(F.col("_week") >= F.col("time_dimension"))
+        .groupBy("market", "time_dimension", offset.alias("period_offset"))
+        .agg(sum0("trip_money").alias("trip_money"), sum0("pass_money").alias("pass_money"))
+        .withColumn("_money", F.col("trip_money") + F.col("pass_money"))
+    )
+    total = running_total(weeks, ["market", "time_dimension"], "period_offset", "_money", "_total")
+    return null_safe_join(total, sizes, ["market", "time_dimension"]).select(
+        "market", "time_dimension", "period_offset", "users", "trip_money", "pass_money", ratio("_total", "users").alias("value_per_user")
+    )
+
+
+COHORT_LIFETIME_VALUE_SQL = "WITH " + CLEAN_TABLES_SQL + """,
+c AS (
+  SELECT DISTINCT market, start_week, user_id FROM users
+  WHERE has_registered = 1 AND download_date >= TIMESTAMP '2018-01-01'
+),
+n AS (SELECT market, start_week, count(*) AS users FROM c GROUP BY ALL),
+m AS (
+  SELECT user_id, trip_week AS week, coalesce(balance, 0) + coalesce(credit_balance, 0) + coalesce(receipts, 0) AS trip_money,
+    0 AS pass_money FROM trips_2018
+  UNION ALL SELECT user_id, pay_week, 0, money FROM (SELECT DISTINCT * EXCLUDE (market) FROM passes) WHERE pay_date IS NOT NULL
+),
+w AS (
+  SELECT market, start_week, CAST((week - start_week) / 7 AS INTEGER) AS period_offset, sum(trip_money) AS trip_money,
+    sum(pass_money) AS pass_money FROM c JOIN m USING (user_id) WHERE week >= start_week GROUP BY ALL
+)
+SELECT w.market, w.start_week AS time_dimension, period_offset, users, trip_money, pass_money,
+  sum(trip_money + pass_money) OVER (PARTITION BY w.market, w.start_week ORDER BY period_offset) / users AS value_per_user
+FROM w JOIN n ON w.market IS NOT DISTINCT FROM n.market AND w.start_week = n.start_week"""
