@@ -3,6 +3,9 @@ extract without rebuilding the trips table."""
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +62,15 @@ def export_batches(raw_users: DataFrame) -> list[tuple[str, DataFrame]]:
     return batches
 
 
+class Merge(NamedTuple):
+    """What a new extract does to a trips table: rows of other riders, and those of riders with new trips
+    before and after."""
+
+    untouched: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
 def merge_new_extract(
     trips: DataFrame,
     extract: DataFrame,
@@ -67,7 +79,15 @@ def merge_new_extract(
     year: int = 2018,
     layout: str | None = None,
 ) -> DataFrame:
-    """Adds the rows of a new trip extract to an existing trips table.
+    """A trips table with the rows of a new trip extract added to it; see ``plan_merge``."""
+    merge = plan_merge(trips, extract, users_base, market_map, year, layout)
+    return merge.untouched.unionByName(merge.after)
+
+
+def plan_merge(
+    trips: DataFrame, extract: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int = 2018, layout: str | None = None
+) -> Merge:
+    """What the rows of a new trip extract change in an existing trips table.
 
     Only riders who gain new rows are recomputed (their stored rows plus the new ones
     get fresh day gaps); every other row passes through unchanged. Rows already in the
@@ -84,29 +104,42 @@ def merge_new_extract(
     touched = new.select(F.col("user_id").alias("_touched")).distinct()
     hit = trips["user_id"].eqNullSafe(touched["_touched"])
     untouched = trips.join(touched, hit, "left_anti")
-    history = trips.join(touched, hit, "left_semi").select(*cleaning.MERGED_TRIP_COLUMNS).unionByName(new).distinct()
-    refreshed = cleaning.add_rider_history(history, users_base, market_map)
-    return untouched.select(*cleaning.TRIP_COLUMNS).unionByName(refreshed)
+    before = trips.join(touched, hit, "left_semi").select(*cleaning.TRIP_COLUMNS)
+    history = before.select(*cleaning.MERGED_TRIP_COLUMNS).unionByName(new).distinct()
+    return Merge(untouched.select(*cleaning.TRIP_COLUMNS), before, cleaning.add_rider_history(history, users_base, market_map))
 
 
 class TripStore:
-    """The published trips table, to which new extracts are merged one by one."""
+    """The published trips table, kept by month, to which new extracts are merged one by one."""
+
+    PART = "trip_month"
 
     def __init__(self, root: str, name: str = "trips"):
         self.root, self.name = root, name
 
-    def publish(self, trips: DataFrame) -> int:
-        return storage.publish_parquet(trips, self.root, self.name, storage.new_run_id())
+    def publish(self, trips: DataFrame) -> dict[str, str]:
+        """Publishes a whole table; returns the folder of each month."""
+        return storage.publish_parts(trips, self.root, self.name, self.PART)
 
     def trips(self, spark: SparkSession) -> DataFrame:
-        return storage.read_published(spark, self.root, self.name)
+        return storage.read_parts(spark, self.root, self.name)
 
     def merge(
         self, extract: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int = 2018, layout: str | None = None
-    ) -> int:
-        """Merges an extract into the newest version and publishes the result as the next one."""
-        stored = self.trips(extract.sparkSession)
-        return self.publish(merge_new_extract(stored, extract, users_base, market_map, year, layout))
+    ) -> list[dt.date]:
+        """Merges an extract into the newest version; returns the months it changed, the only ones written.
+
+        A month changes if it gains trips, or if a rider's first trip after a new one lies in it, since that
+        trip's day gap changes. Without any such month no new version is published.
+        """
+        merge = plan_merge(self.trips(extract.sparkSession), extract, users_base, market_map, year, layout)
+        after = storage.written_once(merge.after, f"{self.name}-merge")
+        changed = after.exceptAll(merge.before).select(self.PART).distinct()
+        months = sorted(r[0] for r in changed.collect())  # as many as the calendar has
+        if months:
+            rows = merge.untouched.unionByName(after).where(F.col(self.PART).isin(months))
+            storage.publish_parts(rows, self.root, self.name, self.PART, months)
+        return months
 
 
 # Independent SQL (DuckDB): after every merge, the tables equal a full rebuild.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+import builders
 from ridepulse.plans import cleaning, funnel, refresh
 from ridepulse.plans.tables import RideTables
 from ridepulse.sources import storage
 from ridepulse.sources.raw import read_csv_export, read_raw_exports
 from ridepulse.sources.schemas import RIDE_FEEDBACK, RIDER_EXPORT
+from ridepulse.streaming import incremental
 
 
 def _bag(df):
@@ -118,3 +121,37 @@ def test_csv_exports_clean_like_parquet(spark, sf0001):
     assert _bag(from_csv.trips) == _bag(from_parquet.trips)
     assert _bag(from_csv.passes) == _bag(from_parquet.passes)
     assert from_csv.feedback.count() == from_parquet.feedback.count()
+
+
+def test_merges_write_only_the_months_they_change(spark, tmp_path):
+    """Made-up trips of two riders in four months; a week of new ones arrives."""
+    def trip(order_id, user_id, time):
+        return dict(order_id=order_id, user_id=user_id, local_time=time, start_city="Arden", price=1.0)
+
+    old = [trip(1, 1, "2018-01-10T08:00:00"), trip(2, 1, "2018-02-10T08:00:00"), trip(3, 1, "2018-03-10T08:00:00"), trip(4, 2, "2018-04-10T08:00:00")]
+    new = [trip(2, 1, "2018-02-10 08:00:00"), trip(5, 1, "2018-02-12 08:00:00"), trip(6, None, "2018-05-01 08:00:00")]
+    users = [dict(userid=1, createtime="2018-01-02 18:00:00", state=1, user_city="Arden")]
+    tables = RideTables(builders.exports(spark, users, old, [("Arden", "Arden", "North", dt.date(2017, 6, 1))]))
+    store = incremental.TripStore(str(tmp_path))
+    before = store.publish(tables.trips)
+    reader = store.trips(spark)
+    extract = builders.trips(spark, new)
+
+    # March holds the first trip after a new one; its day gap changes.
+    assert store.merge(extract, tables.users_base, tables.market_map) == [dt.date(2018, m, 1) for m in (2, 3, 5)]
+    _, after = storage._manifest(spark, str(tmp_path), "trips")
+    assert {m for m in before if after[m] == before[m]} == {"2018-01-01", "2018-04-01"}
+    assert {r.order_id: r.time_since_last_trip for r in store.trips(spark).collect()} == {1: None, 2: 31, 5: 2, 3: 26, 4: None, 6: None}
+    assert {r.order_id for r in reader.collect()} == {1, 2, 3, 4}  # who read the old version still can
+
+    assert store.merge(extract, tables.users_base, tables.market_map) == []
+    assert storage._manifest(spark, str(tmp_path), "trips")[1] == after
+
+
+def test_parts_without_rows_are_left_out(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "n int, p string")
+    storage.publish_parts(rows, str(tmp_path), "t", "p")
+    storage.publish_parts(rows.where("p = 'c'"), str(tmp_path), "t", "p", ["a", None])
+    assert [tuple(r) for r in storage.read_parts(spark, str(tmp_path), "t").collect()] == [(3, "b")]
+    storage.publish_parts(rows.limit(0), str(tmp_path), "t", "p", ["b"])
+    assert storage.read_parts(spark, str(tmp_path), "t").count() == 0
