@@ -17,6 +17,7 @@ from ridepulse.plans import (
     campaigns,
     catalog,
     charts,
+    comments,
     coupons,
     feedback,
     funnel,
@@ -397,6 +398,10 @@ def return_after_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.return_after_rating(t.feedback, t.rides)
 
 
+def comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comments.comment_themes(_tables(spark, data_dir).feedback)
+
+
 def coupon_incremental_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return coupons.coupon_incremental_trips(t.users, t.rides)
