@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridepulse.llm.stored import stored
-from ridepulse.llm.tokens import vocabulary_path, word_encoder
+from ridepulse.llm.tokens import WordEncoder, vocabulary_path
 from ridepulse.llm.words import STEP_BYTES, map_texts
 
 SEQUENCE_TOKENS = 2048
@@ -75,16 +75,19 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, size: int = SEQUENCE_TOK
     ``chunk`` is the task that made the piece and ``place`` its number among that task's pieces of the
     same length. A null text is empty: one piece that holds the end-of-text token alone.
     """
+    encoder: list[WordEncoder] = []  # the task's own, so that an idle worker holds no words
     seen: dict[int, np.ndarray] = {}
 
     def cut(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
+        if not encoder:
+            encoder.append(WordEncoder(vocabulary_file))
         chunk = TaskContext.get().partitionId()
         if chunk not in seen:
             seen.clear()
             seen[chunk] = np.zeros(size + 1, np.int64)
         out: list[list[int]] = [[] for _ in range(7)]
         end = np.array([END_OF_TEXT], "<u4").tobytes()
-        for doc_id, ids in zip(rows.column("doc_id").to_pylist(), word_encoder(vocabulary_file).encode(texts)):
+        for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder[0].encode(texts)):
             ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at : at + 4 * size]

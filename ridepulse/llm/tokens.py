@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
@@ -22,7 +21,7 @@ _ODD = re.compile(r"[^\x21-\x7e¡-įı-˿]")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-¾]|(?:[^\w\s]|_)+")
 #: Words kept, and most bytes that they and their ids take. Beyond, only words met again since the last
 #: time stay, at most half of these.
-_KNOWN_WORDS, _KNOWN_BYTES = 400_000, 32_000_000
+_KNOWN_WORDS, _KNOWN_BYTES = 200_000, 16_000_000
 #: Parts of new words encoded together.
 _LOT = 20_000
 
@@ -100,9 +99,3 @@ class WordEncoder:
         for word, end in zip(words, (4 * part_ends[np.cumsum([x.count(" ") for x in lines]) - 1]).tolist()):
             self.known[word] = data[begin:end]
             begin = end
-
-
-@lru_cache(maxsize=1)
-def word_encoder(vocabulary_file: str) -> WordEncoder:
-    """The process's encoder: tasks that follow each other in one worker share the words it knows."""
-    return WordEncoder(vocabulary_file)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,17 +28,23 @@ STEP_BYTES = 1 << 19
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], step: int = STEP_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cuts Arrow batches into slices of about ``step`` bytes and gives each with its texts (null: empty)."""
+    """Cuts Arrow batches into slices of about ``step`` bytes and gives each with its texts (null: empty).
+
+    Only one slice's texts are copied at a time.
+    """
     for batch in batches:
-        texts = [x or b"" for x in batch.column("text").to_pylist()]
         start = size = 0
-        for i, x in enumerate(texts):
-            if size and size + len(x) > step:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(x)
-        if texts:
-            yield batch.slice(start), texts[start:]
+        cuts = []
+        for i, length in enumerate(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()):
+            if size and size + length > step:
+                cuts.append(i)
+                size = 0
+            size += length
+        for end in [*cuts, batch.num_rows]:
+            if end > start:
+                rows = batch.slice(start, end - start)
+                yield rows, [x or b"" for x in rows.column("text").to_pylist()]
+            start = end
 
 
 def map_texts(docs: DataFrame, per_slice: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch | None], schema: str, step: int = STEP_BYTES, whole_rows: bool = False) -> DataFrame:
