@@ -9,6 +9,7 @@ their pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from ridepulse.llm.hash_arrays import HashArrays, new_folder, shard_of, write_shard
 from ridepulse.llm.labelled import id_remainder
 from ridepulse.llm.stored import stored
-from ridepulse.llm.words import LOWER, STEP_BYTES, WordRuns, map_texts, mixed, unmixed
+from ridepulse.llm.words import LOWER, STEP_BYTES, WordRuns, map_texts, mixed, text_slices, unmixed
 
 #: Keys of what stands before a text's first word and after its last.
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Training tokens for each shard of the arrays.
 SHARD_TOKENS = 1_000_000
+#: Distinct words and pairs that a task holds before it passes their counts on.
+_COUNTED = 2_500_000
 _LOW = np.uint64((1 << 32) - 1)
 
 
@@ -81,20 +84,38 @@ class WordModel(NamedTuple):
         )
 
 
+def _summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their summed counts."""
+    keys, n = (np.concatenate(x) for x in zip(*counted))
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[begin], np.add.reduceat(n, begin)
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """Counts ``n`` of words (``pair`` false) and of pairs of neighbours by ``key``, summed over a few MB of text each."""
+    """Counts ``n`` of words (``pair`` false) and of pairs of neighbours by ``key``, summed over several MB of text."""
 
-    def count(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        keys, _, before = tokens(texts)
-        words, n = np.unique(keys, return_counts=True)
-        pairs, m = np.unique(pair_keys(before, keys), return_counts=True)
-        return pa.record_batch({
-            "pair": np.repeat([False, True], [len(words), len(pairs)]),
-            "key": np.concatenate([words, pairs]).view(np.int64),
-            "n": np.concatenate([n, m]),
-        })
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: list[tuple[np.ndarray, np.ndarray]] = []
+        pairs: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def report() -> Iterator[pa.RecordBatch]:
+            for pair, counted in ((False, words), (True, pairs)):
+                keys, n = _summed(counted)
+                counted.clear()
+                yield pa.record_batch({"pair": np.full(len(keys), pair), "key": keys.view(np.int64), "n": n})
 
-    return map_texts(docs, count, "pair boolean, key long, n long", STEP_BYTES * 4)
+        for _, texts in text_slices(batches, STEP_BYTES * 4):
+            keys, _, before = tokens(texts)
+            words.append(np.unique(keys, return_counts=True))
+            pairs.append(np.unique(pair_keys(before, keys), return_counts=True))
+            if sum(len(k) for k, _ in words + pairs) > _COUNTED:
+                yield from report()
+        if words:
+            yield from report()
+
+    return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "pair boolean, key long, n long")
 
 
 _NUMBERS = ("n", "kinds", "n1", "n2", "n3", "n4")
@@ -143,12 +164,12 @@ def train(docs: DataFrame) -> WordModel:
     counted = counted.union(every)
     # Spark sums before a shard is loaded whole, in the same shuffle: each word and pair then comes once.
     counted = counted.repartition("shard", "pair").groupBy("shard", "pair", "key").agg(F.sum("n").alias("n"))
-    numbers = counted.groupBy("shard", "pair").applyInArrow(count_shard, _COUNTS_SCHEMA)
-    # The pairs of one word lie in many shards; their totals are summed before they are stored.
-    numbers = stored(numbers.groupBy("role", "key").agg(*(F.sum(c).alias(c) for c in _NUMBERS)), "word-counts")
+    numbers = stored(counted.groupBy("shard", "pair").applyInArrow(count_shard, _COUNTS_SCHEMA), "word-counts")
     words = numbers.where("role = 'word'").select("key", "n")
-    first = numbers.where("role = 'first'").select(F.col("key").alias("half"), F.col("n").alias("total"), "kinds", "n1", "n2")
-    second = numbers.where("role = 'second'").select(F.col("key").alias("half"), F.col("kinds").alias("follows"))
+    first = numbers.where("role = 'first'").groupBy(F.col("key").alias("half")).agg(
+        F.sum("n").alias("total"), *(F.sum(c).alias(c) for c in ("kinds", "n1", "n2"))
+    )
+    second = numbers.where("role = 'second'").groupBy(F.col("key").alias("half")).agg(F.sum("kinds").alias("follows"))
 
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     seen = numbers.where("role = 'first'").agg(*(F.coalesce(F.sum(f"n{i}"), F.lit(0)) for i in range(1, 5))).first()
