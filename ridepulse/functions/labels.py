@@ -105,8 +105,3 @@ def has_coupon(name: Column | str = "coupon_name", sentinel: str = COUPON_SENTIN
     """True for a real coupon: neither null nor the sentinel text."""
     n = col(name)
     return n.isNotNull() & (n != F.lit(sentinel))
-
-
-def yes_no(cond: Column) -> Column:
-    """'Yes' / 'No', null when the condition is null."""
-    return F.when(cond, F.lit("Yes")).when(~cond, F.lit("No"))

@@ -14,8 +14,6 @@ TRIP_TIME_LAYOUTS = {
 }
 TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
 
-GRAINS = ("day", "week", "month", "year")
-
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -62,19 +60,9 @@ def shift_hours(ts: Column | str, hours: int) -> Column:
     return col(ts) - F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    return F.datediff(col(later), col(earlier))
-
-
 def in_year(ts: Column | str, year: int) -> Column:
     """Half-open range on the raw column, so Parquet min/max pruning can use it."""
     c = col(ts)
     return (c >= F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz")) & (
         c < F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
     )
-
-
-def check_grain(grain: str) -> str:
-    if grain not in GRAINS:
-        raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
-    return grain
