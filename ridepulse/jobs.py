@@ -24,12 +24,14 @@ from ridepulse.plans import (
     geo,
     kpis,
     models,
+    monitoring,
     passes,
     quality,
     refresh,
     regions,
     retention,
     revenue,
+    riders,
     usage,
 )
 from ridepulse.plans.tables import RideTables
@@ -43,6 +45,13 @@ def _tables(spark: SparkSession, data_dir: str) -> RideTables:
     return RideTables.from_directory(spark, data_dir)
 
 
+def _published(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publishes ``table`` in the shared folder and reads back the version written."""
+    root, run_id = f"{storage.shared_root(table.sparkSession)}/{folder}", storage.new_run_id()
+    storage.publish_parquet(table, root, name, run_id)
+    return table.sparkSession.read.parquet(storage.version_path(root, name, run_id))
+
+
 # Cleaning ---------------------------------------------------------------------------------
 
 def load_market_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,6 +431,47 @@ def reconcile_user_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_user_trips(t.users_base, t.merged_trips)
 
 
+def campaign_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the split of the push audience and returns the written table."""
+    split = campaigns.campaign_holdout(campaign_audience(spark, data_dir))
+    return _published(split, "campaigns", "campaign_holdout")
+
+
+def pass_offer_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return campaigns.pass_offer_audience(t.users_base, t.rides, t.purchases)
+
+
+# Single riders and changed figures -------------------------------------------------------
+
+def rider_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the event log and returns the written table."""
+    t = _tables(spark, data_dir)
+    log = riders.rider_event_log(t.raw.users, t.merged_trips, t.passes, t.raw.feedback)
+    return _published(log, "riders", "rider_event_log")
+
+
+def rider_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return riders.rider_value_scores(t.rides, t.purchases)
+
+
+def shared_account_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return riders.shared_account_suspects(_tables(spark, data_dir).rides)
+
+
+def market_kpi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitoring.market_kpi_anomalies(monitoring.daily_market_measures(t.users_base, t.rides, t.market_map))
+
+
+def restated_weekly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market weeks of the archives that the recent extract changes."""
+    t = _tables(spark, data_dir)
+    extracts = t.raw.trip_extracts
+    return monitoring.restated_weekly_figures(extracts[:2], extracts[2:], t.market_map, t.raw.trip_layouts)
+
+
 # Publishing ------------------------------------------------------------------------------
 
 def refresh_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,33 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
     return df.withColumn(out, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
+def in_sequence(
+    df: DataFrame, keys: Sequence[str], chunks: dict[str, Column], order: Sequence[str], number: str, previous: dict[str, str] | None = None
+) -> DataFrame:
+    """Numbers the rows of each group of ``keys`` from 1 in ``order``, and adds columns of the row before.
+
+    ``previous`` maps new columns to the columns they take from the preceding row, null on the first.
+    One group can hold a large share of all rows, so no task gets a whole group: ``chunks`` names
+    coarse columns that rise with ``order``, such as date and hour. Rows are sorted within a chunk, and
+    a window over the group's chunks adds what came before. Keys must not be null.
+    """
+    previous = previous or {}
+    chunk = [*keys, *chunks]
+    carried = F.struct(F.lit(True).alias("_any"), *(F.col(source).alias(new) for new, source in previous.items()))
+    cut = df.withColumns(chunks)
+    inside = Window.partitionBy(*chunk).orderBy(*order)
+    before = Window.partitionBy(*keys).orderBy(*chunks)
+    totals = cut.groupBy(*chunk).agg(F.count(F.lit(1)).alias("_rows"), F.max_by(carried, F.struct(*order)).alias("_last"))
+    starts = totals.select(
+        *chunk,
+        F.coalesce(F.sum("_rows").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.lag("_last").over(before).alias("_last_earlier"),
+    )
+    rows = cut.withColumns({"_place": F.row_number().over(inside), "_before": F.lag(carried).over(inside)})
+    found = rows.join(starts, chunk).withColumn("_before", F.coalesce("_before", "_last_earlier"))
+    return found.select(*df.columns, (F.col("_earlier") + F.col("_place")).alias(number), *(F.col("_before")[c].alias(c) for c in previous))
+
+
 def display_position(keys: Sequence[str], sort: str, category: str) -> Column:
     """Place, from 1, at which a category first appears in each group when its rows are sorted by ``sort``.
 
