@@ -38,7 +38,7 @@ from ridepulse.plans.tables import RideTables
 from ridepulse.sources import storage
 from ridepulse.sources.raw import RawExports, read_raw_exports, read_raw_table
 from ridepulse.sources.schemas import TRIP_EXTRACTS
-from ridepulse.streaming import incremental, ingest
+from ridepulse.streaming import delivery, incremental, ingest
 
 
 def _tables(spark: SparkSession, data_dir: str) -> RideTables:
@@ -550,3 +550,15 @@ def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store.publish(archives.trips)
     store.merge(raw.trip_extracts[2], archives.users_base, archives.market_map, layout=raw.trip_layouts[2])
     return store.trips(spark).select(*incremental.INCREMENTAL_TRIP_COLUMNS)
+
+
+def apply_export_delivery(spark: SparkSession, data_dir: str, since: str = "2018-07-01 00:00:00") -> DataFrame:
+    """Publishes the exports up to ``since``, merges the later ones, and returns each table's size before and after."""
+    first, second = delivery.split_exports(read_raw_exports(spark, data_dir), 2, since)
+    market_map = _tables(spark, data_dir).market_map
+    store = delivery.DashboardStore(f"{storage.shared_root(spark)}/deliveries/{storage.new_run_id()}")
+    store.publish(first)
+    before = storage.written_once(store.sizes(spark, market_map, "before"), "sizes")
+    store.merge(second)
+    sizes = before.join(store.sizes(spark, market_map, "after"), "table_name")
+    return sizes.select("table_name", "rows_before", "rows_after", "located_before", "located_after")

@@ -39,14 +39,21 @@ class UserStore:
                 return spark.createDataFrame([], schema)
             raise
 
-    def merge(self, batch: DataFrame) -> int:
+    def merged(self, batch: DataFrame) -> DataFrame:
+        """The stored records with those of ``batch`` merged in; nothing is published."""
         spark = batch.sparkSession
         stored = self.records(spark, batch.schema)
         touched = batch.select("userid").where(F.col("userid").isNotNull()).distinct()
         competing = stored.join(touched, "userid", "left_semi").unionByName(batch)
         winners = cleaning.newest_per_key(competing, "userid", "createtime").select(*batch.columns)
         kept = stored.join(touched, "userid", "left_anti")
-        return storage.publish_parquet(kept.unionByName(winners), self.root, self.name, storage.new_run_id())
+        return kept.unionByName(winners)
+
+    def publish(self, records: DataFrame) -> int:
+        return storage.publish_parquet(records, self.root, self.name, storage.new_run_id())
+
+    def merge(self, batch: DataFrame) -> int:
+        return self.publish(self.merged(batch))
 
     def users(self, spark: SparkSession, schema, market_map: DataFrame, shift: int = 12) -> DataFrame:
         base = cleaning.newest_user_records(self.records(spark, schema), shift)
@@ -85,11 +92,17 @@ def merge_new_extract(
 
 
 def plan_merge(
-    trips: DataFrame, extract: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int = 2018, layout: str | None = None
+    trips: DataFrame,
+    extract: DataFrame,
+    users_base: DataFrame,
+    market_map: DataFrame,
+    year: int = 2018,
+    layout: str | None = None,
+    changed_users: DataFrame | None = None,
 ) -> Merge:
-    """What the rows of a new trip extract change in an existing trips table.
+    """What the rows of a new trip extract, and changed user records, change in an existing trips table.
 
-    Only riders who gain new rows are recomputed (their stored rows plus the new ones
+    Only riders who gain new rows, and those in ``changed_users``, are recomputed (their stored rows plus the new ones
     get fresh day gaps); every other row passes through unchanged. Rows already in the
     table add nothing, so merging the same extract twice changes nothing.
     """
@@ -101,7 +114,10 @@ def plan_merge(
         e = parsed[c].eqNullSafe(stored[c])
         cond = e if cond is None else cond & e
     new = parsed.join(stored, cond, "left_anti")
-    touched = new.select(F.col("user_id").alias("_touched")).distinct()
+    riders = new.select("user_id")
+    if changed_users is not None:
+        riders = riders.unionByName(changed_users.select("user_id"))
+    touched = riders.select(F.col("user_id").alias("_touched")).distinct()
     hit = trips["user_id"].eqNullSafe(touched["_touched"])
     untouched = trips.join(touched, hit, "left_anti")
     before = trips.join(touched, hit, "left_semi").select(*cleaning.TRIP_COLUMNS)
@@ -125,14 +141,21 @@ class TripStore:
         return storage.read_parts(spark, self.root, self.name)
 
     def merge(
-        self, extract: DataFrame, users_base: DataFrame, market_map: DataFrame, year: int = 2018, layout: str | None = None
+        self,
+        extract: DataFrame,
+        users_base: DataFrame,
+        market_map: DataFrame,
+        year: int = 2018,
+        layout: str | None = None,
+        changed_users: DataFrame | None = None,
     ) -> list[dt.date]:
         """Merges an extract into the newest version; returns the months it changed, the only ones written.
 
-        A month changes if it gains trips, or if a rider's first trip after a new one lies in it, since that
-        trip's day gap changes. Without any such month no new version is published.
+        A month changes if it gains trips, if a rider's first trip after a new one lies in it, since that
+        trip's day gap changes, or if it has trips of ``changed_users`` whose join date or city is another
+        now. Without any such month no new version is published.
         """
-        merge = plan_merge(self.trips(extract.sparkSession), extract, users_base, market_map, year, layout)
+        merge = plan_merge(self.trips(extract.sparkSession), extract, users_base, market_map, year, layout, changed_users)
         after = storage.written_once(merge.after, f"{self.name}-merge")
         changed = after.exceptAll(merge.before).select(self.PART).distinct()
         months = sorted(r[0] for r in changed.collect())  # as many as the calendar has
