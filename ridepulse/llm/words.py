@@ -51,20 +51,27 @@ def map_texts(docs: DataFrame, per_slice: Callable[[pa.RecordBatch, list[bytes]]
     """Applies ``per_slice`` to slices of (``doc_id``, ``text`` as UTF-8 bytes); other columns are not read.
 
     With ``whole_rows``, ``per_slice`` must return a row for each it gets; a column ``row`` then holds
-    that row of ``docs`` with all its columns.
+    that row of ``docs`` with all its columns. Only ids and texts leave Spark's memory for this.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, step):
             out = per_slice(rows, texts)
             if out is not None and out.num_rows:
-                yield out.append_column("row", rows.column("row")) if whole_rows else out
+                yield out
+
+    def beside(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for doc_id, text in batches:
+            rows = pa.record_batch({"doc_id": doc_id, "text": text})
+            found = [per_slice(*x) for x in text_slices([rows], step)] or [per_slice(rows, [])]
+            yield pa.concat_arrays([x.to_struct_array() for x in found])
 
-    columns = ["doc_id", F.col("text").cast("binary").alias("text")]
     if not whole_rows:
-        return docs.select(*columns).mapInArrow(run, schema)
-    docs = docs.select(*columns, F.struct(*docs.columns).alias("row"))
-    return docs.mapInArrow(run, T.StructType([*T.StructType.fromDDL(schema), docs.schema["row"]]))
+        return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+    # Marked so that a filter on what is found doesn't make Spark compute it twice.
+    found = F.arrow_udf(beside, T.StructType.fromDDL(schema)).asNondeterministic()
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return rows.withColumn("found", found("row.doc_id", F.col("row.text").cast("binary"))).select("found.*", "row")
 
 
 _FACTORS = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
