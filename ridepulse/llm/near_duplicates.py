@@ -2,8 +2,9 @@
 
 Documents with equal n-gram sets are one class and take part once. In a global order of n-grams, with
 those of many documents last, two sets as similar as asked for must share some of their first few.
-Sharing enough of these to reach the similarity at all makes two sets candidates. Candidates form small
-clusters, and in each cluster whole sets are joined with a prefix tree. Clusters too large for one task
+Two that do are candidates if parity bits of both sets, whose differences never outnumber the sets' own,
+allow the similarity. Candidates form small clusters, and in each cluster whole sets are joined with a
+prefix tree. Clusters too large for one task
 are cut into blocks. Each block is first joined with the cluster's smallest document; what links to it, as
 most copies of one text do, is linked for good. Only the other documents meet all blocks.
 """
@@ -34,8 +35,10 @@ _COUNTED, _REPORTED = 4_000_000, 4
 #: Bits cut from the hashes by which documents meet. What is left takes less room; n-grams that it confuses
 #: only add candidates, which are then compared by whole hashes.
 _CUT_BITS = 16
-#: Documents sharing an n-gram up to which all pairs among them are counted; beyond, all join one cluster.
+#: Documents sharing an n-gram up to which all pairs among them are counted; beyond, their parity bits are compared.
 PAIRED_DOCUMENTS = 40
+#: 64-bit numbers of parity bits that one step compares.
+_COMPARED = 1 << 20
 #: Sets, and n-grams in them, that make a block. A task joins two blocks at most.
 BLOCK_SETS, BLOCK_NGRAMS = 1_000, 400_000
 
@@ -57,8 +60,19 @@ def prefix_length(n: int, similarity: int = SIMILARITY) -> int:
     return n - -(-similarity * n // 100) + 1 if n else 0
 
 
-def common_ngrams(docs: DataFrame, limit: int = COMMON_NGRAMS) -> np.ndarray:
-    """Hashes of the n-grams found in most documents, counted over all of them; at most ``limit``."""
+def parity_bits(grams: np.ndarray) -> np.ndarray:
+    """For each of at least ``2 * len(grams)`` slots, a power of two, whether an odd number of n-grams fall there.
+
+    Two sets differ in at least as many n-grams as their bits do. Half as many slots give the first half of
+    these bits xor the second.
+    """
+    slots = 1 << max(7, (2 * len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def common_ngrams(docs: DataFrame, limit: int = COMMON_NGRAMS) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the n-grams found in most documents, at most ``limit``, and each one's place from the commonest."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -81,14 +95,16 @@ def common_ngrams(docs: DataFrame, limit: int = COMMON_NGRAMS) -> np.ndarray:
 
     counted = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "ngram long, n long")
     top = counted.groupBy("ngram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ngram").limit(limit)
-    return np.sort(top.select("ngram").toArrow()["ngram"].to_numpy().view(np.uint64))
+    found = top.select("ngram").toArrow()["ngram"].to_numpy().view(np.uint64)
+    place = np.argsort(found)
+    return found[place], place
 
 
-def set_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Each document's set size, two hashes that stand for its whole set, and its first n-grams."""
+def set_prefixes(docs: DataFrame, common: np.ndarray, place: np.ndarray) -> DataFrame:
+    """Each document's set size, two hashes that stand for its whole set, its parity bits, and its first n-grams."""
 
     def describe(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        sizes, keys, rare, shared = [], [], [], []
+        sizes, keys, bits, rare, shared = [], [], [], [], []
         for grams in ngram_sets(texts):
             n = prefix_length(len(grams))
             at = np.searchsorted(common, grams)
@@ -98,63 +114,133 @@ def set_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             with np.errstate(over="ignore"):
                 keys.append((int(grams.sum()), int((grams * (grams >> np.uint64(7) | np.uint64(1))).sum())) if len(grams) else (0, 0))
             rare.append((first >> np.uint64(_CUT_BITS)).view(np.int64))
-            shared.append(grams[is_common][: n - len(first)].view(np.int64))
+            last = grams[is_common][np.argsort(-place[at[is_common]])]
+            shared.append(last[: n - len(first)].view(np.int64))
+            bits.append(parity_bits(grams))
         key = np.array(keys, np.uint64).view(np.int64)
         lists = pa.list_(pa.int64())
         return pa.record_batch({
             "doc_id": rows.column("doc_id"), "n": pa.array(sizes, pa.int64()), "key1": key[:, 0], "key2": key[:, 1],
-            "rare": pa.array(rare, lists), "shared": pa.array(shared, lists),
+            "bits": pa.array(bits, lists), "rare": pa.array(rare, lists), "shared": pa.array(shared, lists),
         })
 
-    return map_texts(docs, describe, "doc_id long, n long, key1 long, key2 long, rare array<long>, shared array<long>")
+    return map_texts(docs, describe, "doc_id long, n long, key1 long, key2 long, bits array<long>, rare array<long>, shared array<long>")
 
 
 def _pairs_by_ngram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs among the rows of each n-gram; rows come sorted by n-gram and id.
 
-    If an n-gram has more than ``PAIRED_DOCUMENTS`` rows, pairs marked by size 0 join all of them: the
-    first row over that number with each before it, every later one with the last before it. Only the
-    latest rows of one n-gram are kept in memory.
+    If an n-gram has more than ``PAIRED_DOCUMENTS`` rows, rows with ``na`` 0 list its documents: each is ``b``
+    of such a row, or ``a`` of one with ``nb`` 1. Only the latest rows of one n-gram are kept in memory.
     """
     left = [np.zeros(0, np.int64)] * 3
     for batch in batches:
         ngram, doc, n = (np.concatenate([a, batch.column(i).to_numpy()]) for i, a in enumerate(left))
         begins = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
         place = np.arange(len(ngram)) - np.repeat(begins, np.diff(np.append(begins, len(ngram))))
-        a, b, na, nb = [], [], [], []
         new = np.arange(len(ngram)) >= len(left[0])
+        found = []
         for back in range(1, min(PAIRED_DOCUMENTS, int(place.max(initial=0))) + 1):
-            later = np.flatnonzero((place >= back) & (place <= PAIRED_DOCUMENTS) & new)
-            a.append(doc[later - back])
-            b.append(doc[later])
-            counted = place[later] < PAIRED_DOCUMENTS
-            na.append(n[later - back] * counted)
-            nb.append(n[later] * counted)
-        if a:
+            later = np.flatnonzero((place >= back) & (place < PAIRED_DOCUMENTS) & new)
+            found.append((ngram[later], doc[later - back], doc[later], n[later - back], n[later]))
+            over = np.flatnonzero((place == PAIRED_DOCUMENTS) & new)
+            found.append((ngram[over], doc[over], doc[over - back], 0 * over, 0 * over + (back == 1)))
+        if found:
             full = np.flatnonzero((place > PAIRED_DOCUMENTS) & new)
-            a.append(doc[full - 1])
-            b.append(doc[full])
-            na.append(np.zeros(len(full), np.int64))
-            nb.append(np.zeros(len(full), np.int64))
-            yield pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b), "na": np.concatenate(na), "nb": np.concatenate(nb)})
+            found.append((ngram[full], doc[full - 1], doc[full], 0 * full, 0 * full))
+            yield pa.record_batch(dict(zip(("ngram", "a", "b", "na", "nb"), map(np.concatenate, zip(*found)))))
         keep = slice(max(begins[-1], len(ngram) - PAIRED_DOCUMENTS - 1), None) if len(ngram) else slice(0)
         left = [ngram[keep], doc[keep], n[keep]]
 
 
+def _close_groups(doc: np.ndarray, n: np.ndarray, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that join all documents whose bits allow similarity, directly or through others; fewer than documents."""
+    rest = np.arange(len(doc))
+    while len(rest) > 1:
+        first, waiting, rest = rest[0], rest[:1], rest[1:]
+        # Each document reached is compared with those not reached yet, so that many copies of one text take few steps.
+        while len(waiting) and len(rest):
+            many = 1 if len(waiting) == 1 else max(1, _COMPARED // (len(rest) * bits.shape[1]))
+            now, waiting = waiting[:many], waiting[many:]
+            differ = np.bitwise_count(bits[now, None] ^ bits[rest]).sum(2, dtype=np.int64)
+            close = (differ * (100 + SIMILARITY) <= (n[now, None] + n[rest]) * (100 - SIMILARITY)).any(0)
+            found, rest = rest[close], rest[~close]
+            waiting = np.append(waiting, found)
+            yield np.full(len(found), doc[first]), doc[found]
+
+
+def _links_by_ngram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links among the documents of each n-gram and number of bits, by which the rows come sorted."""
+    held: list[pa.RecordBatch] = []
+
+    def links() -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        doc, n = rows["doc_id"].to_numpy(), rows["n"].to_numpy()
+        bits = pa.concat_arrays([x.flatten() for x in rows["bits"].chunks]).to_numpy().view(np.uint64).reshape(len(doc), -1)
+        found = [x for x in _close_groups(doc, n, bits) if len(x[0])]
+        if found:
+            yield pa.record_batch(dict(zip("ab", map(np.concatenate, zip(*found)))))
+
+    last = None
+    for batch in batches:
+        keys = np.stack([batch.column("ngram").to_numpy(), batch.column("size").to_numpy()], 1)
+        begins = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist()] if len(keys) else []
+        for begin, end in zip(begins, [*begins[1:], len(keys)]):
+            key = tuple(keys[begin].tolist())
+            if key != last and held:
+                yield from links()
+                held.clear()
+            last = key
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield from links()
+
+
+def _halved(bits: Column) -> Column:
+    """Parity bits for half as many slots."""
+    half = (F.size(bits) / 2).cast("int")
+    return F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _close_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose parity bits allow similarity."""
+    pairs = stored(pairs, "pairs")
+    for x in "ab":
+        of = sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"), F.col("bits").alias(f"bits_{x}"))
+        pairs = stored(of.join(broadcast_if_small(pairs), x), "pairs")
+    # Similar sets are of such sizes that one has at most twice the other's bits; for others the sum is null.
+    shorter = lambda x, y: F.when(F.size(x) > F.size(y), _halved(F.col(x))).otherwise(F.col(x))
+    differ = F.zip_with(shorter("bits_a", "bits_b"), shorter("bits_b", "bits_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(differ, F.lit(0), lambda x, y: x + y)
+    return pairs.where(differ * (100 + SIMILARITY) <= (F.col("na") + F.col("nb")) * (100 - SIMILARITY)).select("a", "b").distinct()
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that join any two similar sets, directly or through others."""
     rare = sets.select(F.explode("rare").alias("ngram"), "doc_id", "n").repartition("ngram")
-    pairs = rare.sortWithinPartitions("ngram", "doc_id").mapInArrow(_pairs_by_ngram, "a long, b long, na long, nb long")
-    counted = pairs.where("na = 0 or least(na, nb) * 100 >= greatest(na, nb) * %d" % SIMILARITY).groupBy("a", "b", "na", "nb").count()
-    # Beyond the n-grams counted here, two sets can share at most what follows the first ones of one of them,
-    # and any common n-gram among the first ones.
+    pairs = rare.sortWithinPartitions("ngram", "doc_id").mapInArrow(_pairs_by_ngram, "ngram long, a long, b long, na long, nb long")
+    pairs = stored(pairs.where("na = 0 or least(na, nb) * 100 >= greatest(na, nb) * %d" % SIMILARITY), "ngram-pairs")
+    counted = pairs.where("na > 0").groupBy("a", "b", "na", "nb").count()
+    # Beyond the n-grams counted here, two sets can share at most what follows the first ones of one of them.
+    # Sets that share a frequent n-gram among the first ones are compared below.
     rest = F.greatest("na", "nb") * SIMILARITY / 100
     enough = (F.col("count") + rest) * (100 + SIMILARITY) >= (F.col("na") + F.col("nb")) * SIMILARITY
-    close = counted.where((F.col("na") == 0) | enough).select("a", "b")
-    shared = sets.select(F.explode("shared").alias("ngram"), "doc_id")
-    # One row for each common n-gram, of which there are at most COMMON_NGRAMS.
-    first = shared.groupBy("ngram").agg(F.min("doc_id").alias("a"))
-    return close.union(shared.join(F.broadcast(first), "ngram").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct())
+
+    members = F.explode(F.when(F.col("nb") == 1, F.array("a", "b")).otherwise(F.array("b"))).alias("doc_id")
+    frequent = pairs.where("na = 0").select("ngram", members).union(sets.select(F.explode("shared").alias("ngram"), "doc_id"))
+    frequent = stored(frequent, "frequent-ngrams")
+    firsts = frequent.groupBy("ngram").agg(F.min("doc_id").alias("a"))
+    starred = stored(frequent.join(firsts, "ngram").where("doc_id > a").select("ngram", "a", F.col("doc_id").alias("b")), "frequent-ngrams")
+    close = stored(_close_pairs(counted.where(enough).select("a", "b").union(starred.select("a", "b")).distinct(), sets), "close-pairs")
+
+    # Where all documents of an n-gram are close to its first one, they are linked already.
+    apart = stored(starred.join(close, ["a", "b"], "left_anti").select("ngram").distinct(), "open-ngrams")
+    # With its own bits a set meets those with as many or twice as many, with half of them those with fewer.
+    levels = F.explode(F.array("bits", _halved(F.col("bits")))).alias("bits")
+    rows = frequent.join(apart, "ngram", "left_semi").join(sets.select("doc_id", "n", "bits"), "doc_id")
+    rows = rows.select("ngram", "doc_id", "n", levels).withColumn("size", F.size("bits"))
+    rows = rows.repartition("ngram", "size").sortWithinPartitions("ngram", "size")
+    return close.union(rows.mapInArrow(_links_by_ngram, "a long, b long"))
 
 
 def similar_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> Iterator[tuple[int, np.ndarray]]:
@@ -284,7 +370,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     have no words link with nothing. Rows that share an id count as linked. A row
     without an id belongs to the group of a text with equal n-grams, or to none (null).
     """
-    sets = stored(set_prefixes(docs, common_ngrams(docs)), "ngram-sets")
+    sets = stored(set_prefixes(docs, *common_ngrams(docs)), "ngram-sets")
     classes = stored(sets.where("n > 0 and doc_id is not null").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "ngram-classes")
     clusters = connected_components(candidate_links(_without_copies(sets.where("doc_id is not null"), classes)))
     sizes = sets.groupBy(F.col("doc_id").alias("id")).agg(F.max("n").alias("n"))

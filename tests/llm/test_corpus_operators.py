@@ -103,6 +103,27 @@ def test_clusters_of_several_blocks_equal_all_pairs(texts_table, monkeypatch):
     assert found == least and len(set(least.values())) > 5
 
 
+def test_a_frequent_passage_alone_makes_no_candidates(texts_table):
+    rng = random.Random(3)
+    passage = prose(rng, 60)  # made up, as are all texts here
+    texts = [" ".join(passage + prose(rng, rng.choice([40, 70, 90]))) for _ in range(150)]
+    rows = list(enumerate(texts + [texts[7] + " end", texts[8] + " end"]))
+    common = near_duplicates.common_ngrams(texts_table(rows))
+    links = near_duplicates.candidate_links(near_duplicates.set_prefixes(texts_table(rows), *common))
+    assert {tuple(sorted(x)) for x in links.collect()} == {(7, 150), (8, 151)}
+
+
+def test_parity_bits_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(2)
+    for n in (1, 60, 64, 500):
+        a = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        b = np.append(a[n // 10 :], rng.integers(0, 1 << 63, 5).astype(np.uint64))
+        x, y = near_duplicates.parity_bits(a), near_duplicates.parity_bits(b)
+        if len(y) > len(x):
+            y = y[: len(x)] ^ y[len(x) :]
+        assert 0 < np.bitwise_count((x ^ y).view(np.uint64)).sum() <= n // 10 + 5
+
+
 @pytest.mark.parametrize("documents", [30, 41, 1000])
 def test_links_of_a_shared_ngram_grow_with_its_documents(documents):
     batch = pa.record_batch({"ngram": np.full(documents, 7), "doc_id": np.arange(documents), "n": np.full(documents, 100)})
