@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm import contamination, language, near_duplicates, packing, repeated_passages, tokens
+from ridepulse.llm.id_filter import rows_not_among
 from ridepulse.llm.stored import stored
 
 
@@ -34,9 +35,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     keyed = stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), "keyed-documents")
     groups = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"))
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "row.doc_id"), "row_key")
+    members = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "row.doc_id"), "row_key"), "group-members")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
-    return keyed.join(stored(first.select("first.row_key"), "first-rows"), "row_key", "left_semi").select("row.*")
+    # What goes is less than what stays, and texts that stay need not be shuffled.
+    others = stored(members.select("row_key").join(first.select("first.row_key"), "row_key", "left_anti"), "other-rows")
+    return rows_not_among(keyed, others).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

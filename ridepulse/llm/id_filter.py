@@ -36,3 +36,15 @@ def may_be_among(ids: DataFrame) -> Callable[[Column], Column]:
         return pd.Series((byte >> (bit.to_numpy() & 7) & 1).astype(bool))
 
     return lambda key: key.isNotNull() & among(F.bitmap_bucket_number(_place(key)), F.bitmap_bit_position(_place(key)))
+
+
+def rows_not_among(table: DataFrame, ids: DataFrame, few: int = 1_000_000) -> DataFrame:
+    """The rows of ``table`` whose key is not in the one column of the stored table ``ids``, which has the key's name.
+
+    Of wide rows, only those that the filter takes for listed ones are shuffled, and only if ids are many.
+    """
+    key = ids.columns[0]
+    if ids.count() <= few:
+        return table.join(F.broadcast(ids), key, "left_anti")
+    listed = F.coalesce(may_be_among(ids)(F.col(key)), F.lit(False))
+    return table.where(~listed).union(table.where(listed).join(ids, key, "left_anti").select(table.columns))

@@ -44,3 +44,15 @@ def test_near_duplicates_are_told_apart_by_row(spark, texts_table):
     assert kept.columns == docs.columns
     found = sorted((r.doc_id or 0, r.text[:2]) for r in kept.collect())
     assert found == [(0, "d0"), (0, "on"), (1, "a0"), (1, "b0"), (1, "c0")]
+
+
+def test_texts_that_stay_are_not_shuffled(spark, texts_table):
+    docs = texts_table([(i, " ".join(f"{i // 2}w{k}" for k in range(40))) for i in range(20)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to send around
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id for r in kept.collect()} == set(range(0, 20, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
