@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 
 from ridepulse.llm.words import LOWER
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 #: All but printable characters that normalisation leaves alone and lower-casing maps one to one.
 _ODD = re.compile(r"[^\x21-\x7e¡-įı-˿]")
@@ -31,6 +35,26 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache(maxsize=1)
+def _tokenizers(vocabulary_file: str) -> tuple[Tokenizer, Tokenizer, np.ndarray]:
+    """A tokenizer of whole texts, one of parts, and whether a token ends a part.
+
+    A process loads them once: the library keeps some 50 MB of each that is let go.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    whole = Tokenizer.from_file(vocabulary_file)
+    whole.encode_special_tokens = True
+    parts = Tokenizer(whole.model)
+    parts.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
+    vocabulary = whole.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    return whole, parts, ends
+
+
 class WordEncoder:
     """Encodes UTF-8 texts to little-endian unsigned 32-bit ids, without special tokens.
 
@@ -38,18 +62,7 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary_file: str):
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.whole = Tokenizer.from_file(vocabulary_file)
-        self.whole.encode_special_tokens = True
-        self.parts = Tokenizer(self.whole.model)
-        self.parts.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
-        vocabulary = self.whole.get_vocab()
-        #: Whether a token ends a part.
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.whole, self.parts, self.ends = _tokenizers(vocabulary_file)
         self.known: dict[bytes, bytes] = {}
         self.again: set[bytes] = set()
         self.bytes = 0
