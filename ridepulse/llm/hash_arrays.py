@@ -13,14 +13,15 @@ from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.sources.storage import shared_root
 
 
-#: Files that a lookup keeps open.
-OPEN_ARRAYS = 256
+#: Files that a lookup keeps mapped. Mapped files need no file handle; Linux allows a process some 65,000 of them.
+OPEN_ARRAYS = 40_000
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -46,11 +47,18 @@ def write_shard(folder: str, shard: int, columns: dict[str, np.ndarray]) -> None
         os.replace(part, f"{folder}/{shard}-{name}.npy")
 
 
+def _mapped(path: str) -> np.ndarray:
+    """The array in a file, read as it is used. The file itself is closed again."""
+    found = np.load(path, mmap_mode="r")
+    with pa.memory_map(path) as file:
+        return np.ndarray(found.shape, found.dtype, file.read_buffer(), found.offset, found.strides)
+
+
 class MappedArrays:
-    """Arrays in the files of ``folder``, mapped when asked for. Only the last used ones stay open."""
+    """Arrays in the files of ``folder``, mapped when asked for. Only the last used ones stay mapped."""
 
     def __init__(self, folder: str, most: int | None = None):
-        self.of = lru_cache(most or OPEN_ARRAYS)(lambda name: np.asarray(np.load(f"{folder}/{name}.npy", mmap_mode="r")))
+        self.of = lru_cache(most or OPEN_ARRAYS)(lambda name: _mapped(f"{folder}/{name}.npy"))
 
 
 class HashArrays:

@@ -10,6 +10,7 @@ their pairs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,9 @@ from ridepulse.llm.words import LOWER, STEP_BYTES, WordRuns, map_texts, mixed, t
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Training tokens for each shard of the arrays.
 SHARD_TOKENS = 1_000_000
+#: Bytes of text whose words are looked up together. Each lookup visits all shards, so few lookups keep
+#: scoring in proportion to the text.
+_SCORED_BYTES = STEP_BYTES * 8
 #: Distinct words and pairs that a task holds before it passes their counts on.
 _COUNTED = 2_500_000
 _LOW = np.uint64((1 << 32) - 1)
@@ -62,6 +66,18 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.repeat(np.arange(len(texts)), runs.counts + 1), before
 
 
+def tokens_in_steps(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``tokens`` gives, made from a few texts at a time to take less memory."""
+    step = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) // (STEP_BYTES * 2)
+    begins = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist()]
+    found = []
+    for begin, end in zip(begins, [*begins[1:], len(texts)]):
+        keys, text, before = tokens(texts[begin:end])
+        found.append((keys, text + begin, before))
+    keys, text, before = map(np.concatenate, zip(*found))
+    return keys, text, before
+
+
 def pair_keys(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return mixed(before >> np.uint64(32) << np.uint64(32) | keys >> np.uint64(32))
 
@@ -84,6 +100,12 @@ class WordModel(NamedTuple):
         )
 
 
+@lru_cache(maxsize=1)
+def _mapped_arrays(model: WordModel) -> tuple[HashArrays, HashArrays]:
+    """The arrays of the model last used; all tasks of a process share them."""
+    return model.arrays()
+
+
 def _summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and their summed counts."""
     keys, n = (np.concatenate(x) for x in zip(*counted))
@@ -211,13 +233,10 @@ def score(docs: DataFrame, model: WordModel) -> DataFrame:
     ``base_score`` is that of single words with a tenth added to each count; ``score`` is the model's.
     A null or empty text has one token, its end.
     """
-    opened: list[HashArrays] = []
 
     def rate(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        if not opened:
-            opened.extend(model.arrays())
-        words, pairs = opened
-        keys, text, before = tokens(texts)
+        words, pairs = _mapped_arrays(model)
+        keys, text, before = tokens_in_steps(texts)
         distinct, at = np.unique(np.append(keys, before), return_inverse=True)
         count, lower, total, left = words.find(distinct)
         lower = np.where(lower > 0, lower, model.unseen)
@@ -237,7 +256,7 @@ def score(docs: DataFrame, model: WordModel) -> DataFrame:
             "score": by_text(np.log10(p)),
         })
 
-    return map_texts(docs, rate, "doc_id long, n_tokens long, n_known long, base_score double, score double", STEP_BYTES * 2)
+    return map_texts(docs, rate, "doc_id long, n_tokens long, n_known long, base_score double, score double", _SCORED_BYTES)
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -291,6 +291,22 @@ def test_lookups_need_few_open_files_and_all_shards(texts_table, monkeypatch):
         model.arrays()[0].find(keys)
 
 
+def test_arrays_stay_mapped_between_lookups(texts_table, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 1)
+    model = language_model.train(texts_table([(i, f"one two w{i}") for i in range(200)]))
+    keys = np.unique(language_model.tokens([" ".join(f"w{i}" for i in range(200)).encode()])[0])
+    words, _ = model.arrays()
+    first, again = words.find(keys), words.find(keys)
+    assert all(map(np.array_equal, first, again))
+    used = words.arrays.of.cache_info()
+    assert used.misses == used.currsize > 256
+
+
+def test_words_looked_up_together_keep_their_texts():
+    texts = [b"one two " * 100_000, b"", b"two three " * 120_000, b"one"] * 2
+    assert all(map(np.array_equal, language_model.tokens(texts), language_model.tokens_in_steps(texts)))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 8)).astype(np.float32)
@@ -368,6 +384,20 @@ def test_components_and_id_filter(spark):
     assert set(range(0, 3000, 3)) <= kept and len(kept) < 1100
 
 
+def test_rows_not_among_many_or_few_ids(spark):
+    table = spark.createDataFrame([(i, f"t{i}") for i in [*range(50), 7, 8]] + [(None, "none")], "id long, text string")
+    ids = spark.range(0, 50, 7)
+    for few in (0, 100):
+        kept = id_filter.rows_not_among(table, ids, few)
+        assert kept.columns == table.columns
+        assert sorted(r.text for r in kept.collect()) == sorted(r.text for r in table.collect() if r.id is None or r.id % 7)
+
+
+def test_encoders_of_a_process_share_their_tokenizers():
+    one, other = (tokens.WordEncoder(tokens.vocabulary_path()) for _ in range(2))
+    assert one.whole is other.whole and one.parts is other.parts and one.known is not other.known
+
+
 def test_empty_tables(spark, texts_table):
     docs = texts_table([])
     items = spark.createDataFrame([], "item_id long, text string")
