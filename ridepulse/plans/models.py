@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.time import iso_weekday
 from ridepulse.operators.relational import null_safe_join
+from ridepulse.sources import storage
 
 
 def _logistic_scores(df: DataFrame, numeric: list[str], categorical: list[str], label: str, out: str) -> DataFrame:
-    """Fits a standardised logistic regression and adds the probability of label 1."""
+    """Fits a standardised logistic regression and adds the probability of label 1.
+
+    Fitting and scoring read ``df`` several times, so it is written first.
+    """
     stages = []
     encoded = []
     for c in categorical:
@@ -33,7 +37,7 @@ def _logistic_scores(df: DataFrame, numeric: list[str], categorical: list[str],
         StandardScaler(inputCol="_raw_features", outputCol="_features", withMean=False, withStd=True),
         LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.01, maxIter=100),
     ]
-    train = df.withColumn(label, F.col(label).cast("double"))
+    train = storage.written_once(df.withColumn(label, F.col(label).cast("double")), "model-rows")
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(train)
     return scored.withColumn(out, vector_to_array("probability")[1]).withColumn(label, F.col(label).cast("int"))
@@ -47,6 +51,8 @@ def lapse_risk_model(users: DataFrame, trips: DataFrame, horizon_days: int = 28)
     (recency, frequency, active days and weeks, tenure, recent activity, share of coupon
     and pass rides) and the rider's user record.
     """
+    used = ("user_id", "trip_time", "trip_date", "trip_week", "trip_payment_type", "coupon_amount")
+    trips = storage.written_once(trips.select(*used), "model-trips")  # read three times
     cutoff = trips.agg((F.max("trip_time") - F.make_dt_interval(F.lit(horizon_days))).alias("_cut"))
     t = trips.where(F.col("user_id").isNotNull()).crossJoin(F.broadcast(cutoff))
     before = t.where(F.col("trip_time") < F.col("_cut"))

@@ -76,6 +76,11 @@ def test_lapse_model_ranks_lapsed_riders(tables):
     assert _auc(scored, "lapse_probability", "label") >= 0.70
 
 
+def test_models_fit_and_score_rows_written_once(tables):
+    for scored in (models.lapse_risk_model(tables.users, tables.trips), models.pass_conversion_model(passes.pass_subscriptions(tables.passes), tables.users)):
+        assert scored.inputFiles() and all("/model-rows-" in f for f in scored.inputFiles())
+
+
 def test_pass_conversion_model_on_the_larger_sample(spark):
     t = RideTables.from_directory(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     scored = models.pass_conversion_model(passes.pass_subscriptions(t.passes), t.users).cache()
