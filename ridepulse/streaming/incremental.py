@@ -102,27 +102,53 @@ def plan_merge(
 ) -> Merge:
     """What the rows of a new trip extract, and changed user records, change in an existing trips table.
 
-    Only riders who gain new rows, and those in ``changed_users``, are recomputed (their stored rows plus the new ones
-    get fresh day gaps); every other row passes through unchanged. Rows already in the
+    Only riders who gain new rows, those in ``changed_users``, and a few others are recomputed (their stored rows plus
+    the new ones get fresh day gaps); every other row passes through unchanged. Rows already in the
     table add nothing, so merging the same extract twice changes nothing.
     """
     parsed = cleaning.parse_trip_extract(extract, layout)
-    parsed = (parsed.where(in_year("trip_time", year)) if year is not None else parsed).distinct()
-    stored = trips.select(*cleaning.MERGED_TRIP_COLUMNS).distinct()
-    cond = None
-    for c in cleaning.MERGED_TRIP_COLUMNS:
-        e = parsed[c].eqNullSafe(stored[c])
-        cond = e if cond is None else cond & e
-    new = parsed.join(stored, cond, "left_anti")
+    parsed = parsed.where(in_year("trip_time", year)) if year is not None else parsed
+    new = storage.written_once(_rows_not_in(parsed, trips), "new-trips")
     riders = new.select("user_id")
     if changed_users is not None:
         riders = riders.unionByName(changed_users.select("user_id"))
-    touched = riders.select(F.col("user_id").alias("_touched")).distinct()
-    hit = trips["user_id"].eqNullSafe(touched["_touched"])
-    untouched = trips.join(touched, hit, "left_anti")
-    before = trips.join(touched, hit, "left_semi").select(*cleaning.TRIP_COLUMNS)
+    marked = _mark_riders(trips, riders)
+    untouched, before = (marked.where(F.col("_listed") == x).select(*cleaning.TRIP_COLUMNS) for x in (False, True))
     history = before.select(*cleaning.MERGED_TRIP_COLUMNS).unionByName(new).distinct()
-    return Merge(untouched.select(*cleaning.TRIP_COLUMNS), before, cleaning.add_rider_history(history, users_base, market_map))
+    return Merge(untouched, before, cleaning.add_rider_history(history, users_base, market_map))
+
+
+def _rows_not_in(parsed: DataFrame, trips: DataFrame) -> DataFrame:
+    """The distinct rows of ``parsed`` that ``trips`` lacks. Only trips of the same span of time can equal them."""
+    columns, time = cleaning.MERGED_TRIP_COLUMNS, F.col("trip_time")
+    first, last = parsed.agg(F.min("trip_time"), F.max("trip_time")).first()
+    stored = trips.where(time.isNull() | time.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+    both = stored.select(*columns, F.lit(True).alias("_stored")).unionByName(parsed.select(*columns, F.lit(False).alias("_stored")))
+    return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*columns)
+
+
+#: Bits that stand for riders; a rider's hash chooses one.
+_RIDER_BITS = 1 << 24
+
+
+def _mark_riders(trips: DataFrame, riders: DataFrame) -> DataFrame:
+    """Adds ``_listed``, true for all trips of ``riders`` (a null id is one rider) and for those of few others.
+
+    Riders are sent around as bits, 2 MB however many they are, so that trips are not shuffled. With more than some
+    ten million riders most trips are marked, which costs time and changes no result.
+    """
+    place = F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(_RIDER_BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    bits = riders.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    marked = trips.join(F.broadcast(storage.written_once(bits, "rider-bits")), word == F.col("_word"), "left")
+    return marked.withColumn("_listed", F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1).drop("_word", "_bits")
+
+
+def _sums_by_part(trips: DataFrame, part: str) -> dict:
+    """For each part its number of rows and sums of two row hashes, which are equal for equal rows in any order."""
+    row = [*cleaning.TRIP_COLUMNS, *(F.col(c).isNull() for c in cleaning.TRIP_COLUMNS)]
+    sums = (F.sum(F.xxhash64(*row, F.lit(seed)).cast("decimal(20,0)")) for seed in (1, 2))
+    return {r[0]: tuple(r) for r in trips.groupBy(part).agg(F.count(F.lit(1)), *sums).collect()}  # as many as the calendar has
 
 
 class TripStore:
@@ -157,8 +183,8 @@ class TripStore:
         """
         merge = plan_merge(self.trips(extract.sparkSession), extract, users_base, market_map, year, layout, changed_users)
         after = storage.written_once(merge.after, f"{self.name}-merge")
-        changed = after.exceptAll(merge.before).select(self.PART).distinct()
-        months = sorted(r[0] for r in changed.collect())  # as many as the calendar has
+        was, now = (_sums_by_part(rows, self.PART) for rows in (merge.before, after))
+        months = sorted(m for m in was.keys() | now.keys() if was.get(m) != now.get(m))
         if months:
             rows = merge.untouched.unionByName(after).where(F.col(self.PART).isin(months))
             storage.publish_parts(rows, self.root, self.name, self.PART, months)
