@@ -103,7 +103,7 @@ class DashboardStore:
         market_map = cleaning.load_market_map(raw.market_sheet)
         batch = _records(raw)
         records = storage.written_once(self.user_records.merged(batch), "user-records")
-        users_base = cleaning.newest_user_records(records)
+        users_base = cleaning.user_fields(records)
         seen = ["user_id", "join_date", "user_city"]
         changed = storage.written_once(users_base.select(*seen).subtract(self._users_base(spark).select(*seen)).select("user_id"), "changed-users")
         months: dict[str, list] = {"trips": []}
@@ -137,7 +137,8 @@ class DashboardStore:
         return reduce(DataFrame.unionByName, counts)
 
     def _users_base(self, spark: SparkSession) -> DataFrame:
-        return cleaning.newest_user_records(storage.read_published(spark, self.root, self.user_records.name))
+        """Fields of all users; the stored records hold each user once."""
+        return cleaning.user_fields(storage.read_published(spark, self.root, self.user_records.name))
 
     def _renew_topline(self, market_map: DataFrame) -> None:
         tables = self.tables(market_map.sparkSession, market_map)

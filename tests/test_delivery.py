@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from ridepulse.plans import kpis
+import builders
+from ridepulse.plans import cleaning, kpis
 from ridepulse.plans.tables import RideTables
 from ridepulse.sources import storage
 from ridepulse.sources.raw import read_raw_exports
@@ -38,3 +39,13 @@ def test_merged_tables_equal_a_full_build(spark, folder):
     check()
     assert store.merge(second) == {"trips": [], "passes": [], "feedback": []}
     check()
+
+
+def test_stored_users_are_read_without_choosing_again(spark, tmp_path):
+    users = [dict(userid=i, createtime=f"2018-01-0{day} 18:00:00", state=1, user_city=f"City {day}") for i in (1, 2) for day in (i, 3)]
+    store = DashboardStore(str(tmp_path))
+    records = builders.exports(spark, users, [], []).users.select(*cleaning.USER_RECORD_COLUMNS)
+    store.user_records.merge(records)
+    found = store._users_base(spark)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same(found, cleaning.newest_user_records(records).select(*found.columns))

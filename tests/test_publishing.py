@@ -148,6 +148,28 @@ def test_merges_write_only_the_months_they_change(spark, tmp_path):
     assert storage._manifest(spark, str(tmp_path), "trips")[1] == after
 
 
+def test_merges_do_not_shuffle_trips_of_other_riders(spark, tmp_path):
+    """Made-up trips of two riders and one without a rider; one of the riders gains a trip."""
+    def trip(order_id, user_id, time):
+        return dict(order_id=order_id, user_id=user_id, local_time=time, start_city="Arden", price=1.0)
+
+    users = [dict(userid=1, createtime="2018-01-02 18:00:00", state=1, user_city="Arden")]
+    old = [trip(1, 1, "2018-01-10T08:00:00"), trip(2, 2, "2018-01-11T08:00:00"), trip(3, None, "2018-01-12T08:00:00")]
+    tables = RideTables(builders.exports(spark, users, old, [("Arden", "Arden", "North", dt.date(2017, 6, 1))]))
+    store = incremental.TripStore(str(tmp_path))
+    store.publish(tables.trips)
+    extract = builders.trips(spark, [trip(4, 1, "2018-02-12 08:00:00")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for riders too many to send around
+    try:
+        merge = incremental.plan_merge(store.trips(spark), extract, tables.users_base, tables.market_map)
+        assert "Exchange hashpartitioning" not in merge.untouched._jdf.queryExecution().executedPlan().toString()
+        assert {r.order_id for r in merge.untouched.collect()} == {2, 3}
+        assert {r.order_id for r in merge.after.collect()} == {1, 4}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_parts_without_rows_are_left_out(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "n int, p string")
     storage.publish_parts(rows, str(tmp_path), "t", "p")
