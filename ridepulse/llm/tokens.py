@@ -27,7 +27,7 @@ _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-
 #: time stay, at most half of these.
 _KNOWN_WORDS, _KNOWN_BYTES = 200_000, 16_000_000
 #: Parts of new words encoded together.
-_LOT = 20_000
+_LOT = 4_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
