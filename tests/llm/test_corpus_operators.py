@@ -15,11 +15,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ridepulse.llm import (
     components, contamination, hash_arrays, id_filter, language, language_model, licenses, near_duplicates, nearest_vectors,
     packing, quality, repeated_passages, tokens, toxicity,
 )
+from ridepulse.llm.stored import stored
 
 #: Made-up words; a low vocabulary makes texts share n-grams by chance too.
 WORDS = [a + b for a in ("ka", "Lo", "mi", "zé", "tu") for b in ("ra", "ne", "so", "Du", "x")]
@@ -409,3 +411,14 @@ def test_empty_tables(spark, texts_table):
     assert licenses.scan_licenses(docs).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors.nearest(vectors, vectors).count() == 0
+
+
+def test_stored_hands_long_texts_on_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = [r.bytes for r in stored(texts.mapInArrow(sizes, "bytes long"), "batch-sizes").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
