@@ -23,9 +23,11 @@ if TYPE_CHECKING:
 _ODD = re.compile(r"[^\x21-\x7e¡-įı-˿]")
 #: The vocabulary's own rule for splitting lower-case words further.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-¾]|(?:[^\w\s]|_)+")
+#: A full stop or comma that ends a word: always a token of its own, so that the word is the same with and without it.
+_STOP = re.compile(rb"[.,](?<=[0-9a-z].)(?!\S)")
 #: Words kept, and most bytes that they and their ids take. Beyond, only words met again since the last
 #: time stay, at most half of these.
-_KNOWN_WORDS, _KNOWN_BYTES = 200_000, 16_000_000
+_KNOWN_WORDS, _KNOWN_BYTES = 400_000, 32_000_000
 #: Parts of new words encoded together.
 _LOT = 4_000
 
@@ -41,6 +43,8 @@ def _tokenizers(vocabulary_file: str) -> tuple[Tokenizer, Tokenizer, np.ndarray]
 
     A process loads them once: the library keeps some 50 MB of each that is let go.
     """
+    # Tasks already keep all cores busy; threads of the library's own would mostly wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer, pre_tokenizers
 
     whole = Tokenizer.from_file(vocabulary_file)
@@ -69,7 +73,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as bytes, four for each id."""
-        split = [x.translate(LOWER).split() for x in texts]
+        split = [_STOP.sub(rb" \g<0>", x.translate(LOWER)).split() for x in texts]
         used = set().union(*split)
         new = used.difference(self.known)
         self.again |= used - new

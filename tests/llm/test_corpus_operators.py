@@ -413,6 +413,15 @@ def test_empty_tables(spark, texts_table):
     assert nearest_vectors.nearest(vectors, vectors).count() == 0
 
 
+def test_final_stops_do_not_make_new_words():
+    encoder = tokens.WordEncoder(tokens.vocabulary_path())
+    # Made-up text with stops after letters, digits, accents and other marks.
+    text = "Kara, kara. kara 7. 7, it's. (kara). kara... é. a.b. ., . kara.\nkara,"
+    expected = encoder.whole.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == expected
+    assert b"kara" in encoder.known and not {b"kara.", b"kara,", b"7."} & set(encoder.known)
+
+
 def test_stored_hands_long_texts_on_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
