@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm import contamination, language, near_duplicates, packing, repeated_passages, tokens
 from ridepulse.llm.id_filter import rows_not_among
-from ridepulse.llm.stored import stored
+from ridepulse.llm.stored import bound_batches, stored
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,6 +19,7 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Where no row names its language, none can be learnt, and all texts with a letter stay.
     """
+    bound_batches(spark)
     model = language.train_languages(docs, language.vocabulary_path())
     if not model.languages:
         return language.rows_with_letters(docs)
@@ -44,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that stand in a document with a smaller id; documents left without words go."""
+    bound_batches(spark)
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
     found = repeated_passages.remove_repeats(rows, ("row",)).where("n_removed = 0 or n_removed < n_words")
     cut = F.col("n_removed") > 0

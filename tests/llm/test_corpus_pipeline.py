@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def unbounded_batches(spark):
+    """Leaves the shared session without the bound that stages set."""
+    yield
+    spark.conf.unset(BATCH_BYTES)
+
 
 def test_readable_texts_stay_when_no_row_names_its_language(spark, texts_table):
     docs = texts_table([(1, "kara lone"), (2, "12 !"), (3, None), (4, "é"), (None, "One"), (5, "")]).withColumn("lang", F.lit(None).cast("string"))
@@ -56,3 +67,20 @@ def test_texts_that_stay_are_not_shuffled(spark, texts_table):
         assert {r.doc_id for r in kept.collect()} == set(range(0, 20, 2))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_readable, corpus_pipeline.cut_repeated_passages])
+def test_python_gets_small_batches_when_the_caller_computes_a_stage(spark, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10_000).alias("text"), F.lit(None).cast("string").alias("lang"))
+    found = [r.bytes for r in stage(spark, docs, "").select("text").mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+
+
+def test_a_bound_that_the_session_sets_stays(spark, texts_table):
+    spark.conf.set(BATCH_BYTES, 1 << 20)
+    corpus_pipeline.keep_readable(spark, texts_table([(1, "kara")]).withColumn("lang", F.lit(None).cast("string")), "")
+    assert int(spark.conf.get(BATCH_BYTES)) == 1 << 20
